@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leaseflow import config
 from leaseflow.functions.columns import action_category, days_between, month_of
+from leaseflow.operators.events import EVENT_LOG_CTE as _EVENT_LOG_CTE
 from leaseflow.operators.lifecycle import cumulative
 
 
@@ -192,3 +193,128 @@ def top_wallets_by_spend(spent: DataFrame, k: int = 100) -> DataFrame:
     top = totals.orderBy(F.desc("spent_wei"), F.asc("wallet")).limit(k)
     w = Window.orderBy(F.desc("spent_wei"), F.asc("wallet"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "wallet", "spent_wei", "events")
+
+
+# DuckDB SQL used by the tests to check these operators on the same tables.
+
+_CATEGORY_SQL = """CASE WHEN kind = 'renew' THEN 'Renewal'
+                      WHEN COALESCE(premium_wei, 0) > 0 THEN 'Premium'
+                      ELSE 'Registration' END"""
+
+ACTIONS_PER_MONTH_SQL = "WITH " + _EVENT_LOG_CTE + f"""
+SELECT date_trunc('month', event_time) AS month, {_CATEGORY_SQL} AS category,
+       CAST(COUNT(*) AS BIGINT) AS actions
+FROM events GROUP BY 1, 2
+"""
+
+ACTIONS_BY_VERSION_SQL = "WITH " + _EVENT_LOG_CTE + f"""
+SELECT date_trunc('month', event_time) AS month, version, {_CATEGORY_SQL} AS category,
+       CAST(COUNT(*) AS BIGINT) AS actions
+FROM events GROUP BY 1, 2, 3
+"""
+
+FIRST_SEEN_WALLETS_SQL = "WITH " + _EVENT_LOG_CTE + """
+SELECT wallet, MIN(event_time) AS first_time, date_trunc('month', MIN(event_time)) AS first_month,
+       CAST(COUNT(*) AS BIGINT) AS events
+FROM events WHERE wallet IS NOT NULL GROUP BY wallet
+"""
+
+NEW_WALLETS_PER_MONTH_SQL = "WITH " + _EVENT_LOG_CTE + """
+, firsts AS (
+    SELECT wallet, date_trunc('month', MIN(event_time)) AS month
+    FROM events WHERE wallet IS NOT NULL GROUP BY wallet
+),
+monthly AS (SELECT month, CAST(COUNT(*) AS BIGINT) AS new_wallets FROM firsts GROUP BY month)
+SELECT month, new_wallets,
+       CAST(SUM(new_wallets) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT)
+           AS cumulative_wallets
+FROM monthly
+"""
+
+MONTHLY_ACTIVE_WALLETS_SQL = "WITH " + _EVENT_LOG_CTE + """
+, firsts AS (
+    SELECT wallet, date_trunc('month', MIN(event_time)) AS first_month
+    FROM events WHERE wallet IS NOT NULL GROUP BY wallet
+),
+pairs AS (
+    SELECT DISTINCT wallet, date_trunc('month', event_time) AS month
+    FROM events WHERE wallet IS NOT NULL
+)
+SELECT p.month, CAST(COUNT(*) AS BIGINT) AS active_wallets,
+       CAST(COUNT(*) FILTER (WHERE p.month = f.first_month) AS BIGINT) AS new_wallets,
+       CAST(COUNT(*) FILTER (WHERE p.month <> f.first_month) AS BIGINT) AS returning_wallets
+FROM pairs p JOIN firsts f ON p.wallet = f.wallet GROUP BY p.month
+"""
+
+WALLET_RETENTION_COHORTS_SQL = "WITH " + _EVENT_LOG_CTE + """
+, firsts AS (
+    SELECT wallet, date_trunc('month', MIN(event_time)) AS cohort_month
+    FROM events WHERE wallet IS NOT NULL GROUP BY wallet
+),
+sizes AS (SELECT cohort_month, CAST(COUNT(*) AS BIGINT) AS cohort_size FROM firsts GROUP BY 1),
+pairs AS (
+    SELECT DISTINCT wallet, date_trunc('month', event_time) AS month
+    FROM events WHERE wallet IS NOT NULL
+)
+SELECT f.cohort_month, p.month AS activity_month,
+       CAST(date_diff('month', f.cohort_month, p.month) AS INTEGER) AS months_since,
+       CAST(COUNT(*) AS BIGINT) AS wallets, s.cohort_size
+FROM pairs p JOIN firsts f ON p.wallet = f.wallet JOIN sizes s ON s.cohort_month = f.cohort_month
+GROUP BY f.cohort_month, p.month, s.cohort_size
+"""
+
+TERM_LENGTH_MIX_SQL = "WITH " + _EVENT_LOG_CTE + """
+, d AS (
+    SELECT date_trunc('month', event_time) AS month, kind,
+           (epoch_us(expires_at) - epoch_us(event_time)) / 86400000000.0 AS days
+    FROM events
+)
+SELECT month, kind, CAST(COUNT(*) AS BIGINT) AS events, AVG(days) AS avg_days_ahead,
+       CAST(COUNT(*) FILTER (WHERE days >= 730) AS BIGINT) AS long_terms
+FROM d GROUP BY 1, 2
+"""
+
+PREMIUM_AUCTION_SUMMARY_SQL = "WITH " + _EVENT_LOG_CTE + """
+SELECT date_trunc('month', event_time) AS month, CAST(COUNT(*) AS BIGINT) AS premium_registrations,
+       CAST(SUM(premium_wei) AS DOUBLE) / 1e18 AS premium_eth,
+       CAST(MAX(premium_wei) AS DOUBLE) / 1e18 AS max_premium_eth,
+       CAST(SUM(premium_wei) AS DOUBLE) / 1e18 / COUNT(*) AS avg_premium_eth
+FROM events WHERE kind = 'register' AND COALESCE(premium_wei, 0) > 0 GROUP BY 1
+"""
+
+_SPENT_CTE = _EVENT_LOG_CTE + """,
+fixes AS (
+    SELECT DISTINCT evt_tx_hash, evt_index, cost FROM renewed_v4_curated
+),
+spent AS (
+    SELECT e.*,
+           CASE WHEN e.kind = 'renew' AND e.version IS NOT DISTINCT FROM 4
+                     AND e.event_time >= TIMESTAMP '2024-12-01' AND e.event_time < TIMESTAMP '2025-10-01'
+                THEN COALESCE((SELECT MAX(f.cost) FROM fixes f
+                               WHERE f.evt_tx_hash = e.evt_tx_hash AND f.evt_index = e.evt_index), 0)
+                ELSE e.base_wei + COALESCE(e.premium_wei, 0) END AS spent_wei
+    FROM events e
+)
+"""
+
+WALLET_ACTIVITY_SUMMARY_SQL = "WITH " + _SPENT_CTE + """
+SELECT wallet, CAST(COUNT(*) FILTER (WHERE kind = 'register') AS BIGINT) AS registrations,
+       CAST(COUNT(*) FILTER (WHERE kind = 'renew') AS BIGINT) AS renewals,
+       CAST(COUNT(DISTINCT name_id) AS BIGINT) AS names,
+       MIN(event_time) AS first_time, MAX(event_time) AS last_time,
+       CAST(SUM(spent_wei) AS DECIMAL(38,0)) AS spent_wei
+FROM spent WHERE wallet IS NOT NULL GROUP BY wallet
+"""
+
+TOP_WALLETS_BY_SPEND_SQL = "WITH " + _SPENT_CTE + """
+, totals AS (
+    SELECT wallet, CAST(SUM(spent_wei) AS DECIMAL(38,0)) AS spent_wei, CAST(COUNT(*) AS BIGINT) AS events
+    FROM spent WHERE wallet IS NOT NULL GROUP BY wallet
+),
+ranked AS (
+    SELECT CAST(ROW_NUMBER() OVER (ORDER BY spent_wei DESC, wallet ASC) AS INTEGER) AS rank,
+           wallet, spent_wei, events
+    FROM totals
+)
+SELECT * FROM ranked WHERE rank <= 100
+"""

@@ -197,3 +197,77 @@ def corrected_costs(
         (F.col("base_wei") + F.coalesce(F.col("premium_wei"), F.lit(0))).cast("decimal(38,0)"),
     )
     return plain.unionByName(swapped).drop("_swap")
+
+
+# DuckDB SQL used by the tests to check these operators on the same tables.
+# Timestamps are normalised to naive UTC with make_timestamp(epoch_us(...)).
+
+EVENT_LOG_CTE = """
+raw_logs AS (
+    SELECT evt_tx_hash, evt_index, contract_address, label AS name_id,
+           make_timestamp(epoch_us(evt_block_time)) AS event_time,
+           make_timestamp(CAST(expires AS BIGINT) * 1000000) AS expires_at,
+           'register' AS kind, evt_tx_from AS wallet,
+           CAST(cost AS DECIMAL(38,0)) AS base_wei, CAST(0 AS DECIMAL(38,0)) AS premium_wei
+    FROM registered_legacy
+    UNION ALL
+    SELECT evt_tx_hash, evt_index, contract_address, label,
+           make_timestamp(epoch_us(evt_block_time)),
+           make_timestamp(CAST(expires AS BIGINT) * 1000000),
+           'register', evt_tx_from,
+           CAST(baseCost AS DECIMAL(38,0)), CAST(COALESCE(premium, 0) AS DECIMAL(38,0))
+    FROM registered_v4
+    UNION ALL
+    SELECT evt_tx_hash, evt_index, contract_address, labelhash,
+           make_timestamp(epoch_us(evt_block_time)),
+           make_timestamp(CAST(expires AS BIGINT) * 1000000),
+           'register', evt_tx_from,
+           CAST(baseCost AS DECIMAL(38,0)), CAST(COALESCE(premium, 0) AS DECIMAL(38,0))
+    FROM registered_v5
+    UNION ALL
+    SELECT evt_tx_hash, evt_index, contract_address, label,
+           make_timestamp(epoch_us(evt_block_time)),
+           make_timestamp(CAST(expires AS BIGINT) * 1000000),
+           'renew', evt_tx_from,
+           CAST(cost AS DECIMAL(38,0)), CAST(0 AS DECIMAL(38,0))
+    FROM renewed_legacy
+    UNION ALL
+    SELECT evt_tx_hash, evt_index, contract_address, labelhash,
+           make_timestamp(epoch_us(evt_block_time)),
+           make_timestamp(CAST(expires AS BIGINT) * 1000000),
+           'renew', evt_tx_from,
+           CAST(cost AS DECIMAL(38,0)), CAST(0 AS DECIMAL(38,0))
+    FROM renewed_v5
+),
+events AS (
+    SELECT DISTINCT ON (r.evt_tx_hash, r.evt_index)
+           r.evt_tx_hash, r.evt_index, r.name_id, r.event_time, r.expires_at, r.kind,
+           c.version, r.wallet, r.base_wei, r.premium_wei
+    FROM raw_logs r
+    LEFT JOIN registrar_controllers c ON r.contract_address = c.contract_address
+)
+"""
+
+UNIFY_EVENTS_SQL = "WITH " + EVENT_LOG_CTE + " SELECT * FROM events"
+
+# Payment rows: raw logs outside the faulty version-4 renewal window plus the
+# curated rows inside it.
+PAYMENTS_PART = """
+payments AS (
+    SELECT evt_tx_hash, evt_index, event_time, kind, version, base_wei, premium_wei,
+           false AS corrected
+    FROM events
+    WHERE NOT (kind = 'renew' AND version IS NOT DISTINCT FROM 4
+               AND event_time >= TIMESTAMP '2024-12-01' AND event_time < TIMESTAMP '2025-10-01')
+    UNION ALL
+    SELECT DISTINCT evt_tx_hash, evt_index, make_timestamp(epoch_us(evt_block_time)),
+           'renew', 4, CAST(cost AS DECIMAL(38,0)), CAST(0 AS DECIMAL(38,0)), true
+    FROM renewed_v4_curated
+    WHERE make_timestamp(epoch_us(evt_block_time)) >= TIMESTAMP '2024-12-01'
+      AND make_timestamp(epoch_us(evt_block_time)) < TIMESTAMP '2025-10-01'
+)
+"""
+
+PAYMENTS_CTE = EVENT_LOG_CTE + "," + PAYMENTS_PART
+
+SPLICE_CORRECTIONS_SQL = "WITH " + PAYMENTS_CTE + " SELECT * FROM payments"

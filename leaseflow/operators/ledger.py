@@ -96,3 +96,50 @@ def ledger_dropped_entries_audit(
         "zero_lines",
         "other_lines",
     )
+
+
+# DuckDB SQL used by the tests to check these operators on the same tables.
+
+_REVENUE_LINES = """
+SELECT date_trunc('month', make_timestamp(epoch_us(period))) AS month, account, amount, token_amount
+FROM ledger_entries WHERE ledger = '{book}' AND account IN (3211, 3212) AND amount > 0
+"""
+
+LEDGER_REVENUE_PER_MONTH_SQL = """
+SELECT month, CASE account WHEN 3211 THEN 'Registration' WHEN 3212 THEN 'Renewal' END AS category,
+       CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS revenue_usd,
+       CAST(ROUND(SUM(token_amount), 6) AS DOUBLE) AS revenue_eth
+FROM (""" + _REVENUE_LINES.format(book="REV") + """) GROUP BY 1, 2
+"""
+
+LEDGER_REVENUE_BY_ACCOUNT_SQL = """
+SELECT month, account, CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS usd,
+       CAST(ROUND(SUM(token_amount), 6) AS DOUBLE) AS eth
+FROM (""" + _REVENUE_LINES.format(book="REV") + """) GROUP BY 1, 2
+"""
+
+LEDGER_USD_CTE = """
+ledger_usd AS (
+    SELECT month, CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS ledger_usd
+    FROM (""" + _REVENUE_LINES.format(book="REV") + """) GROUP BY 1
+),
+cash_usd AS (
+    SELECT month, CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS ledger_usd
+    FROM (""" + _REVENUE_LINES.format(book="CASH") + """) GROUP BY 1
+)
+"""
+
+LEDGER_DROPPED_ENTRIES_AUDIT_SQL = """
+WITH lines AS (
+    SELECT date_trunc('month', make_timestamp(epoch_us(period))) AS month, amount,
+           COALESCE(ledger = 'REV' AND account IN (3211, 3212), false) AS rev
+    FROM ledger_entries
+)
+SELECT month,
+       CAST(COUNT(*) FILTER (WHERE rev AND amount > 0) AS BIGINT) AS kept_lines,
+       CAST(COUNT(*) FILTER (WHERE rev AND amount < 0) AS BIGINT) AS negative_lines,
+       CAST(COALESCE(ROUND(SUM(amount) FILTER (WHERE rev AND amount < 0), 2), 0) AS DOUBLE) AS negative_usd,
+       CAST(COUNT(*) FILTER (WHERE rev AND amount = 0) AS BIGINT) AS zero_lines,
+       CAST(COUNT(*) FILTER (WHERE NOT rev) AS BIGINT) AS other_lines
+FROM lines GROUP BY month HAVING COUNT(*) FILTER (WHERE rev) > 0
+"""

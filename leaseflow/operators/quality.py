@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseflow.operators.events import LOG_KEY
+from leaseflow.sources.schemas import EVENT_TABLES as _EVENT_TABLES
 
 
 def event_quality_report(event_tables: dict[str, DataFrame], controllers: DataFrame) -> DataFrame:
@@ -79,3 +80,34 @@ def duplicate_log_audit(event_tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB SQL used by the tests to check these audits on the same tables.
+
+def _quality_part(table: str) -> str:
+    return f"""
+    SELECT '{table}' AS source_table, CAST(COUNT(*) AS BIGINT) AS rows,
+           CAST((SELECT COUNT(*) FROM (SELECT DISTINCT evt_tx_hash, evt_index FROM {table})) AS BIGINT)
+               AS distinct_logs,
+           CAST(COUNT(*) FILTER (WHERE evt_tx_from IS NULL) AS BIGINT) AS null_wallet_rows,
+           CAST(COUNT(*) FILTER (WHERE name IS NULL) AS BIGINT) AS null_name_rows,
+           CAST(COUNT(*) FILTER (WHERE contract_address NOT IN
+                (SELECT contract_address FROM registrar_controllers)) AS BIGINT) AS unknown_controller_rows
+    FROM {table}"""
+
+EVENT_QUALITY_REPORT_SQL = (
+    "SELECT source_table, rows, distinct_logs, rows - distinct_logs AS repeated_rows, "
+    "null_wallet_rows, null_name_rows, unknown_controller_rows FROM ("
+    + " UNION ALL ".join(_quality_part(t) for t in _EVENT_TABLES)
+    + ")"
+)
+
+def _duplicates_part(table: str) -> str:
+    cols = ", ".join(f.name for f in _EVENT_TABLES[table][0].fields)
+    return f"""
+    SELECT '{table}' AS source_table, evt_tx_hash, evt_index, CAST(SUM(n) AS BIGINT) AS copies,
+           COUNT(*) = 1 AS identical
+    FROM (SELECT {cols}, COUNT(*) AS n FROM {table} GROUP BY ALL)
+    GROUP BY evt_tx_hash, evt_index HAVING SUM(n) > 1"""
+
+DUPLICATE_LOG_AUDIT_SQL = " UNION ALL ".join(_duplicates_part(t) for t in _EVENT_TABLES)

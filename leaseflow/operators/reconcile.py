@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from leaseflow import config
 from leaseflow.functions.columns import lit_ts, month_of
+from leaseflow.operators.events import PAYMENTS_PART as _PAYMENTS_PART
+from leaseflow.operators.ledger import LEDGER_USD_CTE as _LEDGER_USD_CTE
+from leaseflow.operators.lifecycle import SNAPSHOT_LIFECYCLE_CTE as _SNAPSHOT_LIFECYCLE_CTE
+from leaseflow.operators.revenue import REVENUE_PART as _REVENUE_PART
 
 
 def reconcile_revenue(
@@ -62,3 +66,35 @@ def reconcile_expirations(
         others.alias("other_names"),
         (names - others).alias("delta"),
     )
+
+
+# DuckDB SQL used by the tests to check these comparisons on the same tables.
+
+_RECONCILE_TEMPLATE = "WITH " + _SNAPSHOT_LIFECYCLE_CTE + "," + _PAYMENTS_PART + "," + _REVENUE_PART + "," + _LEDGER_USD_CTE + """
+, joined AS (
+    SELECT COALESCE(u.month, l.month) AS month, u.total_usd, l.ledger_usd,
+           CASE WHEN u.total_usd IS NOT NULL AND l.ledger_usd IS NOT NULL AND l.ledger_usd <> 0
+                THEN 100.0 * u.total_usd / l.ledger_usd END AS match_pct
+    FROM usd u FULL OUTER JOIN {book} l ON u.month = l.month
+)
+SELECT month, total_usd, ledger_usd, match_pct,
+       CASE WHEN match_pct IS NOT NULL THEN match_pct BETWEEN 94 AND 102 END AS within_band
+FROM joined
+"""
+
+RECONCILE_REVENUE_SQL = _RECONCILE_TEMPLATE.replace("{book}", "ledger_usd")
+RECONCILE_REVENUE_CASH_SQL = _RECONCILE_TEMPLATE.replace("{book}", "cash_usd")
+
+RECONCILE_EXPIRATIONS_SQL = "WITH " + _SNAPSHOT_LIFECYCLE_CTE + """
+, ours AS (SELECT expiry_month, SUM(names) AS names FROM upcoming GROUP BY 1),
+other AS (
+    SELECT date_trunc('month', make_timestamp(epoch_us(expires))) AS expiry_month, COUNT(*) AS other_names
+    FROM expiry_snapshot WHERE make_timestamp(epoch_us(expires)) > TIMESTAMP '2026-06-20 00:00:00'
+    GROUP BY 1
+)
+SELECT COALESCE(o.expiry_month, s.expiry_month) AS expiry_month,
+       CAST(COALESCE(o.names, 0) AS BIGINT) AS names,
+       CAST(COALESCE(s.other_names, 0) AS BIGINT) AS other_names,
+       CAST(COALESCE(o.names, 0) - COALESCE(s.other_names, 0) AS BIGINT) AS delta
+FROM ours o FULL OUTER JOIN other s ON o.expiry_month = s.expiry_month
+"""

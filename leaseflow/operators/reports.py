@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from leaseflow import config
 from leaseflow.functions.columns import add_months, lit_ts, month_of, pct
+from leaseflow.operators.events import PAYMENTS_PART as _PAYMENTS_PART
+from leaseflow.operators.lifecycle import LIFECYCLE_CTE as _LIFECYCLE_CTE
+from leaseflow.operators.revenue import REVENUE_PART as _REVENUE_PART
 
-_COUNT_ZERO = F.lit(0).cast("long")
+def _zero() -> F.Column:
+    return F.lit(0).cast("long")
 
 
 def actions_pivot(actions: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def actions_pivot(actions: DataFrame) -> DataFrame:
     return p.select(
         "month",
         *[
-            F.coalesce(F.col(cat), _COUNT_ZERO).cast("long").alias(cat.lower())
+            F.coalesce(F.col(cat), _zero()).cast("long").alias(cat.lower())
             for cat in config.ACTION_CATEGORIES
         ],
     )
@@ -36,10 +40,10 @@ def action_totals(actions: DataFrame) -> DataFrame:
     """All-time action counts, overall and per category."""
 
     def part(cat: str) -> F.Column:
-        return F.coalesce(F.sum(F.when(F.col("category") == cat, F.col("actions"))), _COUNT_ZERO)
+        return F.coalesce(F.sum(F.when(F.col("category") == cat, F.col("actions"))), _zero())
 
     return actions.agg(
-        F.coalesce(F.sum("actions"), _COUNT_ZERO).cast("long").alias("total_actions"),
+        F.coalesce(F.sum("actions"), _zero()).cast("long").alias("total_actions"),
         part(config.REGISTRATION).cast("long").alias("registration_actions"),
         part(config.PREMIUM).cast("long").alias("premium_actions"),
         part(config.RENEWAL).cast("long").alias("renewal_actions"),
@@ -57,7 +61,7 @@ def revenue_mix(revenue: DataFrame) -> DataFrame:
     Sums are of the rounded monthly values and are carried in whole cents.
     """
     cols = ["total_usd", "registration_usd", "premium_usd", "renewal_usd"]
-    s = revenue.agg(*[F.coalesce(F.sum(_cents(c)), _COUNT_ZERO).alias(c) for c in cols])
+    s = revenue.agg(*[F.coalesce(F.sum(_cents(c)), _zero()).alias(c) for c in cols])
 
     def share(c: str) -> F.Column:
         # 100 * part / total rounded half up to one decimal, in integers.
@@ -127,8 +131,8 @@ def recent_renewal_rate(
     g = last.agg(
         F.count(F.lit(1)).cast("long").alias("cohorts_used"),
         F.avg("renewal_rate_pct").alias("simple_rate_pct"),
-        F.coalesce(F.sum("terms_expiring"), _COUNT_ZERO).cast("long").alias("terms"),
-        F.coalesce(F.sum("renewed_count"), _COUNT_ZERO).cast("long").alias("renewed"),
+        F.coalesce(F.sum("terms_expiring"), _zero()).cast("long").alias("terms"),
+        F.coalesce(F.sum("renewed_count"), _zero()).cast("long").alias("renewed"),
     )
     return g.withColumn(
         "weighted_rate_pct",
@@ -158,7 +162,7 @@ def expirations_pivot(
         F.sum("names")
     )
     cols = [
-        F.coalesce(F.col(f"`{b}`"), _COUNT_ZERO).cast("long").alias(n)
+        F.coalesce(F.col(f"`{b}`"), _zero()).cast("long").alias(n)
         for b, n in zip(config.TENURE_BUCKETS, names)
     ]
     out = p.select("expiry_month", *cols)
@@ -174,10 +178,10 @@ def expiration_horizon_split(
     """Expirations inside and beyond the horizon."""
     edge = add_months(_m0(as_of), horizon_months)
     return upcoming.agg(
-        F.coalesce(F.sum(F.when(F.col("expiry_month") < edge, F.col("names"))), _COUNT_ZERO)
+        F.coalesce(F.sum(F.when(F.col("expiry_month") < edge, F.col("names"))), _zero())
         .cast("long")
         .alias("within_horizon"),
-        F.coalesce(F.sum(F.when(F.col("expiry_month") >= edge, F.col("names"))), _COUNT_ZERO)
+        F.coalesce(F.sum(F.when(F.col("expiry_month") >= edge, F.col("names"))), _zero())
         .cast("long")
         .alias("beyond_horizon"),
     )
@@ -195,7 +199,7 @@ def one_shot_exposure(
 
     def total(cond) -> F.Column:
         v = F.col("names") if cond is None else F.when(cond, F.col("names"))
-        return F.coalesce(F.sum(v), _COUNT_ZERO).cast("long")
+        return F.coalesce(F.sum(v), _zero()).cast("long")
 
     g = upcoming.agg(
         total(None).alias("total_names"),
@@ -211,3 +215,138 @@ def one_shot_exposure(
         "next12_one_shot",
         pct("next12_one_shot", "next12_names").alias("next12_one_shot_pct"),
     )
+
+
+# DuckDB SQL used by the tests to check these reports on the same tables.
+# The metric CTEs are shared with the operators' own checks.
+
+METRICS_CTE = _LIFECYCLE_CTE + "," + _PAYMENTS_PART + "," + _REVENUE_PART + """,
+actions AS (
+    SELECT date_trunc('month', event_time) AS month,
+           CASE WHEN kind = 'renew' THEN 'Renewal'
+                WHEN COALESCE(premium_wei, 0) > 0 THEN 'Premium'
+                ELSE 'Registration' END AS category,
+           CAST(COUNT(*) AS BIGINT) AS actions
+    FROM events GROUP BY 1, 2
+),
+wallet_series AS (
+    SELECT month, CAST(SUM(n) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_wallets
+    FROM (SELECT month, COUNT(*) AS n
+          FROM (SELECT wallet, date_trunc('month', MIN(event_time)) AS month
+                FROM events WHERE wallet IS NOT NULL GROUP BY wallet)
+          GROUP BY month)
+)
+"""
+
+ACTIONS_PIVOT_SQL = "WITH " + METRICS_CTE + """
+SELECT month,
+       CAST(SUM(actions) FILTER (WHERE category = 'Registration') AS BIGINT) AS registration,
+       CAST(SUM(actions) FILTER (WHERE category = 'Premium') AS BIGINT) AS premium,
+       CAST(SUM(actions) FILTER (WHERE category = 'Renewal') AS BIGINT) AS renewal
+FROM actions GROUP BY month
+""".replace("SUM(actions) FILTER (WHERE category = 'Registration')",
+            "COALESCE(SUM(actions) FILTER (WHERE category = 'Registration'), 0)").replace(
+    "SUM(actions) FILTER (WHERE category = 'Premium')",
+    "COALESCE(SUM(actions) FILTER (WHERE category = 'Premium'), 0)").replace(
+    "SUM(actions) FILTER (WHERE category = 'Renewal')",
+    "COALESCE(SUM(actions) FILTER (WHERE category = 'Renewal'), 0)")
+
+ACTION_TOTALS_SQL = "WITH " + METRICS_CTE + """
+SELECT CAST(COALESCE(SUM(actions), 0) AS BIGINT) AS total_actions,
+       CAST(COALESCE(SUM(actions) FILTER (WHERE category = 'Registration'), 0) AS BIGINT) AS registration_actions,
+       CAST(COALESCE(SUM(actions) FILTER (WHERE category = 'Premium'), 0) AS BIGINT) AS premium_actions,
+       CAST(COALESCE(SUM(actions) FILTER (WHERE category = 'Renewal'), 0) AS BIGINT) AS renewal_actions
+FROM actions
+"""
+
+REVENUE_MIX_SQL = "WITH " + METRICS_CTE + """
+, cents AS (
+    SELECT CAST(COALESCE(SUM(CAST(ROUND(total_usd * 100) AS BIGINT)), 0) AS HUGEINT) AS t,
+           CAST(COALESCE(SUM(CAST(ROUND(registration_usd * 100) AS BIGINT)), 0) AS HUGEINT) AS r,
+           CAST(COALESCE(SUM(CAST(ROUND(premium_usd * 100) AS BIGINT)), 0) AS HUGEINT) AS p,
+           CAST(COALESCE(SUM(CAST(ROUND(renewal_usd * 100) AS BIGINT)), 0) AS HUGEINT) AS n
+    FROM usd
+)
+SELECT t / 100.0 AS total_usd, r / 100.0 AS registration_usd, p / 100.0 AS premium_usd,
+       n / 100.0 AS renewal_usd,
+       CASE WHEN t > 0 THEN ((2000 * r + t) // (2 * t)) / 10.0 END AS registration_pct,
+       CASE WHEN t > 0 THEN ((2000 * p + t) // (2 * t)) / 10.0 END AS premium_pct,
+       CASE WHEN t > 0 THEN ((2000 * n + t) // (2 * t)) / 10.0 END AS renewal_pct
+FROM cents
+"""
+
+REVENUE_RUN_RATE_SQL = "WITH " + METRICS_CTE + """
+SELECT CAST(COUNT(*) AS BIGINT) AS months_used, AVG(total_usd) AS run_rate_usd
+FROM (SELECT * FROM usd ORDER BY month DESC LIMIT 3)
+"""
+
+NET_CHANGE_DIRECTION_SQL = "WITH " + METRICS_CTE + """
+SELECT month, net_change, CASE WHEN net_change >= 0 THEN 'gain' ELSE 'loss' END AS direction
+FROM active
+"""
+
+RENEWAL_RATE_SERIES_SQL = "WITH " + METRICS_CTE + """
+SELECT expiry_month, terms_expiring, renewal_rate_pct FROM cohorts WHERE terms_expiring >= 100
+"""
+
+LATEST_SNAPSHOT_SQL = "WITH " + METRICS_CTE + """
+SELECT (SELECT MAX(month) FROM active) AS active_month,
+       (SELECT cumulative_active FROM active ORDER BY month DESC LIMIT 1) AS latest_active,
+       (SELECT MAX(month) FROM wallet_series) AS wallet_month,
+       (SELECT cumulative_wallets FROM wallet_series ORDER BY month DESC LIMIT 1) AS total_wallets
+"""
+
+RECENT_RENEWAL_RATE_SQL = "WITH " + METRICS_CTE + """
+, recent AS (
+    SELECT * FROM cohorts WHERE terms_expiring >= 100 ORDER BY expiry_month DESC LIMIT 6
+)
+SELECT CAST(COUNT(*) AS BIGINT) AS cohorts_used, AVG(renewal_rate_pct) AS simple_rate_pct,
+       CAST(COALESCE(SUM(terms_expiring), 0) AS BIGINT) AS terms,
+       CAST(COALESCE(SUM(renewed_count), 0) AS BIGINT) AS renewed,
+       CASE WHEN COALESCE(SUM(terms_expiring), 0) > 0
+            THEN 100.0 * SUM(renewed_count) / SUM(terms_expiring) ELSE 0.0 END AS weighted_rate_pct
+FROM recent
+"""
+
+_BUCKET_SUMS = """
+       CAST(COALESCE(SUM(names) FILTER (WHERE tenure_bucket = '0 renewals (one-shot)'), 0) AS BIGINT) AS one_shot,
+       CAST(COALESCE(SUM(names) FILTER (WHERE tenure_bucket = '1 renewal'), 0) AS BIGINT) AS one_renewal,
+       CAST(COALESCE(SUM(names) FILTER (WHERE tenure_bucket = '2 renewals'), 0) AS BIGINT) AS two_renewals,
+       CAST(COALESCE(SUM(names) FILTER (WHERE tenure_bucket = '3+ renewals'), 0) AS BIGINT) AS three_plus,
+       CAST(SUM(names) AS BIGINT) AS total"""
+
+EXPIRATIONS_PIVOT_SQL = "WITH " + METRICS_CTE + """
+SELECT expiry_month,""" + _BUCKET_SUMS + """
+FROM upcoming WHERE expiry_month < TIMESTAMP '2028-07-01' GROUP BY expiry_month
+"""
+
+EXPIRATION_HORIZON_SPLIT_SQL = "WITH " + METRICS_CTE + """
+SELECT CAST(COALESCE(SUM(names) FILTER (WHERE expiry_month < TIMESTAMP '2028-07-01'), 0) AS BIGINT) AS within_horizon,
+       CAST(COALESCE(SUM(names) FILTER (WHERE expiry_month >= TIMESTAMP '2028-07-01'), 0) AS BIGINT) AS beyond_horizon
+FROM upcoming
+"""
+
+ONE_SHOT_EXPOSURE_SQL = "WITH " + METRICS_CTE + """
+, s AS (
+    SELECT COALESCE(SUM(names), 0) AS total_names,
+           COALESCE(SUM(names) FILTER (WHERE tenure_bucket = '0 renewals (one-shot)'), 0) AS one_shot_names,
+           COALESCE(SUM(names) FILTER (WHERE expiry_month >= TIMESTAMP '2026-07-01'
+                                         AND expiry_month < TIMESTAMP '2027-07-01'), 0) AS next12_names,
+           COALESCE(SUM(names) FILTER (WHERE expiry_month >= TIMESTAMP '2026-07-01'
+                                         AND expiry_month < TIMESTAMP '2027-07-01'
+                                         AND tenure_bucket = '0 renewals (one-shot)'), 0) AS next12_one_shot
+    FROM upcoming
+)
+SELECT CAST(total_names AS BIGINT) AS total_names, CAST(one_shot_names AS BIGINT) AS one_shot_names,
+       CASE WHEN total_names > 0 THEN 100.0 * one_shot_names / total_names END AS one_shot_pct,
+       CAST(next12_names AS BIGINT) AS next12_names, CAST(next12_one_shot AS BIGINT) AS next12_one_shot,
+       CASE WHEN next12_names > 0 THEN 100.0 * next12_one_shot / next12_names END AS next12_one_shot_pct
+FROM s
+"""
+
+REVENUE_PER_ACTIVE_NAME_SQL = "WITH " + METRICS_CTE + """
+SELECT u.month, u.total_usd, a.cumulative_active,
+       CASE WHEN u.total_usd IS NOT NULL AND a.cumulative_active <> 0
+            THEN u.total_usd / a.cumulative_active END AS usd_per_active
+FROM usd u JOIN active a ON u.month = a.month
+"""

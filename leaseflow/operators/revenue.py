@@ -22,7 +22,11 @@ from leaseflow.functions.columns import (
     wei_to_token_rounded,
 )
 
-ZERO_WEI = F.lit(0).cast("decimal(38,0)")
+from leaseflow.operators.events import EVENT_LOG_CTE as _EVENT_LOG_CTE
+from leaseflow.operators.events import PAYMENTS_CTE as _PAYMENTS_CTE
+
+def _zero_wei() -> F.Column:
+    return F.lit(0).cast("decimal(38,0)")
 
 
 def settlement_prices(
@@ -61,13 +65,13 @@ def _category_sums(df: DataFrame, *keys) -> DataFrame:
     reg = F.col("kind") == config.KIND_REGISTER
     ren = F.col("kind") == config.KIND_RENEW
     return df.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(reg, F.col("base_wei"))), ZERO_WEI)
+        F.coalesce(F.sum(F.when(reg, F.col("base_wei"))), _zero_wei())
         .cast("decimal(38,0)")
         .alias("registration_wei"),
-        F.coalesce(F.sum(F.when(reg, F.coalesce(F.col("premium_wei"), ZERO_WEI))), ZERO_WEI)
+        F.coalesce(F.sum(F.when(reg, F.coalesce(F.col("premium_wei"), _zero_wei()))), _zero_wei())
         .cast("decimal(38,0)")
         .alias("premium_wei"),
-        F.coalesce(F.sum(F.when(ren, F.col("base_wei"))), ZERO_WEI)
+        F.coalesce(F.sum(F.when(ren, F.col("base_wei"))), _zero_wei())
         .cast("decimal(38,0)")
         .alias("renewal_wei"),
     )
@@ -120,7 +124,7 @@ def premium_proportion(events: DataFrame) -> DataFrame:
     )
     g = regs.groupBy(month_of("event_time").alias("month")).agg(
         F.sum("base_wei").alias("_base"),
-        F.coalesce(F.sum(F.coalesce(F.col("premium_wei"), ZERO_WEI)), ZERO_WEI).alias("_prem"),
+        F.coalesce(F.sum(F.coalesce(F.col("premium_wei"), _zero_wei())), _zero_wei()).alias("_prem"),
     )
     return g.select(
         "month",
@@ -225,3 +229,100 @@ def approx_renewal_cost_quantiles(payments: DataFrame, accuracy: int = 10000) ->
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+# DuckDB SQL used by the tests to check these operators on the same tables.
+
+_PRICE_CTE = """
+price_rows AS (
+    SELECT DISTINCT * FROM token_prices
+    WHERE blockchain = 'ethereum' AND contract_address = from_hex('28c7be11ed4525226b842d14c7a179c656fd3488')
+      AND make_timestamp(epoch_us(minute)) >= TIMESTAMP '2019-05-01' AND price IS NOT NULL
+),
+prices AS (
+    SELECT date_trunc('month', make_timestamp(epoch_us(minute))) AS month,
+           AVG(price) AS avg_price_usd, CAST(COUNT(*) AS BIGINT) AS price_rows
+    FROM price_rows GROUP BY 1
+)
+"""
+
+MONTHLY_AVG_PRICE_SQL = "WITH " + _PRICE_CTE + " SELECT * FROM prices"
+
+REVENUE_PART = """
+token_revenue AS (
+    SELECT date_trunc('month', event_time) AS month,
+           CAST(COALESCE(SUM(base_wei) FILTER (WHERE kind = 'register'), 0) AS DECIMAL(38,0)) AS registration_wei,
+           CAST(COALESCE(SUM(COALESCE(premium_wei, 0)) FILTER (WHERE kind = 'register'), 0) AS DECIMAL(38,0)) AS premium_wei,
+           CAST(COALESCE(SUM(base_wei) FILTER (WHERE kind = 'renew'), 0) AS DECIMAL(38,0)) AS renewal_wei
+    FROM payments GROUP BY 1
+),
+""" + _PRICE_CTE + """,
+usd AS (
+    SELECT t.month,
+           ROUND(CAST(t.registration_wei AS DOUBLE) / 1e18 * p.avg_price_usd, 2) AS registration_usd,
+           ROUND(CAST(t.premium_wei AS DOUBLE) / 1e18 * p.avg_price_usd, 2) AS premium_usd,
+           ROUND(CAST(t.renewal_wei AS DOUBLE) / 1e18 * p.avg_price_usd, 2) AS renewal_usd,
+           ROUND((CAST(t.registration_wei AS DOUBLE) / 1e18 + CAST(t.premium_wei AS DOUBLE) / 1e18
+                  + CAST(t.renewal_wei AS DOUBLE) / 1e18) * p.avg_price_usd, 2) AS total_usd,
+           ((CAST(t.registration_wei AS HUGEINT) + 50000000000000) // 100000000000000) / 10000.0 AS registration_eth,
+           ((CAST(t.premium_wei AS HUGEINT) + 50000000000000) // 100000000000000) / 10000.0 AS premium_eth,
+           ((CAST(t.renewal_wei AS HUGEINT) + 50000000000000) // 100000000000000) / 10000.0 AS renewal_eth
+    FROM token_revenue t LEFT JOIN prices p ON t.month = p.month
+)
+"""
+
+_TOKEN_REVENUE_CTE = _PAYMENTS_CTE + "," + REVENUE_PART
+
+MONTHLY_TOKEN_REVENUE_SQL = "WITH " + _TOKEN_REVENUE_CTE + " SELECT * FROM token_revenue"
+REVENUE_USD_BY_CATEGORY_SQL = "WITH " + _TOKEN_REVENUE_CTE + " SELECT * FROM usd"
+
+REVENUE_BY_VERSION_SQL = "WITH " + _PAYMENTS_CTE + """
+SELECT date_trunc('month', event_time) AS month, version,
+       CAST(COALESCE(SUM(base_wei) FILTER (WHERE kind = 'register'), 0) AS DECIMAL(38,0)) AS registration_wei,
+       CAST(COALESCE(SUM(COALESCE(premium_wei, 0)) FILTER (WHERE kind = 'register'), 0) AS DECIMAL(38,0)) AS premium_wei,
+       CAST(COALESCE(SUM(base_wei) FILTER (WHERE kind = 'renew'), 0) AS DECIMAL(38,0)) AS renewal_wei
+FROM payments GROUP BY 1, 2
+"""
+
+PREMIUM_PROPORTION_SQL = "WITH " + _EVENT_LOG_CTE + """
+SELECT date_trunc('month', event_time) AS month,
+       CAST(SUM(base_wei) AS DOUBLE) / 1e18 AS base_eth,
+       CAST(SUM(COALESCE(premium_wei, 0)) AS DOUBLE) / 1e18 AS premium_eth,
+       CAST(SUM(base_wei) AS DOUBLE) / 1e18 + CAST(SUM(COALESCE(premium_wei, 0)) AS DOUBLE) / 1e18 AS total_eth
+FROM events WHERE kind = 'register' AND version IN (4, 5) GROUP BY 1
+"""
+
+CUMULATIVE_REVENUE_SQL = "WITH " + _TOKEN_REVENUE_CTE + """
+, totals AS (
+    SELECT t.month, CAST(t.registration_wei + t.premium_wei + t.renewal_wei AS DECIMAL(38,0)) AS total_wei,
+           u.total_usd
+    FROM token_revenue t JOIN usd u ON t.month = u.month
+)
+SELECT month, total_wei,
+       CAST(SUM(total_wei) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS DOUBLE) / 1e18 AS cumulative_eth,
+       total_usd,
+       SUM(COALESCE(total_usd, 0)) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS cumulative_usd
+FROM totals
+"""
+
+REVENUE_GROWTH_YOY_SQL = "WITH " + _TOKEN_REVENUE_CTE + """
+, cur AS (
+    SELECT t.month,
+           CAST(t.registration_wei + t.premium_wei + t.renewal_wei AS DOUBLE) / 1e18 AS total_eth,
+           u.total_usd
+    FROM token_revenue t JOIN usd u ON t.month = u.month
+)
+SELECT c.month, c.total_eth, p.total_eth AS prior_eth,
+       CASE WHEN p.total_eth IS NOT NULL AND p.total_eth <> 0
+            THEN 100.0 * (c.total_eth / p.total_eth - 1) END AS eth_growth_pct,
+       c.total_usd, p.total_usd AS prior_usd,
+       CASE WHEN c.total_usd IS NOT NULL AND p.total_usd IS NOT NULL AND p.total_usd <> 0
+            THEN 100.0 * (c.total_usd / p.total_usd - 1) END AS usd_growth_pct
+FROM cur c LEFT JOIN cur p ON p.month = c.month - INTERVAL 12 MONTH
+"""
+
+PRICE_COVERAGE_AUDIT_SQL = "WITH " + _TOKEN_REVENUE_CTE + """
+SELECT t.month, CAST(COALESCE(p.price_rows, 0) AS BIGINT) AS price_rows,
+       COALESCE(p.price_rows, 0) > 0 AS has_price
+FROM token_revenue t LEFT JOIN prices p ON t.month = p.month
+"""
