@@ -3,7 +3,8 @@
 import pytest
 
 from leaseflow.operators import activity, events, ledger, lifecycle, quality, reconcile, reports, revenue
-from leaseflow.plans import catalog
+from leaseflow.plans import catalog, jobs
+from leaseflow.sources import ingest
 
 import oracle
 
@@ -42,3 +43,19 @@ def test_matches_sql_sf001(spark, sf001, name):
 def test_matches_sql_odd(spark, odd_dir, name):
     df = getattr(catalog, name)(spark, odd_dir)
     assert oracle.compare(df, odd_dir, CHECKED[name], LOOSE) == []
+
+
+JOB_SQL = {
+    "registry_event_ingest": ingest.REGISTRY_EVENT_INGEST_SQL,
+    "price_ingest": ingest.PRICE_INGEST_SQL,
+    "ledger_ingest": ingest.LEDGER_INGEST_SQL,
+    "result_export_write": activity.ACTIONS_PER_MONTH_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_jobs_match_sql(spark, request, which, name):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, data_dir)
+    assert oracle.compare(df, data_dir, JOB_SQL[name]) == []
