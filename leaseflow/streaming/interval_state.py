@@ -1,0 +1,68 @@
+"""Per-name lease-interval state for the streaming active-name job.
+
+This module imports nothing from the package, so the state function can be
+shipped to Python workers by value.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+
+def insert_event(intervals: list[list[int]], t: int, exp: int, grace: int) -> list[list[int]]:
+    """Adds one event to a name's intervals ``[start, last_event, end]``.
+
+    Intervals are sorted and disjoint in time. An event inside an interval's
+    span, or within the grace period after the previous interval's end,
+    joins it; otherwise it opens a new interval. Either way the grown
+    interval may now reach the next ones within the grace period, which are
+    merged into it. Adding an event can only raise the greatest expiry seen
+    before later events, so intervals merge but never split, and the result
+    equals a full recomputation over the name's events.
+    """
+    out = [list(iv) for iv in intervals]
+    pos = 0
+    while pos < len(out) and out[pos][0] <= t:
+        pos += 1
+    prev = pos - 1
+    if prev >= 0 and (t <= out[prev][1] or out[prev][2] + grace >= t):
+        cur = out[prev]
+        cur[1] = max(cur[1], t)
+        cur[2] = max(cur[2], exp)
+        idx = prev
+    else:
+        out.insert(pos, [t, t, exp])
+        idx = pos
+    while idx + 1 < len(out) and out[idx][2] + grace >= out[idx + 1][0]:
+        nxt = out.pop(idx + 1)
+        out[idx][1] = max(out[idx][1], nxt[1])
+        out[idx][2] = max(out[idx][2], nxt[2])
+    return out
+
+
+def interval_updater(grace_us: int):
+    """State function for ``applyInPandasWithState`` keyed by name.
+
+    Input rows carry ``t`` and ``e`` (event time and expiry in microseconds);
+    the state holds the name's interval starts, last event times and ends.
+    Emits the name's current interval list.
+    """
+
+    def update(key, batches, state):
+        if state.exists:
+            s = state.get
+            intervals = [list(v) for v in zip(s[0], s[1], s[2])]
+        else:
+            intervals = []
+        frames = list(batches)
+        if frames:
+            ev = pd.concat(frames).sort_values(["t", "e"], kind="stable")
+            for t, e in zip(ev["t"].tolist(), ev["e"].tolist()):
+                intervals = insert_event(intervals, int(t), int(e), grace_us)
+        starts = [iv[0] for iv in intervals]
+        lasts = [iv[1] for iv in intervals]
+        ends = [iv[2] for iv in intervals]
+        state.update((starts, lasts, ends))
+        yield pd.DataFrame({"name_id": [key[0]], "starts": [starts], "ends": [ends]})
+
+    return update
