@@ -331,3 +331,36 @@ def approx_distinct_names_per_month(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_renewal_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.approx_renewal_cost_quantiles(_payments(_tables(spark, data_dir)))
+
+
+# Graph and model ----------------------------------------------------------
+
+
+def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of wallets that acted on the same names (bulk senders left out)."""
+    from leaseflow.operators import network
+
+    return network.wallet_clusters(_events(spark, data_dir))
+
+
+def renewal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted renewal probability of every live lease."""
+    from leaseflow.operators import propensity
+
+    return propensity.renewal_propensity(_events(spark, data_dir))
+
+
+def renewal_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out log loss of the renewal model against the constant rate."""
+    from leaseflow.operators import propensity
+
+    return propensity.evaluate_renewal_model(_events(spark, data_dir))
+
+
+def expiring_renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected renewals of upcoming expirations by expiry month."""
+    from leaseflow.operators import propensity
+
+    return propensity.expiring_renewal_forecast(
+        propensity.renewal_propensity(_events(spark, data_dir))
+    )
