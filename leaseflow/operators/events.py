@@ -95,21 +95,30 @@ def union_layouts(tables: RegistryTables) -> DataFrame:
 def dedupe_logs(events: DataFrame) -> DataFrame:
     """Keeps one row per log (evt_tx_hash, evt_index).
 
-    Rows sharing a log key are exact copies, so any one of them may stand for
-    the log. The aggregate runs a partial pass before its shuffle, so even a
-    log repeated millions of times sends one copy per input partition.
+    Rows sharing a log key are exact copies, so a distinct over the whole
+    row keeps one of each. Grouping on every column lets Spark use a hash
+    aggregate (binary values cannot sit in a hash aggregation buffer, so a
+    key-only dedupe would fall back to sorting the whole log), and its
+    partial pass before the shuffle means even a log repeated millions of
+    times sends one copy per input partition.
     """
-    return events.dropDuplicates(LOG_KEY)
+    return events.distinct()
 
 
-def unify_events(tables: RegistryTables) -> DataFrame:
+def unify_events(tables: RegistryTables, columns: list[str] | None = None) -> DataFrame:
     """The canonical event log: one row per distinct log of the five tables.
 
     Columns: evt_tx_hash, evt_index, name_id, event_time, expires_at, kind
     ('register' or 'renew'), version (of the emitting controller), wallet
     (the transaction sender), base_wei and premium_wei (raw costs).
+
+    ``columns`` narrows the log to the log key plus the columns a query
+    reads. The projection happens before the deduplicating shuffle, which
+    cannot be pruned afterwards, so a query moves only what it uses.
     """
-    return dedupe_logs(union_layouts(tables))
+    wanted = EVENT_COLUMNS if columns is None else columns
+    keep = LOG_KEY + [c for c in EVENT_COLUMNS if c in wanted and c not in LOG_KEY]
+    return dedupe_logs(union_layouts(tables).select(*keep))
 
 
 def in_window(col, start: _dt.datetime, end: _dt.datetime):

@@ -20,12 +20,19 @@ def _tables(spark: SparkSession, data_dir: str) -> RegistryTables:
     return RegistryTables.load(spark, data_dir)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.unify_events(_tables(spark, data_dir))
+# Columns of the event log each family of queries reads; the log is narrowed
+# to them before its deduplicating shuffle.
+LIFECYCLE = ["name_id", "event_time", "expires_at", "kind"]
+WALLET_TIME = ["wallet", "event_time"]
+PAYMENT = ["event_time", "kind", "version", "base_wei", "premium_wei"]
+
+
+def _events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return ev.unify_events(_tables(spark, data_dir), columns)
 
 
 def _payments(t: RegistryTables) -> DataFrame:
-    return ev.splice_corrections(ev.unify_events(t), t.curated)
+    return ev.splice_corrections(ev.unify_events(t, PAYMENT), t.curated)
 
 
 # Building blocks ----------------------------------------------------------
@@ -48,17 +55,17 @@ def monthly_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_intervals(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Lease intervals of every name up to ``as_of``."""
-    return lifecycle.active_intervals(_events(spark, data_dir), as_of)
+    return lifecycle.active_intervals(_events(spark, data_dir, LIFECYCLE), as_of)
 
 
 def score_terms(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Every term whose grace has closed, marked renewed or churned."""
-    return lifecycle.score_terms(_events(spark, data_dir), as_of)
+    return lifecycle.score_terms(_events(spark, data_dir, LIFECYCLE), as_of)
 
 
 def first_seen_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sending wallet's first action."""
-    return activity.first_seen_wallets(_events(spark, data_dir))
+    return activity.first_seen_wallets(_events(spark, data_dir, WALLET_TIME))
 
 
 def monthly_token_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +83,7 @@ def name_status_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
 
 def actions_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations, premium registrations and renewals per month."""
-    return activity.actions_per_month(_events(spark, data_dir))
+    return activity.actions_per_month(_events(spark, data_dir, ["event_time", "kind", "premium_wei"]))
 
 
 def revenue_usd_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +132,7 @@ def ledger_revenue_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly base and premium amounts of version 4-5 registrations."""
-    return revenue.premium_proportion(_events(spark, data_dir))
+    return revenue.premium_proportion(_events(spark, data_dir, PAYMENT))
 
 
 # Reports ------------------------------------------------------------------
@@ -237,7 +244,7 @@ def revenue_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actions_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.actions_by_version(_events(spark, data_dir))
+    return activity.actions_by_version(_events(spark, data_dir, ["event_time", "kind", "version", "premium_wei"]))
 
 
 def _spent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +261,7 @@ def top_wallets_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.name_history_summary(_events(spark, data_dir))
+    return lifecycle.name_history_summary(_events(spark, data_dir, LIFECYCLE + ["wallet"]))
 
 
 def renewal_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,15 +269,15 @@ def renewal_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renewal_rate_by_term_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.renewal_rate_by_term_length(_events(spark, data_dir))
+    return lifecycle.renewal_rate_by_term_length(_events(spark, data_dir, LIFECYCLE))
 
 
 def monthly_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.monthly_active_wallets(_events(spark, data_dir))
+    return activity.monthly_active_wallets(_events(spark, data_dir, WALLET_TIME))
 
 
 def wallet_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.wallet_retention_cohorts(_events(spark, data_dir))
+    return activity.wallet_retention_cohorts(_events(spark, data_dir, WALLET_TIME))
 
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,15 +295,15 @@ def revenue_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_length_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.term_length_mix(_events(spark, data_dir))
+    return activity.term_length_mix(_events(spark, data_dir, ["event_time", "expires_at", "kind"]))
 
 
 def grace_period_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.grace_period_renewals(_events(spark, data_dir))
+    return lifecycle.grace_period_renewals(_events(spark, data_dir, LIFECYCLE))
 
 
 def expiring_names_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.expiring_names_list(_events(spark, data_dir))
+    return lifecycle.expiring_names_list(_events(spark, data_dir, LIFECYCLE + ["wallet"]))
 
 
 def names_in_grace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,19 +321,19 @@ def name_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reregistration_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.reregistration_gaps(_events(spark, data_dir))
+    return lifecycle.reregistration_gaps(_events(spark, data_dir, LIFECYCLE + ["premium_wei"]))
 
 
 def premium_auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.premium_auction_summary(_events(spark, data_dir))
+    return activity.premium_auction_summary(_events(spark, data_dir, ["event_time", "kind", "premium_wei"]))
 
 
 def approx_monthly_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.approx_monthly_active_wallets(_events(spark, data_dir))
+    return activity.approx_monthly_active_wallets(_events(spark, data_dir, WALLET_TIME))
 
 
 def approx_distinct_names_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.approx_distinct_names_per_month(_events(spark, data_dir))
+    return activity.approx_distinct_names_per_month(_events(spark, data_dir, ["name_id", "event_time"]))
 
 
 def approx_renewal_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,21 +347,21 @@ def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of wallets that acted on the same names (bulk senders left out)."""
     from leaseflow.operators import network
 
-    return network.wallet_clusters(_events(spark, data_dir))
+    return network.wallet_clusters(_events(spark, data_dir, ["wallet", "name_id"]))
 
 
 def renewal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted renewal probability of every live lease."""
     from leaseflow.operators import propensity
 
-    return propensity.renewal_propensity(_events(spark, data_dir))
+    return propensity.renewal_propensity(_events(spark, data_dir, LIFECYCLE + PAYMENT))
 
 
 def renewal_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log loss of the renewal model against the constant rate."""
     from leaseflow.operators import propensity
 
-    return propensity.evaluate_renewal_model(_events(spark, data_dir))
+    return propensity.evaluate_renewal_model(_events(spark, data_dir, LIFECYCLE + PAYMENT))
 
 
 def expiring_renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,5 +369,5 @@ def expiring_renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from leaseflow.operators import propensity
 
     return propensity.expiring_renewal_forecast(
-        propensity.renewal_propensity(_events(spark, data_dir))
+        propensity.renewal_propensity(_events(spark, data_dir, LIFECYCLE + PAYMENT))
     )
