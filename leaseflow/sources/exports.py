@@ -5,21 +5,28 @@ An envelope holds ``result.metadata.column_names`` (the column order),
 by column name). Timestamps are written as ``yyyy-MM-dd HH:mm:ss.SSS UTC``.
 
 Envelopes are meant for metric results, which have one row per month and
-label; an envelope of a table with billions of rows would not be a useful
-exchange format and should be written as Parquet instead.
+label, and such a result is written as one envelope. A result with more than
+``rows_per_envelope`` rows is split into several envelopes of at most that
+many rows, one file each, so no single task or aggregate group ever holds a
+whole large result; the reader accepts one or many envelopes alike.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 TIME_SUFFIX = " UTC"
 
+# Rows one envelope may hold before a result is split across envelopes.
+ROWS_PER_ENVELOPE = 1_000_000
+
 
 def _to_text(df: DataFrame) -> DataFrame:
     """Formats timestamps as exported text; other values keep their JSON type."""
@@ -36,32 +43,87 @@ def _to_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_result_envelope(df: DataFrame, path: str, query_id: int = 0) -> None:
-    """Writes ``df`` as one JSON envelope below the folder ``path``.
+def _envelopes(rows: DataFrame, names: list[str], query_id: int, total: F.Column, keys: list[str]) -> DataFrame:
+    """Gathers ``rows`` into one envelope per distinct value of ``keys``."""
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.collect_list(F.struct(*[F.col(f"`{n}`") for n in names])).alias("rows"),
+            F.count(F.lit(1)).alias("row_count"),
+        )
+        .select(
+            *keys,
+            F.lit(query_id).cast("long").alias("query_id"),
+            F.lit("QUERY_STATE_COMPLETED").alias("state"),
+            F.lit(True).alias("is_execution_finished"),
+            F.struct(
+                F.struct(
+                    F.array(*[F.lit(n) for n in names]).alias("column_names"),
+                    F.col("row_count").alias("row_count"),
+                    total.alias("total_row_count"),
+                ).alias("metadata"),
+                F.col("rows").alias("rows"),
+            ).alias("result"),
+        )
+    )
+
+
+def _row_numbers(rows: DataFrame) -> DataFrame:
+    """Adds ``_row``, a distinct number 0..n-1 per row, without a global sort.
 
-    The rows are gathered into the document by one aggregate; the envelope
-    is built entirely by Spark and written by one task, since it is a single
-    document by definition.
+    Each row's position inside its partition comes from
+    ``monotonically_increasing_id``; the partitions' row counts (one row per
+    partition) give each partition its starting offset.
     """
-    names = df.columns
-    rows = _to_text(df)
-    envelope = rows.agg(
-        F.collect_list(F.struct(*[F.col(f"`{n}`") for n in names])).alias("rows"),
-        F.count(F.lit(1)).alias("row_count"),
-    ).select(
-        F.lit(query_id).cast("long").alias("query_id"),
-        F.lit("QUERY_STATE_COMPLETED").alias("state"),
-        F.lit(True).alias("is_execution_finished"),
-        F.struct(
-            F.struct(
-                F.array(*[F.lit(n) for n in names]).alias("column_names"),
-                F.col("row_count").alias("row_count"),
-                F.col("row_count").alias("total_row_count"),
-            ).alias("metadata"),
-            F.col("rows").alias("rows"),
-        ).alias("result"),
+    tagged = rows.select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per input partition, so this window is small whatever the data.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "_part").select(
+        *[F.col(f"`{n}`") for n in rows.columns], (F.col("_offset") + local).alias("_row")
     )
-    envelope.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def write_result_envelope(
+    df: DataFrame, path: str, query_id: int = 0, rows_per_envelope: int = ROWS_PER_ENVELOPE
+) -> int:
+    """Writes ``df`` as JSON envelopes below the folder ``path`` and returns
+    the number of envelopes written.
+
+    A result of at most ``rows_per_envelope`` rows becomes one envelope,
+    gathered by one aggregate and written by one task. A larger result is
+    numbered and cut into ``ceil(rows / rows_per_envelope)`` shares of at most
+    ``rows_per_envelope`` rows, whatever its key distribution, and each share
+    is written as its own envelope in its own ``envelope=<k>`` folder;
+    ``row_count`` is then the share's rows and ``total_row_count`` the
+    result's.
+    """
+    names = df.columns
+    rows = _to_text(df).persist()
+    try:
+        total = rows.count()
+        shares = max(1, math.ceil(total / rows_per_envelope))
+        writer_options = {"ignoreNullFields": "false"}
+        if shares == 1:
+            env = _envelopes(rows, names, query_id, F.col("row_count"), [])
+            env.coalesce(1).write.mode("overwrite").options(**writer_options).json(path)
+        else:
+            numbered = _row_numbers(rows).persist()
+            try:
+                dealt = numbered.withColumn(
+                    "envelope", F.floor(F.col("_row") / F.lit(rows_per_envelope)).cast("long")
+                )
+                env = _envelopes(dealt, names, query_id, F.lit(total).cast("long"), ["envelope"])
+                env.write.mode("overwrite").partitionBy("envelope").options(**writer_options).json(path)
+            finally:
+                numbered.unpersist()
+        return shares
+    finally:
+        rows.unpersist()
 
 
 def _envelope_schema(row_schema: T.StructType) -> T.StructType:

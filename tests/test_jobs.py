@@ -109,6 +109,26 @@ def test_envelope_round_trip_keeps_rows_and_types(spark, tiny, workdir):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_large_result_is_split_into_bounded_envelopes(spark, tiny, workdir):
+    df = catalog.actions_per_month(spark, tiny)
+    n = df.count()
+    path = os.path.join(workdir, "actions_split")
+    shares = exports.write_result_envelope(df, path, rows_per_envelope=4)
+    assert shares == -(-n // 4) and shares > 1
+    docs = []
+    for root, _, files in os.walk(path):
+        for f in files:
+            if f.endswith(".json"):
+                docs.append(json.loads(open(os.path.join(root, f)).read()))
+    assert len(docs) == shares
+    assert all(d["result"]["metadata"]["row_count"] <= 4 for d in docs)
+    assert sum(d["result"]["metadata"]["row_count"] for d in docs) == n
+    assert {d["result"]["metadata"]["total_row_count"] for d in docs} == {n}
+    back = exports.read_result_envelopes(spark, path, df.schema)
+    assert back.columns == df.columns
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_envelope_reader_copes_with_quirks(spark, workdir):
     # A hand-written envelope: keys out of order, a quoted rate, a count
     # written as a whole double and a month as text.
