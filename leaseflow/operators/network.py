@@ -2,12 +2,21 @@
 
 Two wallets are linked when both sent an event on one name; clusters are the
 connected groups of that relation. Instead of emitting the pairs of wallets
-of each name (quadratic in a popular name's senders), labels are propagated
-over the bipartite wallet-name graph: each name takes the smallest label of
-its wallets, then each wallet the smallest label of its names, until no
-label changes. Every round is two grouped minimums, which Spark computes
-with map-side partial aggregation, so a name with very many senders or a
-wallet with very many names never lands whole in one task.
+of each name (quadratic in a popular name's senders), the connected
+components of the bipartite wallet-name graph are found with the
+large-star / small-star algorithm (Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014). Each node is a wallet or a name, ordered so
+that every wallet sorts below every name; edges point from a larger node to
+a smaller one. A large-star step attaches each node's larger neighbours to
+its smallest neighbour, a small-star step attaches a node and its smaller
+neighbours to its smallest neighbour. Both steps keep the components and
+end, after O(log^2 n) rounds, in one star per component whose centre is the
+component's smallest node, hence its smallest wallet.
+
+Every step is a grouped minimum (partially aggregated on the map side) and
+a join of edges to one row per node, so a name with very many senders or a
+wallet with very many names never lands whole in one task; adaptive
+execution splits the skewed join partitions of a large star's centre.
 """
 
 from __future__ import annotations
@@ -31,43 +40,84 @@ def wallet_name_edges(events: DataFrame, max_names: int = config.BULK_SENDER_NAM
     return pairs.join(keep, "wallet")
 
 
+_WALLET_TAG = "00"
+_NAME_TAG = "01"
+
+
+def _node(tag: str, col: str) -> F.Column:
+    """A graph node: a one-byte tag, then the wallet or name bytes.
+
+    Binary values compare as unsigned bytes from the left, so every wallet
+    node sorts below every name node and wallets keep their own order.
+    """
+    return F.concat(F.unhex(F.lit(tag)), F.col(col))
+
+
+def _smallest_parent(edges: DataFrame) -> DataFrame:
+    """Per node with a smaller neighbour: the smallest such neighbour."""
+    return edges.groupBy("child").agg(F.min("parent").alias("low"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attaches every larger neighbour of a node to the node's smallest
+    neighbour (or to the node itself when it has no smaller one)."""
+    low = _smallest_parent(edges).withColumnRenamed("child", "parent")
+    return (
+        edges.join(low, "parent", "left")
+        .select("child", F.coalesce(F.col("low"), F.col("parent")).alias("parent"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attaches a node and all its smaller neighbours to its smallest
+    neighbour."""
+    low = _smallest_parent(edges)
+    moved = (
+        edges.join(low, "child")
+        .where(F.col("parent") != F.col("low"))
+        .select(F.col("parent").alias("child"), F.col("low").alias("parent"))
+    )
+    return moved.unionByName(low.select("child", F.col("low").alias("parent"))).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every child has exactly one parent and no parent is itself
+    a child: each component is then a star around its smallest node."""
+    parents = edges.groupBy("child").agg(F.count(F.lit(1)).alias("k"))
+    if parents.where(F.col("k") > 1).limit(1).count():
+        return False
+    inner = edges.join(parents.select(F.col("child").alias("parent")), "parent", "left_semi")
+    return inner.limit(1).count() == 0
+
+
 def wallet_clusters(
-    events: DataFrame, max_names: int = config.BULK_SENDER_NAMES, max_rounds: int = 200
+    events: DataFrame, max_names: int = config.BULK_SENDER_NAMES, max_rounds: int = 100
 ) -> DataFrame:
     """One row per non-bulk wallet: its cluster (smallest wallet bytes in it)
     and the cluster's size.
 
-    Labels are checkpointed to the shared checkpoint folder every round, so
-    the plan never grows with the number of rounds and a lost executor only
-    recomputes the current round.
+    The edge set is checkpointed to the shared checkpoint folder every round,
+    so the plan never grows with the number of rounds and a lost executor
+    only recomputes the current round. ``max_rounds`` only guards against a
+    fault: the algorithm needs O(log^2 n) rounds, and reaching the guard
+    raises rather than returning partial clusters.
     """
-    spark = events.sparkSession
-    checkpoint_root(spark)
-    edges = wallet_name_edges(events, max_names).checkpoint()
-    labels = edges.select("wallet").distinct().withColumn("label", F.col("wallet")).checkpoint()
+    checkpoint_root(events.sparkSession)
+    pairs = wallet_name_edges(events, max_names)
+    edges = pairs.select(
+        _node(_NAME_TAG, "name_id").alias("child"), _node(_WALLET_TAG, "wallet").alias("parent")
+    ).checkpoint()
     for _ in range(max_rounds):
-        name_label = (
-            edges.join(labels, "wallet").groupBy("name_id").agg(F.min("label").alias("label"))
-        )
-        offered = (
-            edges.join(name_label, "name_id").groupBy("wallet").agg(F.min("label").alias("offered"))
-        )
-        nxt = (
-            labels.join(offered, "wallet", "left")
-            .select(
-                "wallet",
-                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-                (F.col("offered") < F.col("label")).alias("_moved"),
-            )
-            .checkpoint()
-        )
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
+        if _is_star_forest(edges):
             break
+        edges = _small_star(_large_star(edges)).checkpoint()
     else:
         raise RuntimeError(f"wallet clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "wallet", F.col("label").alias("cluster_id"), "cluster_size"
+    wallets = pairs.select(_node(_WALLET_TAG, "wallet").alias("child")).distinct()
+    labels = wallets.join(edges, "child", "left").select(
+        F.substring(F.col("child"), 2, 1 << 30).alias("wallet"),
+        F.substring(F.coalesce(F.col("parent"), F.col("child")), 2, 1 << 30).alias("cluster_id"),
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("wallet", "cluster_id", "cluster_size")

@@ -75,6 +75,59 @@ def test_wallet_clusters_small_graph(spark):
     assert b"bulk" not in got
 
 
+def _union_find_clusters(pairs, max_names):
+    names_of = defaultdict(set)
+    for w, n in pairs:
+        if w is not None:
+            names_of[w].add(n)
+    keep = {w for w, ns in names_of.items() if len(ns) <= max_names}
+    parent = {w: w for w in keep}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_of_name = {}
+    for w in sorted(keep):
+        for n in names_of[w]:
+            if n in first_of_name:
+                a, b = find(w), find(first_of_name[n])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                first_of_name[n] = w
+    size = defaultdict(int)
+    for w in keep:
+        size[find(w)] += 1
+    return {w: (find(w), size[find(w)]) for w in keep}
+
+
+def test_wallet_clusters_long_chain(spark):
+    # Made-up wallets w000..w059 linked in a path: w_i and w_(i+1) share name n_i.
+    pairs = []
+    for i in range(59):
+        pairs += [(b"w%03d" % i, b"n%03d" % i), (b"w%03d" % (i + 1), b"n%03d" % i)]
+    got = {
+        bytes(r.wallet): (bytes(r.cluster_id), r.cluster_size)
+        for r in network.wallet_clusters(_events_from_pairs(spark, pairs[::-1])).collect()
+    }
+    assert got == {b"w%03d" % i: (b"w000", 60) for i in range(60)}
+
+
+def test_wallet_clusters_match_union_find_on_tables(spark, sf001):
+    ev = events.unify_events(RegistryTables.load(spark, sf001), ["wallet", "name_id"])
+    pairs = [(bytes(r.wallet) if r.wallet is not None else None, bytes(r.name_id)) for r in ev.collect()]
+    want = _union_find_clusters(pairs, 1000)
+    got = {
+        bytes(r.wallet): (bytes(r.cluster_id), r.cluster_size)
+        for r in network.wallet_clusters(ev).collect()
+    }
+    assert got == want
+    assert max(size for _, size in want.values()) > 1
+
+
 def test_renewal_model_beats_constant(spark, sf001):
     ev = events.unify_events(RegistryTables.load(spark, sf001))
     r = propensity.evaluate_renewal_model(ev).first()
