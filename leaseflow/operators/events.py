@@ -43,6 +43,93 @@ def name_window() -> Window:
     return Window.partitionBy("name_id").orderBy(*EVENT_ORDER)
 
 
+def hot_names(events: DataFrame, threshold: int) -> DataFrame:
+    """Names with more than ``threshold`` events: at most rows / threshold
+    names, counted with map-side partial aggregation."""
+    # Counting a struct of every column (never null, so it counts rows)
+    # keeps all columns in this branch, so its plan below the count matches
+    # the main path's and Spark reuses the log's deduplicating shuffle.
+    every = F.struct(*[F.col(f"`{n}`") for n in events.columns])
+    counts = events.groupBy("name_id").agg(F.count(every).alias("_events"))
+    return counts.where(F.col("_events") > threshold).select("name_id")
+
+
+def by_heat(events: DataFrame, threshold: int, scan) -> DataFrame:
+    """Tags each event with ``_hot`` (its name has more than ``threshold``
+    events) and ``_chunk`` (its month, for hot names only), applies ``scan``
+    and drops both tags. Every ``name_scan`` inside ``scan`` then partitions
+    by the same columns, so they share one shuffle.
+
+    The hot-name list is broadcast: it holds at most rows / threshold names.
+    Tagging is a left join, which Spark does not push below the event log's
+    deduplication, so the count and the scan share that shuffle.
+    """
+    hot = hot_names(events, threshold).withColumn("_hot", F.lit(True))
+    tagged = events.join(F.broadcast(hot), "name_id", "left").select(
+        *[F.col(f"`{n}`") for n in events.columns], F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
+    )
+    tagged = tagged.withColumn("_chunk", F.when(F.col("_hot"), F.date_trunc("month", F.col("event_time"))))
+    return scan(tagged).drop("_hot", "_chunk")
+
+
+def name_scan(df: DataFrame, specs: list[tuple[str, str, str]]) -> DataFrame:
+    """Adds ordered per-name values to every event of a ``by_heat`` input.
+
+    Each spec is ``(output, how, column)`` with ``how`` one of
+    ``max_prior`` (greatest value among the name's earlier events),
+    ``max_upto`` and ``sum_upto`` (up to and including the event), ``lag``
+    and ``lead`` (the previous and next event's value). ``lag`` and ``lead``
+    take columns that never decrease in canonical order, such as
+    ``event_time``.
+
+    An ordinary name is one window partition, sorted in canonical order.
+    A hot name is cut into calendar months (months follow canonical order,
+    since it starts with ``event_time``): one grouped pass over hot events
+    summarises each (name, month), a window over the name's month summaries
+    carries the values of all earlier (or the next) months, and the window
+    per (name, month) finishes each event from them. A hot name is thus
+    spread over as many tasks as it has months, while ordinary names keep a
+    single shuffle and sort.
+    """
+    # _chunk is null for ordinary names, so (name, chunk) is one name for
+    # them and one month of one name for hot names.
+    keys = ["name_id", "_chunk"]
+    summary_of = {"max_prior": F.max, "max_upto": F.max, "sum_upto": F.sum, "lag": F.max, "lead": F.min}
+    summary = (
+        df.where(F.col("_chunk").isNotNull())
+        .groupBy(*keys)
+        .agg(*[summary_of[how](col).alias(f"_s{i}") for i, (_, how, col) in enumerate(specs)])
+    )
+    cw = Window.partitionBy("name_id").orderBy("_chunk")
+    earlier = cw.rowsBetween(Window.unboundedPreceding, -1)
+    carry_of = {
+        "max_prior": lambda c: F.max(c).over(earlier),
+        "max_upto": lambda c: F.max(c).over(earlier),
+        "sum_upto": lambda c: F.sum(c).over(earlier),
+        "lag": lambda c: F.lag(c).over(cw),
+        "lead": lambda c: F.lead(c).over(cw),
+    }
+    carried = summary.select(
+        *keys, *[carry_of[how](f"_s{i}").alias(f"_c{i}") for i, (_, how, _) in enumerate(specs)]
+    )
+    iw = Window.partitionBy(*keys).orderBy(*EVENT_ORDER)
+    prior = iw.rowsBetween(Window.unboundedPreceding, -1)
+    upto = iw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    finish = {
+        "max_prior": lambda col, c: F.greatest(c, F.max(col).over(prior)),
+        "max_upto": lambda col, c: F.greatest(c, F.max(col).over(upto)),
+        "sum_upto": lambda col, c: F.coalesce(c, F.lit(0)) + F.sum(col).over(upto),
+        "lag": lambda col, c: F.coalesce(F.lag(col).over(iw), c),
+        "lead": lambda col, c: F.coalesce(F.lead(col).over(iw), c),
+    }
+    # Ordinary names have no chunk, so the null key matches no carried row.
+    joined = df.join(carried, keys, "left")
+    done = joined.select(
+        *[F.col(f"`{n}`") for n in df.columns],
+        *[finish[how](col, F.col(f"_c{i}")).alias(out) for i, (out, how, col) in enumerate(specs)],
+    )
+    return done
+
 def align_layout(df: DataFrame, table: str) -> DataFrame:
     """Projects one raw event table onto the canonical columns.
 

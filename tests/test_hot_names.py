@@ -1,0 +1,53 @@
+"""Hot names scanned in monthly chunks give the same rows as plain name windows."""
+
+import pytest
+
+from leaseflow.operators import events, lifecycle, propensity
+from leaseflow.sources.tables import RegistryTables
+
+PLAIN = 10**12
+
+
+def _rows(df):
+    return sorted(df.collect())
+
+
+@pytest.fixture(scope="module", params=["sf001", "odd_dir"])
+def log(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    return events.unify_events(RegistryTables.load(spark, data_dir)).checkpoint()
+
+
+@pytest.mark.parametrize("hot_events", [0, 2])
+def test_interval_flags_match(log, hot_events):
+    want = _rows(lifecycle.flag_interval_starts(log, hot_events=PLAIN))
+    assert _rows(lifecycle.flag_interval_starts(log, hot_events=hot_events)) == want
+
+
+@pytest.mark.parametrize("hot_events", [0, 2])
+def test_scored_terms_match(log, hot_events):
+    assert _rows(lifecycle.score_terms(log, hot_events=hot_events)) == _rows(
+        lifecycle.score_terms(log, hot_events=PLAIN)
+    )
+    assert _rows(lifecycle.scored_terms_with_tenure(log, hot_events=hot_events)) == _rows(
+        lifecycle.scored_terms_with_tenure(log, hot_events=PLAIN)
+    )
+
+
+@pytest.mark.parametrize("hot_events", [0, 2])
+def test_grace_renewals_and_features_match(log, hot_events):
+    assert _rows(lifecycle.grace_period_renewals(log, hot_events=hot_events)) == _rows(
+        lifecycle.grace_period_renewals(log, hot_events=PLAIN)
+    )
+    assert _rows(propensity.term_features(log, hot_events=hot_events)) == _rows(
+        propensity.term_features(log, hot_events=PLAIN)
+    )
+
+
+def test_hot_names_are_those_over_threshold(log):
+    from pyspark.sql import functions as F
+
+    counts = log.groupBy("name_id").count()
+    want = {bytes(r.name_id) for r in counts.where(F.col("count") > 2).collect()}
+    got = {bytes(r.name_id) for r in events.hot_names(log, 2).collect()}
+    assert got == want and got
