@@ -46,11 +46,7 @@ def name_window() -> Window:
 def hot_names(events: DataFrame, threshold: int) -> DataFrame:
     """Names with more than ``threshold`` events: at most rows / threshold
     names, counted with map-side partial aggregation."""
-    # Counting a struct of every column (never null, so it counts rows)
-    # keeps all columns in this branch, so its plan below the count matches
-    # the main path's and Spark reuses the log's deduplicating shuffle.
-    every = F.struct(*[F.col(f"`{n}`") for n in events.columns])
-    counts = events.groupBy("name_id").agg(F.count(every).alias("_events"))
+    counts = events.groupBy("name_id").agg(F.count(F.lit(1)).alias("_events"))
     return counts.where(F.col("_events") > threshold).select("name_id")
 
 
@@ -61,8 +57,8 @@ def by_heat(events: DataFrame, threshold: int, scan) -> DataFrame:
     by the same columns, so they share one shuffle.
 
     The hot-name list is broadcast: it holds at most rows / threshold names.
-    Tagging is a left join, which Spark does not push below the event log's
-    deduplication, so the count and the scan share that shuffle.
+    Tagging is a left join, which keeps the scans' input whole (a semi or
+    anti join would be pushed into every source table scan).
     """
     hot = hot_names(events, threshold).withColumn("_hot", F.lit(True))
     tagged = events.join(F.broadcast(hot), "name_id", "left").select(
