@@ -50,22 +50,42 @@ def hot_names(events: DataFrame, threshold: int) -> DataFrame:
     return counts.where(F.col("_events") > threshold).select("name_id")
 
 
+def raw_hot_names(tables: RegistryTables, threshold: int) -> DataFrame:
+    """Hot names counted over the source tables' name columns alone.
+
+    Copies of a log are counted too, so a name may be called hot with fewer
+    distinct events than ``threshold``; that only sends it through the
+    chunked scan, which gives the same rows. Only the name column is read,
+    and the count needs no deduplicating shuffle.
+    """
+    names = [align_layout(df, name).select("name_id") for name, df in tables.event_tables().items()]
+    return hot_names(reduce(DataFrame.unionByName, names), threshold)
+
+
 def by_heat(events: DataFrame, threshold: int, scan) -> DataFrame:
-    """Tags each event with ``_hot`` (its name has more than ``threshold``
-    events) and ``_chunk`` (its month, for hot names only), applies ``scan``
-    and drops both tags. Every ``name_scan`` inside ``scan`` then partitions
-    by the same columns, so they share one shuffle.
-
-    The hot-name list is broadcast: it holds at most rows / threshold names.
-    Tagging is a left join, which keeps the scans' input whole (a semi or
-    anti join would be pushed into every source table scan).
+    """Applies ``scan`` to ordinary and hot names apart and unions the rows.
+
+    A name is hot when it has more than ``threshold`` events. Both parts get
+    ``_chunk`` (null for ordinary names, the event's month for hot ones), so
+    every ``name_scan`` inside ``scan`` partitions by the same columns and
+    shares one shuffle; the column is dropped afterwards.
+
+    A log from ``unify_events`` with a hot threshold carries ``_hot`` as a
+    constant of each of its two union branches; filtering on it selects a
+    branch, so each part reads only its own branch. Any other log is split by
+    counting its names and joining with that (broadcast, at most
+    rows / threshold names) list.
     """
-    hot = hot_names(events, threshold).withColumn("_hot", F.lit(True))
-    tagged = events.join(F.broadcast(hot), "name_id", "left").select(
-        *[F.col(f"`{n}`") for n in events.columns], F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
-    )
-    tagged = tagged.withColumn("_chunk", F.when(F.col("_hot"), F.date_trunc("month", F.col("event_time"))))
-    return scan(tagged).drop("_hot", "_chunk")
+    if "_hot" in events.columns:
+        cold = events.where(~F.col("_hot")).drop("_hot")
+        hot = events.where(F.col("_hot")).drop("_hot")
+    else:
+        names = F.broadcast(hot_names(events, threshold))
+        cold = events.join(names, "name_id", "left_anti")
+        hot = events.join(names, "name_id", "left_semi")
+    cold_rows = scan(cold.withColumn("_chunk", F.lit(None).cast("timestamp")))
+    hot_rows = scan(hot.withColumn("_chunk", F.date_trunc("month", F.col("event_time"))))
+    return cold_rows.unionByName(hot_rows).drop("_chunk")
 
 
 def name_scan(df: DataFrame, specs: list[tuple[str, str, str]]) -> DataFrame:
@@ -188,7 +208,9 @@ def dedupe_logs(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-def unify_events(tables: RegistryTables, columns: list[str] | None = None) -> DataFrame:
+def unify_events(
+    tables: RegistryTables, columns: list[str] | None = None, hot_threshold: int | None = None
+) -> DataFrame:
     """The canonical event log: one row per distinct log of the five tables.
 
     Columns: evt_tx_hash, evt_index, name_id, event_time, expires_at, kind
@@ -198,10 +220,21 @@ def unify_events(tables: RegistryTables, columns: list[str] | None = None) -> Da
     ``columns`` narrows the log to the log key plus the columns a query
     reads. The projection happens before the deduplicating shuffle, which
     cannot be pruned afterwards, so a query moves only what it uses.
+
+    With ``hot_threshold`` the log also carries ``_hot``, marking names with
+    more than that many logs (see ``raw_hot_names``), for the per-name scans:
+    ordinary and hot names are deduplicated in two union branches, the hot
+    list being broadcast into each table scan.
     """
     wanted = EVENT_COLUMNS if columns is None else columns
     keep = LOG_KEY + [c for c in EVENT_COLUMNS if c in wanted and c not in LOG_KEY]
-    return dedupe_logs(union_layouts(tables).select(*keep))
+    raw = union_layouts(tables).select(*keep)
+    if hot_threshold is None:
+        return dedupe_logs(raw)
+    names = F.broadcast(raw_hot_names(tables, hot_threshold))
+    cold = dedupe_logs(raw.join(names, "name_id", "left_anti").select(*keep)).withColumn("_hot", F.lit(False))
+    hot = dedupe_logs(raw.join(names, "name_id", "left_semi").select(*keep)).withColumn("_hot", F.lit(True))
+    return cold.unionByName(hot)
 
 
 def in_window(col, start: _dt.datetime, end: _dt.datetime):

@@ -31,6 +31,11 @@ def _events(spark: SparkSession, data_dir: str, columns: list[str] | None = None
     return ev.unify_events(_tables(spark, data_dir), columns)
 
 
+def _lifecycle_events(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """The event log for per-name scans, with its hot names tagged."""
+    return ev.unify_events(_tables(spark, data_dir), LIFECYCLE + (extra or []), config.HOT_NAME_EVENTS)
+
+
 def _payments(t: RegistryTables) -> DataFrame:
     return ev.splice_corrections(ev.unify_events(t, PAYMENT), t.curated)
 
@@ -55,12 +60,12 @@ def monthly_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_intervals(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Lease intervals of every name up to ``as_of``."""
-    return lifecycle.active_intervals(_events(spark, data_dir, LIFECYCLE), as_of)
+    return lifecycle.active_intervals(_lifecycle_events(spark, data_dir), as_of)
 
 
 def score_terms(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Every term whose grace has closed, marked renewed or churned."""
-    return lifecycle.score_terms(_events(spark, data_dir, LIFECYCLE), as_of)
+    return lifecycle.score_terms(_lifecycle_events(spark, data_dir), as_of)
 
 
 def first_seen_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,15 +266,15 @@ def top_wallets_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.name_history_summary(_events(spark, data_dir, LIFECYCLE + ["wallet"]))
+    return lifecycle.name_history_summary(_lifecycle_events(spark, data_dir, ["wallet"]))
 
 
 def renewal_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.renewal_rate_by_tenure(_events(spark, data_dir))
+    return lifecycle.renewal_rate_by_tenure(ev.unify_events(_tables(spark, data_dir), None, config.HOT_NAME_EVENTS))
 
 
 def renewal_rate_by_term_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.renewal_rate_by_term_length(_events(spark, data_dir, LIFECYCLE))
+    return lifecycle.renewal_rate_by_term_length(_lifecycle_events(spark, data_dir))
 
 
 def monthly_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,11 +304,11 @@ def term_length_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grace_period_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.grace_period_renewals(_events(spark, data_dir, LIFECYCLE))
+    return lifecycle.grace_period_renewals(_lifecycle_events(spark, data_dir))
 
 
 def expiring_names_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.expiring_names_list(_events(spark, data_dir, LIFECYCLE + ["wallet"]))
+    return lifecycle.expiring_names_list(_lifecycle_events(spark, data_dir, ["wallet"]))
 
 
 def names_in_grace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +326,7 @@ def name_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reregistration_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.reregistration_gaps(_events(spark, data_dir, LIFECYCLE + ["premium_wei"]))
+    return lifecycle.reregistration_gaps(_lifecycle_events(spark, data_dir, ["premium_wei"]))
 
 
 def premium_auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,14 +359,14 @@ def renewal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted renewal probability of every live lease."""
     from leaseflow.operators import propensity
 
-    return propensity.renewal_propensity(_events(spark, data_dir, LIFECYCLE + PAYMENT))
+    return propensity.renewal_propensity(_lifecycle_events(spark, data_dir, PAYMENT))
 
 
 def renewal_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log loss of the renewal model against the constant rate."""
     from leaseflow.operators import propensity
 
-    return propensity.evaluate_renewal_model(_events(spark, data_dir, LIFECYCLE + PAYMENT))
+    return propensity.evaluate_renewal_model(_lifecycle_events(spark, data_dir, PAYMENT))
 
 
 def expiring_renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,5 +374,5 @@ def expiring_renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from leaseflow.operators import propensity
 
     return propensity.expiring_renewal_forecast(
-        propensity.renewal_propensity(_events(spark, data_dir, LIFECYCLE + PAYMENT))
+        propensity.renewal_propensity(_lifecycle_events(spark, data_dir, PAYMENT))
     )

@@ -51,3 +51,15 @@ def test_hot_names_are_those_over_threshold(log):
     want = {bytes(r.name_id) for r in counts.where(F.col("count") > 2).collect()}
     got = {bytes(r.name_id) for r in events.hot_names(log, 2).collect()}
     assert got == want and got
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd_dir"])
+def test_log_split_at_the_source_matches(request, spark, data):
+    tables = RegistryTables.load(spark, request.getfixturevalue(data))
+    plain = events.unify_events(tables)
+    split = events.unify_events(tables, hot_threshold=2)
+    assert split.where("_hot").count() > 0
+    assert _rows(split.drop("_hot")) == _rows(plain)
+    assert _rows(lifecycle.active_intervals(split)) == _rows(lifecycle.active_intervals(plain))
+    assert _rows(lifecycle.score_terms(split)) == _rows(lifecycle.score_terms(plain))
+    assert _rows(lifecycle.scored_terms_with_tenure(split)) == _rows(lifecycle.scored_terms_with_tenure(plain))
