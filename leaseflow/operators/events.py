@@ -224,7 +224,9 @@ def unify_events(
     With ``hot_threshold`` the log also carries ``_hot``, marking names with
     more than that many logs (see ``raw_hot_names``), for the per-name scans:
     ordinary and hot names are deduplicated in two union branches, the hot
-    list being broadcast into each table scan.
+    list being broadcast into each table scan. Ordinary names are hashed on
+    ``name_id`` before deduplication, so the per-name scans reuse that
+    shuffle; hot names keep the partial (map-side) deduplication.
     """
     wanted = EVENT_COLUMNS if columns is None else columns
     keep = LOG_KEY + [c for c in EVENT_COLUMNS if c in wanted and c not in LOG_KEY]
@@ -232,7 +234,13 @@ def unify_events(
     if hot_threshold is None:
         return dedupe_logs(raw)
     names = F.broadcast(raw_hot_names(tables, hot_threshold))
-    cold = dedupe_logs(raw.join(names, "name_id", "left_anti").select(*keep)).withColumn("_hot", F.lit(False))
+    # An ordinary name has at most ``hot_threshold`` raw rows, copies
+    # included, so its rows can be hashed on the name before removing
+    # copies: the one shuffle then serves the distinct and the per-name
+    # windows above it, instead of one shuffle on every column and another
+    # on the name.
+    ordinary = raw.join(names, "name_id", "left_anti").select(*keep).repartition("name_id")
+    cold = dedupe_logs(ordinary).withColumn("_hot", F.lit(False))
     hot = dedupe_logs(raw.join(names, "name_id", "left_semi").select(*keep)).withColumn("_hot", F.lit(True))
     return cold.unionByName(hot)
 
