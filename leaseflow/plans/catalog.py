@@ -31,6 +31,17 @@ def _events(spark: SparkSession, data_dir: str, columns: list[str] | None = None
     return ev.unify_events(_tables(spark, data_dir), columns)
 
 
+def _logs_with_copies(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The raw logs narrowed to ``columns``, copies of a log kept.
+
+    Only for queries whose answer is the same when a log is stored twice
+    (earliest times, distinct wallet-months, distinct-count sketches): they
+    skip the deduplicating shuffle and go straight to their own grouping,
+    whose partial aggregation absorbs the copies before any shuffle.
+    """
+    return ev.union_layouts(_tables(spark, data_dir)).select(*columns)
+
+
 def _lifecycle_events(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
     """The event log for per-name scans, with its hot names tagged."""
     return ev.unify_events(_tables(spark, data_dir), LIFECYCLE + (extra or []), config.HOT_NAME_EVENTS)
@@ -108,7 +119,8 @@ def active_names_per_month(
 
 def new_wallets_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-time wallets per month and the running distinct count."""
-    return activity.new_wallets_per_month(first_seen_wallets(spark, data_dir))
+    # Only each wallet's earliest time is used, which copies don't change.
+    return activity.new_wallets_per_month(activity.first_seen_wallets(_logs_with_copies(spark, data_dir, WALLET_TIME)))
 
 
 def renewal_rate_per_month(
@@ -278,11 +290,11 @@ def renewal_rate_by_term_length(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def monthly_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.monthly_active_wallets(_events(spark, data_dir, WALLET_TIME))
+    return activity.monthly_active_wallets(_logs_with_copies(spark, data_dir, WALLET_TIME))
 
 
 def wallet_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.wallet_retention_cohorts(_events(spark, data_dir, WALLET_TIME))
+    return activity.wallet_retention_cohorts(_logs_with_copies(spark, data_dir, WALLET_TIME))
 
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,11 +346,11 @@ def premium_auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.approx_monthly_active_wallets(_events(spark, data_dir, WALLET_TIME))
+    return activity.approx_monthly_active_wallets(_logs_with_copies(spark, data_dir, WALLET_TIME))
 
 
 def approx_distinct_names_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.approx_distinct_names_per_month(_events(spark, data_dir, ["name_id", "event_time"]))
+    return activity.approx_distinct_names_per_month(_logs_with_copies(spark, data_dir, ["name_id", "event_time"]))
 
 
 def approx_renewal_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
