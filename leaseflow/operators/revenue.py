@@ -91,32 +91,52 @@ def revenue_by_version(payments: DataFrame) -> DataFrame:
     return _category_sums(payments, month_of("event_time").alias("month"), "version")
 
 
+def _priced(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
+    """Monthly token revenue with the month's mean price (NULL if none).
+
+    The price side has one row per calendar month, so its size is bounded
+    by the time span and not by the data volume; it is broadcast.
+    """
+    p = monthly_prices.select("month", "avg_price_usd")
+    return token_revenue.join(F.broadcast(p), "month", "left")
+
+
+def _total_usd() -> F.Column:
+    """Total USD of a priced month: unrounded tokens times price, to cents."""
+    tokens = wei_to_token("registration_wei") + wei_to_token("premium_wei") + wei_to_token("renewal_wei")
+    return F.round(tokens * F.col("avg_price_usd"), 2)
+
+
 def revenue_usd_by_category(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
     """Monthly revenue in tokens (rounded to 4) and USD (rounded to 2).
 
     USD is the unrounded token amount times the month's mean price; a month
-    without a price keeps its token amounts and gets NULL USD. The price
-    side has one row per calendar month, so its size is bounded by the time
-    span and not by the data volume; it is broadcast.
+    without a price keeps its token amounts and gets NULL USD.
     """
-    p = monthly_prices.select("month", "avg_price_usd")
-    j = token_revenue.join(F.broadcast(p), "month", "left")
-    reg = wei_to_token("registration_wei")
-    prem = wei_to_token("premium_wei")
-    ren = wei_to_token("renewal_wei")
+    j = _priced(token_revenue, monthly_prices)
     price = F.col("avg_price_usd")
     return j.select(
         "month",
-        F.round(reg * price, 2).alias("registration_usd"),
-        F.round(prem * price, 2).alias("premium_usd"),
-        F.round(ren * price, 2).alias("renewal_usd"),
-        F.round((reg + prem + ren) * price, 2).alias("total_usd"),
+        F.round(wei_to_token("registration_wei") * price, 2).alias("registration_usd"),
+        F.round(wei_to_token("premium_wei") * price, 2).alias("premium_usd"),
+        F.round(wei_to_token("renewal_wei") * price, 2).alias("renewal_usd"),
+        _total_usd().alias("total_usd"),
         wei_to_token_rounded("registration_wei", 4).alias("registration_eth"),
         wei_to_token_rounded("premium_wei", 4).alias("premium_eth"),
         wei_to_token_rounded("renewal_wei", 4).alias("renewal_eth"),
     )
 
 
+def monthly_totals(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
+    """Per month: exact total wei and total USD (as in ``revenue_usd_by_category``).
+
+    One pass over the token revenue, so series built on both amounts don't
+    join two copies of the same pipeline.
+    """
+    j = _priced(token_revenue, monthly_prices)
+    return j.select("month", total_wei(j).alias("total_wei"), _total_usd().alias("total_usd"))
+
+
 def premium_proportion(events: DataFrame) -> DataFrame:
     """Monthly base and premium token amounts of version 4-5 registrations."""
     regs = events.where(
@@ -140,14 +160,13 @@ def total_wei(token_revenue: DataFrame) -> F.Column:
     ).cast("decimal(38,0)")
 
 
-def cumulative_revenue(token_revenue: DataFrame, usd: DataFrame) -> DataFrame:
+def cumulative_revenue(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
     """Running totals of revenue in tokens and USD over months.
 
-    Both inputs have one row per month; the running sums use a window over
-    that monthly series only.
+    The running sums use a window over the monthly series only, one row per
+    month whatever the data volume.
     """
-    t = token_revenue.select("month", total_wei(token_revenue).alias("total_wei"))
-    j = t.join(usd.select("month", "total_usd"), "month", "left")
+    j = monthly_totals(token_revenue, monthly_prices)
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return j.select(
         "month",
@@ -158,17 +177,26 @@ def cumulative_revenue(token_revenue: DataFrame, usd: DataFrame) -> DataFrame:
     )
 
 
-def revenue_growth_yoy(token_revenue: DataFrame, usd: DataFrame) -> DataFrame:
-    """Year-over-year growth of monthly revenue in tokens and USD."""
-    cur = token_revenue.select(
-        "month", wei_to_token(total_wei(token_revenue)).alias("total_eth")
-    ).join(usd.select("month", "total_usd"), "month", "left")
-    prior = cur.select(
-        add_months("month", 12).alias("month"),
-        F.col("total_eth").alias("prior_eth"),
-        F.col("total_usd").alias("prior_usd"),
+def revenue_growth_yoy(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
+    """Year-over-year growth of monthly revenue in tokens and USD.
+
+    The same month a year earlier is found with a range window over a month
+    index (frame exactly 12 months back), so the monthly series is built once
+    and not joined with a shifted copy of itself. Months may be missing; a
+    month without one 12 months before gets NULL prior values.
+    """
+    cur = monthly_totals(token_revenue, monthly_prices).select(
+        "month",
+        wei_to_token(F.col("total_wei")).alias("total_eth"),
+        "total_usd",
+        (F.year("month") * 12 + F.month("month")).alias("_idx"),
+    )
+    year_back = Window.orderBy("_idx").rangeBetween(-12, -12)
+    j = cur.select(
+        "*",
+        F.max("total_eth").over(year_back).alias("prior_eth"),
+        F.max("total_usd").over(year_back).alias("prior_usd"),
     )
-    j = cur.join(prior, "month", "left")
 
     def growth(now: str, before: str) -> F.Column:
         return F.when(

@@ -300,15 +300,13 @@ def wallet_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     tokens = revenue.monthly_token_revenue(_payments(t))
-    usd = revenue.revenue_usd_by_category(tokens, revenue.monthly_avg_price(t.prices))
-    return revenue.cumulative_revenue(tokens, usd)
+    return revenue.cumulative_revenue(tokens, revenue.monthly_avg_price(t.prices))
 
 
 def revenue_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     tokens = revenue.monthly_token_revenue(_payments(t))
-    usd = revenue.revenue_usd_by_category(tokens, revenue.monthly_avg_price(t.prices))
-    return revenue.revenue_growth_yoy(tokens, usd)
+    return revenue.revenue_growth_yoy(tokens, revenue.monthly_avg_price(t.prices))
 
 
 def term_length_mix(spark: SparkSession, data_dir: str) -> DataFrame:
