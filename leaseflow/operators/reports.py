@@ -109,17 +109,25 @@ def renewal_rate_series(cohorts: DataFrame, min_sample: int = config.MIN_COHORT_
 def latest_snapshot(active: DataFrame, wallets: DataFrame) -> DataFrame:
     """Latest active-name and wallet totals, each from its own last month.
 
-    Both sides reduce to exactly one row, so they are combined by a join on a
-    constant key rather than a cross join.
+    The two monthly series are stacked with a source tag and reduced by one
+    global aggregate: each output takes the value at the greatest month of
+    its own source (``max_by`` skips rows whose ordering is NULL, which the
+    other source's rows are). No join is needed to put the two on one row.
     """
-    a = active.agg(F.max_by(F.struct("month", "cumulative_active"), F.col("month")).alias("a"))
-    w = wallets.agg(F.max_by(F.struct("month", "cumulative_wallets"), F.col("month")).alias("w"))
-    j = a.withColumn("_k", F.lit(1)).join(w.withColumn("_k", F.lit(1)), "_k")
-    return j.select(
-        F.col("a.month").alias("active_month"),
-        F.col("a.cumulative_active").cast("long").alias("latest_active"),
-        F.col("w.month").alias("wallet_month"),
-        F.col("w.cumulative_wallets").cast("long").alias("total_wallets"),
+    stacked = active.select(
+        F.lit("a").alias("_src"), "month", F.col("cumulative_active").cast("long").alias("_v")
+    ).unionByName(
+        wallets.select(F.lit("w").alias("_src"), "month", F.col("cumulative_wallets").cast("long").alias("_v"))
+    )
+
+    def month_of_source(src: str) -> F.Column:
+        return F.when(F.col("_src") == src, F.col("month"))
+
+    return stacked.agg(
+        F.max(month_of_source("a")).alias("active_month"),
+        F.max_by("_v", month_of_source("a")).alias("latest_active"),
+        F.max(month_of_source("w")).alias("wallet_month"),
+        F.max_by("_v", month_of_source("w")).alias("total_wallets"),
     )
 
 

@@ -293,3 +293,20 @@ def test_ledger_filters_and_rounding(spark):
     audit = ledger.ledger_dropped_entries_audit(df).first()
     assert (audit.kept_lines, audit.negative_lines, audit.zero_lines, audit.other_lines) == (2, 1, 1, 2)
     assert audit.negative_usd == -1.0
+
+
+def test_latest_snapshot_takes_each_series_own_last_month(spark):
+    active = spark.createDataFrame(
+        [(month(2024, 1), 5), (month(2024, 3), 7), (month(2024, 2), 9)],
+        "month timestamp_ntz, cumulative_active long",
+    )
+    wallets = spark.createDataFrame(
+        [(month(2023, 12), 4), (month(2024, 5), 11)], "month timestamp_ntz, cumulative_wallets long"
+    )
+    (row,) = reports.latest_snapshot(active, wallets).collect()
+    assert (row.active_month, row.latest_active) == (month(2024, 3), 7)
+    assert (row.wallet_month, row.total_wallets) == (month(2024, 5), 11)
+
+    empty = wallets.limit(0)
+    (row,) = reports.latest_snapshot(active, empty).collect()
+    assert (row.latest_active, row.wallet_month, row.total_wallets) == (7, None, None)
