@@ -23,10 +23,22 @@ def reconcile_revenue(
 ) -> DataFrame:
     """Monthly event revenue against ledger revenue, with the agreement band.
 
-    Both sides have one row per month; a full outer join keeps months that
-    only one side has.
+    Both sides have one row per month. They are stacked and grouped by
+    month, which keeps months that only one side has, like a full outer
+    join, with a single partially aggregated shuffle. A NULL month never
+    matches, so NULL-month rows are grouped apart by side.
     """
-    j = revenue.select("month", "total_usd").join(ledger_usd, "month", "full")
+    null = F.lit(None)
+    stacked = revenue.select(
+        F.lit("events").alias("_side"), "month", "total_usd", null.cast("double").alias("ledger_usd")
+    ).unionByName(
+        ledger_usd.select(
+            F.lit("ledger").alias("_side"), "month", null.cast("double").alias("total_usd"), "ledger_usd"
+        )
+    )
+    j = stacked.groupBy("month", F.when(F.col("month").isNull(), F.col("_side")).alias("_null_side")).agg(
+        F.max("total_usd").alias("total_usd"), F.max("ledger_usd").alias("ledger_usd")
+    )
     match = F.when(
         F.col("total_usd").isNotNull() & F.col("ledger_usd").isNotNull() & (F.col("ledger_usd") != 0),
         F.lit(100.0) * F.col("total_usd") / F.col("ledger_usd"),
@@ -49,15 +61,19 @@ def reconcile_expirations(
     """Monthly upcoming expirations against an independent expiry snapshot.
 
     Months are matched, never labels; a month missing on one side counts 0.
+    Both sides are stacked (a snapshot row counts one) and summed per month
+    in one aggregate, whose partial pass shrinks the snapshot to one row per
+    month and task before the shuffle; no join is needed. Both sides only
+    have months after ``as_of``, never NULL.
     """
-    ours = upcoming.groupBy("expiry_month").agg(F.sum("names").cast("long").alias("names"))
-    other = (
-        snapshot.where(F.col("expires") > lit_ts(as_of))
-        .groupBy(month_of("expires").alias("expiry_month"))
-        .agg(F.count(F.lit(1)).cast("long").alias("other_names"))
-    )
-    j = ours.join(other, "expiry_month", "full")
     zero = F.lit(0).cast("long")
+    ours = upcoming.select("expiry_month", F.col("names").cast("long").alias("names"), zero.alias("other_names"))
+    other = snapshot.where(F.col("expires") > lit_ts(as_of)).select(
+        month_of("expires").alias("expiry_month"), zero.alias("names"), F.lit(1).cast("long").alias("other_names")
+    )
+    j = ours.unionByName(other).groupBy("expiry_month").agg(
+        F.sum("names").alias("names"), F.sum("other_names").alias("other_names")
+    )
     names = F.coalesce(F.col("names"), zero)
     others = F.coalesce(F.col("other_names"), zero)
     return j.select(
