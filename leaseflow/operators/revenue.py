@@ -154,6 +154,54 @@ def premium_proportion(events: DataFrame) -> DataFrame:
     )
 
 
+def referrer_revenue_per_month(registered_v5: DataFrame, renewed_v5: DataFrame) -> DataFrame:
+    """Version-5 registration, premium and renewal revenue per referrer and
+    month, exact in wei.
+
+    Only version-5 controllers log a referrer, so the two version-5 tables
+    are read directly. Copies of a log are dropped on the log key first (a
+    shuffle spread evenly by transaction hash); the grouping on month and
+    referrer then combines map-side, so a referrer behind a large share of
+    all logs, such as the empty referrer, leaves one partial row per task
+    before its shuffle. ``referrer`` is the lower-case 0x hex address, NULL
+    where the log has none.
+    """
+    wei = "decimal(38,0)"
+    regs = registered_v5.select(
+        "evt_tx_hash",
+        "evt_index",
+        "evt_block_time",
+        "referrer",
+        F.col("baseCost").cast(wei).alias("_reg"),
+        F.coalesce(F.col("premium"), F.lit(0)).cast(wei).alias("_prem"),
+        _zero_wei().alias("_ren"),
+        F.lit(1).alias("_is_reg"),
+    )
+    rens = renewed_v5.select(
+        "evt_tx_hash",
+        "evt_index",
+        "evt_block_time",
+        "referrer",
+        _zero_wei().alias("_reg"),
+        _zero_wei().alias("_prem"),
+        F.col("cost").cast(wei).alias("_ren"),
+        F.lit(0).alias("_is_reg"),
+    )
+    logs = regs.unionByName(rens).dropDuplicates(["evt_tx_hash", "evt_index"])
+    referrer = F.when(F.col("referrer").isNotNull(), F.concat(F.lit("0x"), F.lower(F.hex("referrer"))))
+    g = logs.groupBy(month_of("evt_block_time").alias("month"), referrer.alias("referrer")).agg(
+        F.sum("_is_reg").cast("long").alias("registrations"),
+        F.sum(1 - F.col("_is_reg")).cast("long").alias("renewals"),
+        F.sum("_reg").cast(wei).alias("registration_wei"),
+        F.sum("_prem").cast(wei).alias("premium_wei"),
+        F.sum("_ren").cast(wei).alias("renewal_wei"),
+    )
+    return g.withColumn(
+        "total_wei",
+        (F.col("registration_wei") + F.col("premium_wei") + F.col("renewal_wei")).cast(wei),
+    )
+
+
 def total_wei(token_revenue: DataFrame) -> F.Column:
     return (
         F.col("registration_wei") + F.col("premium_wei") + F.col("renewal_wei")
@@ -354,3 +402,26 @@ SELECT t.month, CAST(COALESCE(p.price_rows, 0) AS BIGINT) AS price_rows,
        COALESCE(p.price_rows, 0) > 0 AS has_price
 FROM token_revenue t LEFT JOIN prices p ON t.month = p.month
 """
+
+REFERRER_REVENUE_PER_MONTH_SQL = """
+WITH logs AS (
+    SELECT evt_tx_hash, evt_index, evt_block_time, referrer,
+           CAST(baseCost AS DECIMAL(38,0)) AS reg, CAST(COALESCE(premium, 0) AS DECIMAL(38,0)) AS prem,
+           CAST(0 AS DECIMAL(38,0)) AS ren, 1 AS is_reg
+    FROM registered_v5
+    UNION ALL
+    SELECT evt_tx_hash, evt_index, evt_block_time, referrer,
+           CAST(0 AS DECIMAL(38,0)), CAST(0 AS DECIMAL(38,0)), CAST(cost AS DECIMAL(38,0)), 0
+    FROM renewed_v5
+),
+one AS (SELECT DISTINCT ON (evt_tx_hash, evt_index) * FROM logs)
+SELECT date_trunc('month', make_timestamp(epoch_us(evt_block_time))) AS month,
+       CASE WHEN referrer IS NOT NULL THEN '0x' || lower(hex(referrer)) END AS referrer,
+       CAST(SUM(is_reg) AS BIGINT) AS registrations,
+       CAST(SUM(1 - is_reg) AS BIGINT) AS renewals,
+       CAST(SUM(reg) AS DECIMAL(38,0)) AS registration_wei,
+       CAST(SUM(prem) AS DECIMAL(38,0)) AS premium_wei,
+       CAST(SUM(ren) AS DECIMAL(38,0)) AS renewal_wei,
+       CAST(SUM(reg) + SUM(prem) + SUM(ren) AS DECIMAL(38,0)) AS total_wei
+FROM one GROUP BY 1, 2
+"""

@@ -152,6 +152,12 @@ def premium_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.premium_proportion(_events(spark, data_dir, PAYMENT))
 
 
+def referrer_revenue_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version-5 revenue per referrer and month, exact in wei."""
+    t = _tables(spark, data_dir)
+    return revenue.referrer_revenue_per_month(t.registered_v5, t.renewed_v5)
+
+
 # Reports ------------------------------------------------------------------
 
 

@@ -310,3 +310,37 @@ def test_latest_snapshot_takes_each_series_own_last_month(spark):
     empty = wallets.limit(0)
     (row,) = reports.latest_snapshot(active, empty).collect()
     assert (row.latest_active, row.wallet_month, row.total_wallets) == (7, None, None)
+
+
+def test_referrer_revenue_per_month(spark):
+    # Transaction hashes, referrer addresses and costs invented for the test.
+    reg_schema = "evt_tx_hash string, evt_index long, evt_block_time timestamp, baseCost decimal(38,0), premium decimal(38,0), referrer binary"
+    ren_schema = "evt_tx_hash string, evt_index long, evt_block_time timestamp, cost decimal(38,0), referrer binary"
+    r1, r2 = bytes.fromhex("ab01"), bytes.fromhex("00ff")
+    e18 = 10**18
+    regs = spark.createDataFrame(
+        [
+            ("t1", 0, ts(2024, 1, 3), Decimal(e18), Decimal(5 * e18), r1),
+            ("t1", 0, ts(2024, 1, 3), Decimal(e18), Decimal(5 * e18), r1),  # stored twice
+            ("t2", 1, ts(2024, 1, 31, 23, 59), Decimal(2 * e18), None, r1),
+            ("t3", 0, ts(2024, 2, 1), Decimal(3), Decimal(0), None),
+        ],
+        reg_schema,
+    )
+    rens = spark.createDataFrame(
+        [
+            ("t4", 2, ts(2024, 1, 9), Decimal(7), r2),
+            ("t5", 0, ts(2024, 2, 9), Decimal(11), None),
+            ("t5", 0, ts(2024, 2, 9), Decimal(11), None),  # stored twice
+        ],
+        ren_schema,
+    )
+    got = {
+        (r.month, r.referrer): (r.registrations, r.renewals, r.registration_wei, r.premium_wei, r.renewal_wei, r.total_wei)
+        for r in revenue.referrer_revenue_per_month(regs, rens).collect()
+    }
+    assert got == {
+        (month(2024, 1), "0xab01"): (2, 0, Decimal(3 * e18), Decimal(5 * e18), Decimal(0), Decimal(8 * e18)),
+        (month(2024, 1), "0x00ff"): (0, 1, Decimal(0), Decimal(0), Decimal(7), Decimal(7)),
+        (month(2024, 2), None): (1, 1, Decimal(3), Decimal(0), Decimal(11), Decimal(14)),
+    }
