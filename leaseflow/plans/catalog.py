@@ -291,6 +291,11 @@ def renewal_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.renewal_rate_by_tenure(ev.unify_events(_tables(spark, data_dir), None, config.HOT_NAME_EVENTS))
 
 
+def premium_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium paid against whole days since the name's release."""
+    return lifecycle.premium_decay_curve(_lifecycle_events(spark, data_dir, ["premium_wei"]))
+
+
 def renewal_rate_by_term_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.renewal_rate_by_term_length(_lifecycle_events(spark, data_dir))
 

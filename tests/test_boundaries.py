@@ -344,3 +344,29 @@ def test_referrer_revenue_per_month(spark):
         (month(2024, 1), "0x00ff"): (0, 1, Decimal(0), Decimal(0), Decimal(7), Decimal(7)),
         (month(2024, 2), None): (1, 1, Decimal(3), Decimal(0), Decimal(11), Decimal(14)),
     }
+
+
+def test_premium_decay_curve(spark):
+    # Names, times and premiums invented for the test.
+    e18 = 10**18
+    rows = [
+        ("n", "register", ts(2023, 1, 1), ts(2024, 1, 1), Decimal(0)),
+        # Released at 2024-03-31 00:00; paid 2 days and 1 hour later.
+        ("n", "register", ts(2024, 4, 2, 1), ts(2025, 4, 2), Decimal(3 * e18)),
+        ("m", "register", ts(2023, 1, 1), ts(2024, 1, 1), Decimal(0)),
+        ("m", "register", ts(2024, 4, 2, 23), ts(2025, 4, 2), Decimal(e18)),
+        # A premium with no earlier lease has no release to count from.
+        ("p", "register", ts(2024, 4, 2), ts(2025, 4, 2), Decimal(9 * e18)),
+        # Released at 2024-04-04 00:00, paid on the instant: not after the release.
+        ("q", "register", ts(2023, 1, 5), ts(2024, 1, 5), Decimal(0)),
+        ("q", "register", ts(2024, 4, 4), ts(2025, 4, 4), Decimal(e18)),
+        # A renewal never pays a premium.
+        ("r", "register", ts(2023, 1, 1), ts(2024, 1, 1), Decimal(0)),
+        ("r", "renew", ts(2024, 5, 1), ts(2025, 1, 1), Decimal(0)),
+    ]
+    log = spark.createDataFrame(
+        [(n, k, t, e, p, f"tx{i}", 0) for i, (n, k, t, e, p) in enumerate(rows)],
+        "name_id string, kind string, event_time timestamp, expires_at timestamp, premium_wei decimal(38,0), evt_tx_hash string, evt_index long",
+    )
+    got = [tuple(r) for r in lifecycle.premium_decay_curve(log).collect()]
+    assert got == [(2, 2, Decimal(4 * e18), Decimal(e18), Decimal(3 * e18), 4.0)]
