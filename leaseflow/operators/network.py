@@ -91,29 +91,33 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return inner.limit(1).count() == 0
 
 
-def wallet_clusters(
-    events: DataFrame, max_names: int = config.BULK_SENDER_NAMES, max_rounds: int = 100
-) -> DataFrame:
-    """One row per non-bulk wallet: its cluster (smallest wallet bytes in it)
-    and the cluster's size.
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """One row (child, parent) per node but the smallest of its component,
+    which is the parent.
 
-    The edge set is checkpointed to the shared checkpoint folder every round,
+    ``edges`` holds (child, parent) rows with child > parent, in any order
+    and with repeats. They are checkpointed to the shared folder every round,
     so the plan never grows with the number of rounds and a lost executor
     only recomputes the current round. ``max_rounds`` only guards against a
     fault: the algorithm needs O(log^2 n) rounds, and reaching the guard
-    raises rather than returning partial clusters.
+    raises rather than returning partial components.
     """
-    checkpoint_root(events.sparkSession)
-    pairs = wallet_name_edges(events, max_names)
-    edges = pairs.select(
-        _node(_NAME_TAG, "name_id").alias("child"), _node(_WALLET_TAG, "wallet").alias("parent")
-    ).checkpoint()
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("child", "parent").distinct().checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(edges):
-            break
+            return edges
         edges = _small_star(_large_star(edges)).checkpoint()
-    else:
-        raise RuntimeError(f"wallet clusters did not converge in {max_rounds} rounds")
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def wallet_clusters(events: DataFrame, max_names: int = config.BULK_SENDER_NAMES) -> DataFrame:
+    """One row per non-bulk wallet: its cluster (smallest wallet bytes in it)
+    and the cluster's size."""
+    pairs = wallet_name_edges(events, max_names)
+    edges = connected_components(
+        pairs.select(_node(_NAME_TAG, "name_id").alias("child"), _node(_WALLET_TAG, "wallet").alias("parent"))
+    )
     wallets = pairs.select(_node(_WALLET_TAG, "wallet").alias("child")).distinct()
     labels = wallets.join(edges, "child", "left").select(
         F.substring(F.col("child"), 2, 1 << 30).alias("wallet"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -25,9 +25,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or publish tables write below it. When the setting
-    is missing, as in a local test session, a fresh folder is made and
-    registered as the session's checkpoint directory.
+    Jobs that cut lineage or publish tables write below it. A local session
+    without the setting gets a fresh temporary folder; on a cluster, where no
+    machine's own folder is visible to the others, the missing setting is an
+    error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -36,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = _LOCAL_ROOTS.get(id(sc))
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="leaseflow-ckpt-")
         _LOCAL_ROOTS[id(sc)] = root
         sc.setCheckpointDir(root)
@@ -52,3 +55,18 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique location below the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "leaseflow", purpose, uuid.uuid4().hex)
+
+
+def write_scratch(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` once to the shared folder and returns the written table.
+
+    For tables that several later steps read: they are computed once, and a
+    lost executor costs a reread instead of a recomputation. The folder goes
+    when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
