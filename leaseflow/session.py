@@ -57,16 +57,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "leaseflow", purpose, uuid.uuid4().hex)
 
 
+def discard_at_exit(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this session has written when its JVM ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def write_scratch(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once to the shared folder and returns the written table.
 
     For tables that several later steps read: they are computed once, and a
     lost executor costs a reread instead of a recomputation. The folder goes
-    when the session's JVM ends.
+    when the session ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    discard_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
