@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: White space and what follows it, up to a space or line feed after anything
-#: else. A tokenizer that splits there gives each part the ids it has in the text.
-PART = re.compile(r"[\s\S][^ \n]*(?:(?<=\s)[ \n][^ \n]*)*")
-#: Parts remembered by a worker process, about 100 MB.
-CACHED_PARTS = 500_000
+#: Texts are cut where a tokenizer ends a token whatever follows: before a space
+#: or line feed after anything but white space, and before a punctuation mark
+#: after a Latin letter or a digit. Each part then has the ids it has in the text.
+MARKS = r".,;:!?#$%&*|"
+WORD_ENDS = "a-zA-Z0-9À-ÖØ-öø-ÿ"
+PART = re.compile(rf"[\s\S][^ \n{MARKS}]*(?:(?:(?<=\s)[ \n]|(?<![{WORD_ENDS}])[{MARKS}])[^ \n{MARKS}]*)*")
+#: Parts that are remembered before the older ones may go, about 80 MB.
+CACHED_PARTS = 400_000
 
 
 class Encoder:
     """Encodes texts part by part, each distinct part once while it is cached.
 
-    For tokenizers whose tokens never reach from a word into the white space
+    For tokenizers that never join a word with the white space or punctuation
     after it, such as byte-level and word-end BPE. Names of special tokens are
     ordinary text, so that no document can inject one.
     """
@@ -29,16 +33,21 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Each text's ids, with ``end_id`` after the last; null has that alone."""
         parts = [PART.findall(text or "") for text in texts]
         wanted = set().union(*parts)
         if len(self.known) + len(wanted) > CACHED_PARTS:
-            self.known.clear()
-        new = list(wanted.difference(self.known))
+            self.known, self.older = {}, self.known
+        new = wanted.difference(self.known)
+        for part in new & self.older.keys():
+            self.known[part] = self.older[part]
+            new.remove(part)
+        new = list(new)
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<i4").tobytes()
+            self.known[part] = array("i", found.ids).tobytes()
         end = np.array([end_id], "<i4").tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, own), end]), "<i4") for own in parts]
 

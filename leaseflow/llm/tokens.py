@@ -59,7 +59,7 @@ def write_tokens(
         "parquet.page.size": page_kb << 10,
         "parquet.enable.dictionary": "false",
         "parquet.enable.dictionary#ids.list.element": "true",
-        "compression": "zstd",
+        "compression": "lz4_raw",
     }
     table.write.options(**options).parquet(path)
 
