@@ -3,21 +3,40 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Texts are cut where a tokenizer ends a token whatever follows: before a space
 #: or line feed after anything but white space, and before a punctuation mark
 #: after a Latin letter or a digit. Each part then has the ids it has in the text.
-MARKS = r".,;:!?#$%&*|"
-WORD_ENDS = "a-zA-Z0-9À-ÖØ-öø-ÿ"
-PART = re.compile(rf"[\s\S][^ \n{MARKS}]*(?:(?:(?<=\s)[ \n]|(?<![{WORD_ENDS}])[{MARKS}])[^ \n{MARKS}]*)*")
+WHITE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+MARK = r"([a-zA-Z0-9À-ÖØ-öø-ÿ])([.,;:!?#$%&*|])"
 #: Parts that are remembered before the older ones may go, about 80 MB.
 CACHED_PARTS = 400_000
+#: A token of its own between two words.
+SEPARATOR = " |"
+
+
+def parts(texts: pa.Array) -> pa.ListArray:
+    """Each text in parts that can be encoded one by one; null has none."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    private = map(chr, range(0xE000, 0xF900))
+    cut = next(c for c in private if not pc.any(pc.match_substring(texts, c)).as_py())
+    texts = pc.replace_substring_regex(texts, MARK, rf"\1{cut}\2")
+    # Where white space stands before a space or line feed, that is no place to cut.
+    runs = pc.match_substring_regex(texts, f"[{WHITE}][ \\n]").to_numpy(zero_copy_only=False)
+    plain, mixed = texts.filter(pa.array(~runs)), texts.filter(pa.array(runs))
+    for mark in " \n":
+        plain = pc.replace_substring(plain, mark, cut + mark)
+    mixed = pc.replace_substring_regex(mixed, f"([^{WHITE}])([ \\n])", rf"\1{cut}\2")
+    places = np.empty(len(texts), np.int64)
+    places[np.concatenate([np.flatnonzero(~runs), np.flatnonzero(runs)])] = np.arange(len(texts))
+    return pc.split_pattern(pa.concat_arrays([plain, mixed]).take(pa.array(places)), cut)
 
 
 class Encoder:
@@ -35,21 +54,56 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+    def __call__(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """Each text's ids, with ``end_id`` after the last; null has that alone."""
-        parts = [PART.findall(text or "") for text in texts]
-        wanted = set().union(*parts)
+        if not len(texts):
+            return []
+        cut = parts(texts)
+        coded = cut.values.dictionary_encode()
+        found = self._ids(coded.dictionary.to_pylist())
+        flat, sizes = np.frombuffer(b"".join(found), "<i4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        chosen = coded.indices.to_numpy()
+        counts = sizes[chosen]
+        ends = np.concatenate(([0], counts.cumsum()))
+        # Where each part's ids start among the distinct ones, less where they go.
+        moves = (sizes.cumsum() - sizes)[chosen] - ends[:-1]
+        ids = flat[np.repeat(moves, counts) + np.arange(ends[-1])]
+        bounds = ends[cut.offsets.to_numpy()].tolist()
+        last = np.array([end_id], "<i4")
+        return [np.concatenate((ids[a:b], last)) for a, b in zip(bounds, bounds[1:])]
+
+    def _ids(self, wanted: list[str]) -> list[bytes]:
+        """The ids of distinct parts; those of recent ones are remembered."""
         if len(self.known) + len(wanted) > CACHED_PARTS:
             self.known, self.older = {}, self.known
-        new = wanted.difference(self.known)
-        for part in new & self.older.keys():
-            self.known[part] = self.older[part]
-            new.remove(part)
-        new = list(new)
+        new = []
+        for part in wanted:
+            if part not in self.known:
+                if part in self.older:
+                    self.known[part] = self.older[part]
+                else:
+                    new.append(part)
+        self._learn(new)
+        return [*map(self.known.__getitem__, wanted)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encodes parts and remembers their ids.
+
+        Most parts are a space and a word. They are encoded as one text with a
+        separator between them, which is faster than many texts.
+        """
+        words = [x for x in new if x[:1] == " " and SEPARATOR[-1] not in x and not x[-1].isspace()]
+        mark = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        if words and len(mark) == 1:
+            found = self.tokenizer.encode_batch_fast([SEPARATOR.join(words)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, "<i4")
+            raw, start = ids.tobytes(), 0
+            for part, end in zip(words, [*(4 * np.flatnonzero(ids == mark[0])).tolist(), len(raw)], strict=True):
+                self.known[part] = raw[start:end]
+                start = end + 4
+            new = [x for x in new if x not in self.known]
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[part] = array("i", found.ids).tobytes()
-        end = np.array([end_id], "<i4").tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, own), end]), "<i4") for own in parts]
 
 
 @cache

@@ -126,7 +126,7 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_id
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in slices(batches):
             rows, pieces = [], []
-            for k, ids in enumerate(encoder(tokenizer)(batch["text"].to_pylist(), end_id)):
+            for k, ids in enumerate(encoder(tokenizer)(batch["text"], end_id)):
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start : start + capacity]
                     rows.append((k, piece, start, len(own), crc32(own), part, seen[len(own)]))

@@ -37,7 +37,7 @@ def write_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            ids = encoder(tokenizer)(batch["text"].to_pylist(), end_id)
+            ids = encoder(tokenizer)(batch["text"], end_id)
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.record_batch(
                 {

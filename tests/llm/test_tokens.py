@@ -3,6 +3,7 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,7 +28,7 @@ def test_parts_give_the_ids_of_the_whole_text(text):
         path = tokenizer_file(name)
         whole = plain_tokenizer(path)
         whole.encode_special_tokens = True
-        assert encoder(path)([text], 7)[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
+        assert encoder(path)(pa.array([text, "a b"]), 7)[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
 
 
 def test_files_hold_documents_in_order(spark, docs, tmp_path):
