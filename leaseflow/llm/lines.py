@@ -33,12 +33,14 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, counts: bool = False
+) -> DataFrame:
     """The documents without lines found in at least ``min_documents`` of them.
 
     Lines whose key has fewer than ``min_chars`` code points always stay. The
-    columns are those of ``docs``, with the new ``text``, then n_lines (before
-    dropping) and n_dropped; both replace columns of these names. A null or
+    columns are those of ``docs``, with the new ``text``; with ``counts`` also
+    n_lines (before dropping) and n_dropped, which replace columns of these names. A null or
     empty text is one empty line and stays as it is. A document counts once
     for a line it repeats, and rows that share a doc_id count as one document;
     rows without one count together as one. Repeated rows are repeated in the
@@ -70,13 +72,11 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     same = rows["id"].eqNullSafe(places["doc_id"]) & (rows["own"] == places["digest"])
     joined = rows.join(places, same, "left")
     text, dropped = F.col("row.text"), F.col("dropped")
-    return joined.select(
-        F.col("row")
-        .withField("text", F.when(dropped.isNull(), text).otherwise(_without(_lines(text), dropped)))
-        .withField("n_lines", F.size(_lines(text)).cast("long"))
-        .withField("n_dropped", F.when(dropped.isNull(), 0).otherwise(F.size(dropped)).cast("long"))
-        .alias("row")
-    ).select("row.*")
+    row = F.col("row").withField("text", F.when(dropped.isNull(), text).otherwise(_without(_lines(text), dropped)))
+    if counts:
+        n_dropped = F.when(dropped.isNull(), 0).otherwise(F.size(dropped)).cast("long")
+        row = row.withField("n_lines", F.size(_lines(text)).cast("long")).withField("n_dropped", n_dropped)
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def _without(lines: Column, dropped: Column) -> Column:
@@ -94,6 +94,6 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What dropping shared lines leaves of each text in ``documents``."""
-    cleaned = drop_common_lines(documents(spark, folder))
+    cleaned = drop_common_lines(documents(spark, folder), counts=True)
     kept = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))

@@ -38,14 +38,15 @@ ROWS = [(i, f"Line {i}\n  SHARED É line\t\n\nlast {i % 3}\n") for i in range(12
 
 def test_matches_plain_count(docs):
     for least, chars in ((10, 1), (3, 0), (3, 5)):
-        got = lines.drop_common_lines(docs(ROWS), least, chars).collect()
+        got = lines.drop_common_lines(docs(ROWS), least, chars, counts=True).collect()
         assert sorted(((r.doc_id, r.n_lines, r.n_dropped, r.text or "") for r in got), key=str) == slow(ROWS, least, chars)
 
 
 def test_repeats_and_clashing_columns(docs):
     rows = docs([(i, "same\nown") for i in range(9)] + [(1, "same\nown")] * 3)
     rows = rows.withColumn("digest", F.lit("d")).withColumn("low", F.lit(1)).withColumn("n_lines", F.lit("x"))
-    got = lines.drop_common_lines(rows)
+    assert lines.drop_common_lines(rows).schema == rows.schema
+    got = lines.drop_common_lines(rows, counts=True)
     assert got.columns == ["doc_id", "text", "digest", "low", "n_lines", "n_dropped"]
     assert {r.text for r in got.collect()} == {"same\nown"} and got.count() == 12
     assert lines.drop_common_lines(docs([])).count() == 0
