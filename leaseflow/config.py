@@ -64,7 +64,3 @@ TENURE_BUCKETS = ("0 renewals (one-shot)", "1 renewal", "2 renewals", "3+ renewa
 
 # Wallets that touch more names than this are treated as bulk senders.
 BULK_SENDER_NAMES = 1000
-
-# Names with more events than this have their ordered per-name scans split
-# into monthly chunks, so no single task holds a whole hot name.
-HOT_NAME_EVENTS = 1_000_000

@@ -43,108 +43,29 @@ def name_window() -> Window:
     return Window.partitionBy("name_id").orderBy(*EVENT_ORDER)
 
 
-def hot_names(events: DataFrame, threshold: int) -> DataFrame:
-    """Names with more than ``threshold`` events: at most rows / threshold
-    names, counted with map-side partial aggregation."""
-    counts = events.groupBy("name_id").agg(F.count(F.lit(1)).alias("_events"))
-    return counts.where(F.col("_events") > threshold).select("name_id")
-
-
-def raw_hot_names(tables: RegistryTables, threshold: int) -> DataFrame:
-    """Hot names counted over the source tables' name columns alone.
-
-    Copies of a log are counted too, so a name may be called hot with fewer
-    distinct events than ``threshold``; that only sends it through the
-    chunked scan, which gives the same rows. Only the name column is read,
-    and the count needs no deduplicating shuffle.
-    """
-    names = [align_layout(df, name).select("name_id") for name, df in tables.event_tables().items()]
-    return hot_names(reduce(DataFrame.unionByName, names), threshold)
-
-
-def by_heat(events: DataFrame, threshold: int, scan) -> DataFrame:
-    """Applies ``scan`` to ordinary and hot names apart and unions the rows.
-
-    A name is hot when it has more than ``threshold`` events. Both parts get
-    ``_chunk`` (null for ordinary names, the event's month for hot ones), so
-    every ``name_scan`` inside ``scan`` partitions by the same columns and
-    shares one shuffle; the column is dropped afterwards.
-
-    A log from ``unify_events`` with a hot threshold carries ``_hot`` as a
-    constant of each of its two union branches; filtering on it selects a
-    branch, so each part reads only its own branch. Any other log is split by
-    counting its names and joining with that (broadcast, at most
-    rows / threshold names) list.
-    """
-    if "_hot" in events.columns:
-        cold = events.where(~F.col("_hot")).drop("_hot")
-        hot = events.where(F.col("_hot")).drop("_hot")
-    else:
-        names = F.broadcast(hot_names(events, threshold))
-        cold = events.join(names, "name_id", "left_anti")
-        hot = events.join(names, "name_id", "left_semi")
-    cold_rows = scan(cold.withColumn("_chunk", F.lit(None).cast("timestamp")))
-    hot_rows = scan(hot.withColumn("_chunk", F.date_trunc("month", F.col("event_time"))))
-    return cold_rows.unionByName(hot_rows).drop("_chunk")
+def name_scan(df: DataFrame, specs: list[tuple[str, str, str]]) -> DataFrame:
+    """Adds values along each name's events in canonical order.
 
+    Each spec is ``(output, how, column)`` with ``how`` one of ``max_prior``
+    (greatest value among the name's earlier events), ``max_upto`` and
+    ``sum_upto`` (up to and including the event), ``lag`` and ``lead`` (the
+    previous and next event's value). All of them share one sort.
 
-def name_scan(df: DataFrame, specs: list[tuple[str, str, str]]) -> DataFrame:
-    """Adds ordered per-name values to every event of a ``by_heat`` input.
-
-    Each spec is ``(output, how, column)`` with ``how`` one of
-    ``max_prior`` (greatest value among the name's earlier events),
-    ``max_upto`` and ``sum_upto`` (up to and including the event), ``lag``
-    and ``lead`` (the previous and next event's value). ``lag`` and ``lead``
-    take columns that never decrease in canonical order, such as
-    ``event_time``.
-
-    An ordinary name is one window partition, sorted in canonical order.
-    A hot name is cut into calendar months (months follow canonical order,
-    since it starts with ``event_time``): one grouped pass over hot events
-    summarises each (name, month), a window over the name's month summaries
-    carries the values of all earlier (or the next) months, and the window
-    per (name, month) finishes each event from them. A hot name is thus
-    spread over as many tasks as it has months, while ordinary names keep a
-    single shuffle and sort.
+    A name's history stays short however much data there is: each renewal adds
+    whole years, so more data means more names, not longer histories.
     """
-    # _chunk is null for ordinary names, so (name, chunk) is one name for
-    # them and one month of one name for hot names.
-    keys = ["name_id", "_chunk"]
-    summary_of = {"max_prior": F.max, "max_upto": F.max, "sum_upto": F.sum, "lag": F.max, "lead": F.min}
-    summary = (
-        df.where(F.col("_chunk").isNotNull())
-        .groupBy(*keys)
-        .agg(*[summary_of[how](col).alias(f"_s{i}") for i, (_, how, col) in enumerate(specs)])
-    )
-    cw = Window.partitionBy("name_id").orderBy("_chunk")
-    earlier = cw.rowsBetween(Window.unboundedPreceding, -1)
-    carry_of = {
-        "max_prior": lambda c: F.max(c).over(earlier),
-        "max_upto": lambda c: F.max(c).over(earlier),
-        "sum_upto": lambda c: F.sum(c).over(earlier),
-        "lag": lambda c: F.lag(c).over(cw),
-        "lead": lambda c: F.lead(c).over(cw),
+    window = name_window()
+    prior = window.rowsBetween(Window.unboundedPreceding, -1)
+    upto = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = {
+        "max_prior": lambda column: F.max(column).over(prior),
+        "max_upto": lambda column: F.max(column).over(upto),
+        "sum_upto": lambda column: F.sum(column).over(upto),
+        "lag": lambda column: F.lag(column).over(window),
+        "lead": lambda column: F.lead(column).over(window),
     }
-    carried = summary.select(
-        *keys, *[carry_of[how](f"_s{i}").alias(f"_c{i}") for i, (_, how, _) in enumerate(specs)]
-    )
-    iw = Window.partitionBy(*keys).orderBy(*EVENT_ORDER)
-    prior = iw.rowsBetween(Window.unboundedPreceding, -1)
-    upto = iw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    finish = {
-        "max_prior": lambda col, c: F.greatest(c, F.max(col).over(prior)),
-        "max_upto": lambda col, c: F.greatest(c, F.max(col).over(upto)),
-        "sum_upto": lambda col, c: F.coalesce(c, F.lit(0)) + F.sum(col).over(upto),
-        "lag": lambda col, c: F.coalesce(F.lag(col).over(iw), c),
-        "lead": lambda col, c: F.coalesce(F.lead(col).over(iw), c),
-    }
-    # Ordinary names have no chunk, so the null key matches no carried row.
-    joined = df.join(carried, keys, "left")
-    done = joined.select(
-        *[F.col(f"`{n}`") for n in df.columns],
-        *[finish[how](col, F.col(f"_c{i}")).alias(out) for i, (out, how, col) in enumerate(specs)],
-    )
-    return done
+    return df.select("*", *[values[how](column).alias(output) for output, how, column in specs])
+
 
 def align_layout(df: DataFrame, table: str) -> DataFrame:
     """Projects one raw event table onto the canonical columns.
@@ -208,9 +129,7 @@ def dedupe_logs(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-def unify_events(
-    tables: RegistryTables, columns: list[str] | None = None, hot_threshold: int | None = None
-) -> DataFrame:
+def unify_events(tables: RegistryTables, columns: list[str] | None = None, by_name: bool = False) -> DataFrame:
     """The canonical event log: one row per distinct log of the five tables.
 
     Columns: evt_tx_hash, evt_index, name_id, event_time, expires_at, kind
@@ -221,28 +140,13 @@ def unify_events(
     reads. The projection happens before the deduplicating shuffle, which
     cannot be pruned afterwards, so a query moves only what it uses.
 
-    With ``hot_threshold`` the log also carries ``_hot``, marking names with
-    more than that many logs (see ``raw_hot_names``), for the per-name scans:
-    ordinary and hot names are deduplicated in two union branches, the hot
-    list being broadcast into each table scan. Ordinary names are hashed on
-    ``name_id`` before deduplication, so the per-name scans reuse that
-    shuffle; hot names keep the partial (map-side) deduplication.
+    With ``by_name`` the log is hashed on ``name_id`` before copies are
+    removed, so that this one shuffle also serves the windows per name.
     """
     wanted = EVENT_COLUMNS if columns is None else columns
     keep = LOG_KEY + [c for c in EVENT_COLUMNS if c in wanted and c not in LOG_KEY]
     raw = union_layouts(tables).select(*keep)
-    if hot_threshold is None:
-        return dedupe_logs(raw)
-    names = F.broadcast(raw_hot_names(tables, hot_threshold))
-    # An ordinary name has at most ``hot_threshold`` raw rows, copies
-    # included, so its rows can be hashed on the name before removing
-    # copies: the one shuffle then serves the distinct and the per-name
-    # windows above it, instead of one shuffle on every column and another
-    # on the name.
-    ordinary = raw.join(names, "name_id", "left_anti").select(*keep).repartition("name_id")
-    cold = dedupe_logs(ordinary).withColumn("_hot", F.lit(False))
-    hot = dedupe_logs(raw.join(names, "name_id", "left_semi").select(*keep)).withColumn("_hot", F.lit(True))
-    return cold.unionByName(hot)
+    return dedupe_logs(raw.repartition("name_id") if by_name else raw)
 
 
 def in_window(col, start: _dt.datetime, end: _dt.datetime):

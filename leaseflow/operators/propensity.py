@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from leaseflow import config
 from leaseflow.functions.columns import add_days, days_between, lit_ts
-from leaseflow.operators.events import by_heat, name_scan
+from leaseflow.operators.events import name_scan
 from leaseflow.operators.lifecycle import events_until, flag_starts_in
 
 HOLDOUT_DAYS = 365
@@ -46,7 +46,6 @@ def term_features(
     events: DataFrame,
     as_of: _dt.datetime = config.DEFAULT_AS_OF,
     grace_days: int = config.GRACE_DAYS,
-    hot_events: int = config.HOT_NAME_EVENTS,
 ) -> DataFrame:
     """Every event up to ``as_of`` with its features, its label when scored,
     and whether it is the last event of its lease interval.
@@ -54,19 +53,14 @@ def term_features(
     All features are computed in the name's window, in the same shuffle as
     the interval numbering.
     """
-
-    def scan(tagged: DataFrame) -> DataFrame:
-        flagged = flag_starts_in(tagged, grace_days)
-        return name_scan(
-            flagged,
-            [
-                ("next_event_time", "lead", "event_time"),
-                ("_prev_time", "lag", "event_time"),
-                ("_next_interval", "lead", "interval_id"),
-            ],
-        )
-
-    ev = by_heat(events_until(events, as_of), hot_events, scan)
+    ev = name_scan(
+        flag_starts_in(events_until(events, as_of), grace_days),
+        [
+            ("next_event_time", "lead", "event_time"),
+            ("_prev_time", "lag", "event_time"),
+            ("_next_interval", "lead", "interval_id"),
+        ],
+    )
     renewed = F.col("next_event_time").isNotNull() & (
         F.col("next_event_time") <= add_days("expires_at", grace_days)
     )

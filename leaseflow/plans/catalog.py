@@ -8,6 +8,8 @@ collected; the caller decides whether to show, write or count the result.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,9 +44,20 @@ def _logs_with_copies(spark: SparkSession, data_dir: str, columns: list[str]) ->
     return ev.union_layouts(_tables(spark, data_dir)).select(*columns)
 
 
+def in_order(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Returns a monthly metric by month, then by its next column."""
+
+    @wraps(metric)
+    def ordered(*args, **options) -> DataFrame:
+        rows = metric(*args, **options)
+        return rows.orderBy(*rows.columns[:2])
+
+    return ordered
+
+
 def _lifecycle_events(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """The event log for per-name scans, with its hot names tagged."""
-    return ev.unify_events(_tables(spark, data_dir), LIFECYCLE + (extra or []), config.HOT_NAME_EVENTS)
+    """The event log for windows per name."""
+    return ev.unify_events(_tables(spark, data_dir), LIFECYCLE + (extra or []), by_name=True)
 
 
 def _payments(t: RegistryTables) -> DataFrame:
@@ -97,11 +110,13 @@ def name_status_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
 # The nine monthly metrics -------------------------------------------------
 
 
+@in_order
 def actions_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations, premium registrations and renewals per month."""
     return activity.actions_per_month(_events(spark, data_dir, ["event_time", "kind", "premium_wei"]))
 
 
+@in_order
 def revenue_usd_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash-basis monthly revenue in tokens and USD by category."""
     t = _tables(spark, data_dir)
@@ -110,6 +125,7 @@ def revenue_usd_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_order
 def active_names_per_month(
     spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -117,12 +133,14 @@ def active_names_per_month(
     return lifecycle.active_names_per_month(active_intervals(spark, data_dir, as_of), as_of)
 
 
+@in_order
 def new_wallets_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-time wallets per month and the running distinct count."""
     # Only each wallet's earliest time is used, which copies don't change.
     return activity.new_wallets_per_month(activity.first_seen_wallets(_logs_with_copies(spark, data_dir, WALLET_TIME)))
 
 
+@in_order
 def renewal_rate_per_month(
     spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -130,6 +148,7 @@ def renewal_rate_per_month(
     return lifecycle.renewal_rate_per_month(score_terms(spark, data_dir, as_of))
 
 
+@in_order
 def upcoming_expirations(
     spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -137,16 +156,19 @@ def upcoming_expirations(
     return lifecycle.upcoming_expirations(active_intervals(spark, data_dir, as_of), as_of)
 
 
+@in_order
 def ledger_revenue_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly registration and renewal revenue from the accrual ledger."""
     return ledger.ledger_revenue_per_month(_tables(spark, data_dir).ledger)
 
 
+@in_order
 def ledger_revenue_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly accrual-ledger revenue per account code."""
     return ledger.ledger_revenue_by_account(_tables(spark, data_dir).ledger)
 
 
+@in_order
 def premium_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly base and premium amounts of version 4-5 registrations."""
     return revenue.premium_proportion(_events(spark, data_dir, PAYMENT))
@@ -288,7 +310,7 @@ def name_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renewal_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.renewal_rate_by_tenure(ev.unify_events(_tables(spark, data_dir), None, config.HOT_NAME_EVENTS))
+    return lifecycle.renewal_rate_by_tenure(_lifecycle_events(spark, data_dir))
 
 
 def premium_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:

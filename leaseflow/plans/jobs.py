@@ -11,6 +11,7 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -19,7 +20,7 @@ from leaseflow.functions.columns import lit_ts
 from leaseflow.operators import reports
 from leaseflow.plans import catalog
 from leaseflow.session import prepare, scratch_path
-from leaseflow.sources import exports, ingest
+from leaseflow.sources import exports, ingest, schemas
 from leaseflow.sources.tables import RegistryTables
 
 # The nine monthly metrics a refresh computes, in the order they are written.
@@ -60,12 +61,22 @@ def metric_path(output_dir: str, metric: str, as_of: _dt.datetime) -> str:
     return os.path.join(output_dir, metric, f"as_of={_stamp(as_of)}")
 
 
+def input_id(spark: SparkSession, data_dir: str) -> str:
+    """Tells inputs apart by the path, size and time of each file of the tables."""
+    folders = [os.path.join(data_dir, f"{table}.parquet") for table in (*schemas.EVENT_TABLES, *schemas.OTHER_TABLES)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.agg(F.sum(digest)).first()[0])
+
+
 def read_metric(spark: SparkSession, output_dir: str, metric: str, as_of: _dt.datetime) -> DataFrame:
-    """Reads a committed metric result; refuses a partly written one."""
+    """Reads the published result of a metric; there is none before its first
+    refresh has finished."""
     path = metric_path(output_dir, metric, as_of)
-    if not _committed(spark, path):
+    if not _committed(spark, os.path.join(path, "published")):
         raise FileNotFoundError(f"no committed result at {path}")
-    return spark.read.parquet(path)
+    published = spark.read.text(os.path.join(path, "published")).first()[0]
+    return spark.read.parquet(os.path.join(path, published))
 
 
 def metrics_refresh(
@@ -76,21 +87,25 @@ def metrics_refresh(
 ) -> DataFrame:
     """Computes the nine monthly metrics as of ``as_of`` and writes each.
 
-    Each result goes to its own folder keyed by metric and ``as_of`` and
-    carries an ``as_of`` column. A folder counts as written only once Spark's
-    commit has put its ``_SUCCESS`` marker there, so a stopped run leaves
-    nothing that readers accept. Running again resumes: committed results are
-    kept, and any other folder is overwritten from scratch, so the outcome is
-    that of one clean run. Returns one row per metric with its row count.
+    Each result goes to a new folder named for the metric, ``as_of`` and the
+    input it was made from, and carries an ``as_of`` column. Only then is it
+    published, by naming that folder in the small file that readers follow, so
+    a partly written result is never visible. Running again resumes: results
+    of the same input are kept, and a changed input gives new ones. Returns one
+    row per metric with its row count.
     """
     prepare(spark)
     counts = []
+    source = f"input={input_id(spark, data_dir)}"
     for metric in REFRESH_METRICS:
-        path = metric_path(output_dir, metric, as_of)
+        folder = metric_path(output_dir, metric, as_of)
+        path = os.path.join(folder, source)
         if not _committed(spark, path):
             fn = getattr(catalog, metric)
             df = fn(spark, data_dir, as_of) if metric in _AS_OF_METRICS else fn(spark, data_dir)
             df.withColumn("as_of", lit_ts(as_of)).write.mode("overwrite").parquet(path)
+        name = spark.createDataFrame([(source,)], "name string")
+        name.coalesce(1).write.mode("overwrite").text(os.path.join(folder, "published"))
         counts.append((metric, spark.read.parquet(path).count()))
     schema = T.StructType(
         [

@@ -5,10 +5,8 @@ An envelope holds ``result.metadata.column_names`` (the column order),
 by column name). Timestamps are written as ``yyyy-MM-dd HH:mm:ss.SSS UTC``.
 
 Envelopes are meant for metric results, which have one row per month and
-label, and such a result is written as one envelope. A result with more than
-``rows_per_envelope`` rows is split into several envelopes of at most that
-many rows, one file each, so no single task or aggregate group ever holds a
-whole large result; the reader accepts one or many envelopes alike.
+label, and a result is one envelope. A caller with a larger table can ask for
+several envelopes of a given number of rows; the reader accepts both alike.
 """
 
 from __future__ import annotations
@@ -21,12 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from leaseflow.session import write_scratch
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 TIME_SUFFIX = " UTC"
 
-# Rows one envelope may hold before a result is split across envelopes.
-ROWS_PER_ENVELOPE = 1_000_000
-
 
 def _to_text(df: DataFrame) -> DataFrame:
     """Formats timestamps as exported text; other values keep their JSON type."""
@@ -89,41 +86,34 @@ def _row_numbers(rows: DataFrame) -> DataFrame:
 
 
 def write_result_envelope(
-    df: DataFrame, path: str, query_id: int = 0, rows_per_envelope: int = ROWS_PER_ENVELOPE
+    df: DataFrame, path: str, query_id: int = 0, rows_per_envelope: int | None = None
 ) -> int:
     """Writes ``df`` as JSON envelopes below the folder ``path`` and returns
     the number of envelopes written.
 
-    A result of at most ``rows_per_envelope`` rows becomes one envelope,
-    gathered by one aggregate and written by one task. A larger result is
-    numbered and cut into ``ceil(rows / rows_per_envelope)`` shares of at most
+    A result is one envelope, gathered by one aggregate and written by one
+    task. With ``rows_per_envelope`` it is numbered and cut into ``ceil(rows / rows_per_envelope)`` shares of at most
     ``rows_per_envelope`` rows, whatever its key distribution, and each share
     is written as its own envelope in its own ``envelope=<k>`` folder;
     ``row_count`` is then the share's rows and ``total_row_count`` the
     result's.
     """
     names = df.columns
-    rows = _to_text(df).persist()
+    rows = _to_text(df)
+    if rows_per_envelope is None:
+        env = _envelopes(rows, names, query_id, F.col("row_count"), [])
+        env.coalesce(1).write.mode("overwrite").options(ignoreNullFields="false").json(path)
+        return 1
+    # Numbers come from two passes over the rows, so these are written first.
+    numbered = _row_numbers(write_scratch(rows, "numbered-rows")).persist()
     try:
-        total = rows.count()
-        shares = max(1, math.ceil(total / rows_per_envelope))
-        writer_options = {"ignoreNullFields": "false"}
-        if shares == 1:
-            env = _envelopes(rows, names, query_id, F.col("row_count"), [])
-            env.coalesce(1).write.mode("overwrite").options(**writer_options).json(path)
-        else:
-            numbered = _row_numbers(rows).persist()
-            try:
-                dealt = numbered.withColumn(
-                    "envelope", F.floor(F.col("_row") / F.lit(rows_per_envelope)).cast("long")
-                )
-                env = _envelopes(dealt, names, query_id, F.lit(total).cast("long"), ["envelope"])
-                env.write.mode("overwrite").partitionBy("envelope").options(**writer_options).json(path)
-            finally:
-                numbered.unpersist()
-        return shares
+        total = numbered.count()
+        dealt = numbered.withColumn("envelope", F.floor(F.col("_row") / F.lit(rows_per_envelope)).cast("long"))
+        env = _envelopes(dealt, names, query_id, F.lit(total).cast("long"), ["envelope"])
+        env.write.mode("overwrite").partitionBy("envelope").options(ignoreNullFields="false").json(path)
+        return math.ceil(total / rows_per_envelope)
     finally:
-        rows.unpersist()
+        numbered.unpersist()
 
 
 def _envelope_schema(row_schema: T.StructType) -> T.StructType:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseflow.functions.columns import month_of
-from leaseflow.operators.events import EVENT_COLUMNS, LOG_KEY, align_layout
+from leaseflow.operators.events import EVENT_COLUMNS, LOG_KEY, align_layout, dedupe_logs
 from leaseflow.sources.schemas import EVENT_TABLES
 from leaseflow.sources.tables import RegistryTables
 
@@ -61,7 +61,9 @@ def registry_event_ingest(tables: RegistryTables, output_dir: str) -> DataFrame:
     row lands in the folder of its event time, never of its arrival.
     """
     good, bad = validate_event_tables(tables)
-    events = good.dropDuplicates(LOG_KEY).withColumn("event_month", F.date_format(month_of("event_time"), "yyyy-MM"))
+    events = dedupe_logs(good).withColumn("event_month", F.date_format(month_of("event_time"), "yyyy-MM"))
+    # Files follow the data: months with few logs get one, large ones are split.
+    events = events.hint("rebalance", "event_month")
     events_path = os.path.join(output_dir, "events")
     quarantine_path = os.path.join(output_dir, "quarantine")
     events.write.mode("overwrite").partitionBy("event_month").parquet(events_path)
@@ -80,17 +82,14 @@ def upsert_event_log(existing: DataFrame, batch: DataFrame, output_path: str) ->
 
     Each log (evt_tx_hash, evt_index) is stored once; a log already present
     keeps its stored values, so re-applying a batch, or applying batches in
-    another order, gives the same table. Only the batch's new logs are added:
-    the batch is deduplicated and anti-joined on the log key (plus its event
-    month, which is a partition column of the stored table, so folders of
-    months the batch does not touch are not read for the join).
+    another order, gives the same table. The log key alone decides, so a log that
+    is sent again with another time is no new log.
     """
     month_col = F.date_format(month_of("event_time"), "yyyy-MM")
     old = existing.select(*EVENT_COLUMNS).withColumn("event_month", month_col)
     new = batch.select(*EVENT_COLUMNS).dropDuplicates(LOG_KEY).withColumn("event_month", month_col)
-    keys = old.select("event_month", *LOG_KEY)
-    added = new.join(keys, ["event_month", *LOG_KEY], "left_anti")
-    merged = old.unionByName(added)
+    added = new.join(old.select(*LOG_KEY), LOG_KEY, "left_anti")
+    merged = old.unionByName(added).hint("rebalance", "event_month")
     merged.write.mode("overwrite").partitionBy("event_month").parquet(output_path)
     return read_event_table(existing.sparkSession, output_path)
 
@@ -137,7 +136,7 @@ def ledger_monthly(ledger: DataFrame) -> DataFrame:
             "negative_usd"
         ),
         F.count(F.when(amount == 0, 1)).cast("long").alias("zero_lines"),
-        F.sum("token_amount").cast("decimal(38,18)").alias("token_amount_sum"),
+        F.round(F.sum("token_amount"), 8).cast("decimal(38,18)").alias("token_amount_sum"),
         F.count(F.when(F.col("token_amount").isNull(), 1)).cast("long").alias("null_token_lines"),
     )
 
@@ -191,7 +190,7 @@ SELECT date_trunc('month', make_timestamp(epoch_us(period))) AS month, ledger, a
        CAST(COALESCE(SUM(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(38,8)) AS positive_usd,
        CAST(COALESCE(SUM(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(38,8)) AS negative_usd,
        CAST(COUNT(*) FILTER (WHERE amount = 0) AS BIGINT) AS zero_lines,
-       CAST(SUM(token_amount) AS DECIMAL(38,18)) AS token_amount_sum,
+       CAST(ROUND(SUM(token_amount), 8) AS DECIMAL(38,18)) AS token_amount_sum,
        CAST(COUNT(*) FILTER (WHERE token_amount IS NULL) AS BIGINT) AS null_token_lines
 FROM ledger_entries GROUP BY 1, 2, 3
 """

@@ -37,19 +37,19 @@ cloudpickle.register_pickle_by_value(interval_state)
 EVENT_TABLE_NAMES = tuple(schemas.EVENT_TABLES)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over one input table, in stored order.
 
     The table may be one Parquet file or a folder of them; a glob matching
     ``<table>.parquet`` covers both, and new files that land under it are
-    picked up by later micro-batches.
+    picked up by later micro-batches. A micro-batch takes all new files, or
+    ``files_per_trigger`` at most.
     """
     pattern = os.path.join(data_dir, f"{table}.parque[t]")
-    return (
-        spark.readStream.schema(schemas.schema_of(table))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(pattern)
-    )
+    stream = spark.readStream.schema(schemas.schema_of(table))
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(pattern)
 
 
 def stream_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

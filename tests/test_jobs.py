@@ -79,20 +79,28 @@ def test_ingest_rerun_gives_same_table(spark, tiny, workdir):
     assert 0 < len(first) <= catalog.unify_events(spark, tiny).count()
 
 
-def test_metrics_refresh_resumes_after_stop(spark, tiny, workdir):
+def test_metrics_refresh_resumes_and_follows_its_input(spark, tiny, odd_dir, workdir):
     as_of = dt.datetime(2026, 7, 1, tzinfo=UTC)
     full = {r.metric: r.row_count for r in jobs.metrics_refresh(spark, tiny, workdir, as_of).collect()}
     assert set(full) == set(jobs.REFRESH_METRICS)
-    # A stop part-way: one result lost its commit marker, another is gone.
-    os.remove(os.path.join(jobs.metric_path(workdir, "upcoming_expirations", as_of), "_SUCCESS"))
-    shutil.rmtree(jobs.metric_path(workdir, "premium_proportion", as_of))
+    for metric in jobs.REFRESH_METRICS:
+        stored = jobs.read_metric(spark, workdir, metric, as_of)
+        assert {r.as_of for r in stored.select("as_of").collect()} <= {dt.datetime(2026, 7, 1)}
+        fn = getattr(catalog, metric)
+        want = fn(spark, tiny, as_of) if metric in jobs._AS_OF_METRICS else fn(spark, tiny)
+        assert sorted(map(str, stored.drop("as_of").collect())) == sorted(map(str, want.collect())), metric
+    # A stop part-way: one result was never finished.
+    folder = jobs.metric_path(workdir, "premium_proportion", as_of)
+    shutil.rmtree(folder)
     with pytest.raises(FileNotFoundError):
-        jobs.read_metric(spark, workdir, "upcoming_expirations", as_of)
+        jobs.read_metric(spark, workdir, "premium_proportion", as_of)
+    kept = jobs.read_metric(spark, workdir, "actions_per_month", as_of).inputFiles()
     again = {r.metric: r.row_count for r in jobs.metrics_refresh(spark, tiny, workdir, as_of).collect()}
     assert again == full
-    stored = jobs.read_metric(spark, workdir, "actions_per_month", as_of)
-    assert stored.count() == full["actions_per_month"]
-    assert stored.select(F.countDistinct("as_of")).first()[0] == 1
+    assert jobs.read_metric(spark, workdir, "actions_per_month", as_of).inputFiles() == kept
+    jobs.metrics_refresh(spark, odd_dir, workdir, as_of)
+    stored = jobs.read_metric(spark, workdir, "ledger_revenue_per_month", as_of).drop("as_of")
+    assert sorted(stored.collect()) == sorted(catalog.ledger_revenue_per_month(spark, odd_dir).collect())
 
 
 def test_envelope_round_trip_keeps_rows_and_types(spark, tiny, workdir):
@@ -173,3 +181,21 @@ def test_upsert_is_idempotent(spark, tiny, workdir):
     key = ["evt_tx_hash", "evt_index"]
     assert once.count() == log.count() == twice.count()
     assert once.join(log, key, "left_anti").count() == 0
+    # The same logs sent again with another time are no new logs.
+    moved = batch.withColumn("event_time", F.col("event_time") + F.expr("INTERVAL 40 DAYS"))
+    again = ingest.upsert_event_log(once, moved, os.path.join(workdir, "m3"))
+    assert again.exceptAll(once).count() == 0 and again.count() == once.count()
+
+
+def test_ledger_sums_are_rounded_half_up_to_eight_decimals(spark):
+    lines = [("0.000000014", "0.000000001"), ("-1.5", "1.000000004")]
+    rows = spark.createDataFrame(lines, "amount string, token_amount string").selectExpr(
+        "timestamp '2024-03-05' AS period",
+        "'REV' AS ledger",
+        "3211 AS account",
+        "CAST(amount AS decimal(28,8)) AS amount",
+        "CAST(token_amount AS decimal(38,18)) AS token_amount",
+    )
+    got = ingest.ledger_monthly(rows).first()
+    assert got.token_amount_sum == Decimal("1.00000001")
+    assert (got.positive_usd, got.negative_usd) == (Decimal("0.00000001"), Decimal("-1.5"))
