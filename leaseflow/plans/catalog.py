@@ -14,7 +14,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from leaseflow import config
-from leaseflow.operators import activity, events as ev, ledger, lifecycle, quality, reconcile, reports, revenue
+from leaseflow.operators import activity, audits, events as ev, ledger, lifecycle, quality, reconcile, reports, revenue
 from leaseflow.sources.tables import RegistryTables
 
 
@@ -419,3 +419,21 @@ def expiring_renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.expiring_renewal_forecast(
         propensity.renewal_propensity(_lifecycle_events(spark, data_dir, PAYMENT))
     )
+
+
+def controller_migration_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months from each controller version's deployment until it led."""
+    tables = _tables(spark, data_dir)
+    return audits.controller_migration_lag(ev.unify_events(tables, ["event_time", "version"]), tables.controllers)
+
+
+def renewal_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw version-4 renewal costs against the curated copy."""
+    tables = _tables(spark, data_dir)
+    return audits.renewal_correction_audit(ev.unify_events(tables, PAYMENT), tables.curated)
+
+
+def relayed_registrations_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations sent by others than the owner, by month."""
+    tables = _tables(spark, data_dir)
+    return audits.relayed_registrations_audit([tables.registered_legacy, tables.registered_v4, tables.registered_v5])
