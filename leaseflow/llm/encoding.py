@@ -18,6 +18,8 @@ WHITE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{
 MARK = r"([a-zA-Z0-9À-ÖØ-öø-ÿ])([.,;:!?#$%&*|])"
 #: Parts that are remembered before the older ones may go, about 80 MB.
 CACHED_PARTS = 400_000
+#: Texts encoded at once; a word they share is looked up once.
+ENCODED_ROWS = 1024
 #: A token of its own between two words.
 SEPARATOR = " |"
 
@@ -76,15 +78,18 @@ class Encoder:
         """The ids of distinct parts; those of recent ones are remembered."""
         if len(self.known) + len(wanted) > CACHED_PARTS:
             self.known, self.older = {}, self.known
+        found = [*map(self.known.get, wanted)]
+        gaps = [k for k, ids in enumerate(found) if ids is None]
         new = []
-        for part in wanted:
-            if part not in self.known:
-                if part in self.older:
-                    self.known[part] = self.older[part]
-                else:
-                    new.append(part)
+        for part in (wanted[k] for k in gaps):
+            if (ids := self.older.get(part)) is None:
+                new.append(part)
+            else:
+                self.known[part] = ids
         self._learn(new)
-        return [*map(self.known.__getitem__, wanted)]
+        for k in gaps:
+            found[k] = self.known[wanted[k]]
+        return found
 
     def _learn(self, new: list[str]) -> None:
         """Encodes parts and remembers their ids.

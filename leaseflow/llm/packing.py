@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaseflow.llm.batches import documents, slices
-from leaseflow.llm.encoding import encoder, tokenizer_file
+from leaseflow.llm.encoding import ENCODED_ROWS, encoder, tokenizer_file
 from leaseflow.session import write_scratch
 
 
@@ -124,7 +124,7 @@ def plan(counts: dict[int, int], capacity: int) -> Plan:
 def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_ids: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_ROWS):
             rows, pieces = [], []
             for k, ids in enumerate(encoder(tokenizer)(batch["text"], end_id)):
                 for piece, start in enumerate(range(0, len(ids), capacity)):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from leaseflow.llm.batches import documents, slices, text_key
-from leaseflow.llm.encoding import encoder, tokenizer_file
+from leaseflow.llm.encoding import ENCODED_ROWS, encoder, tokenizer_file
 from leaseflow.session import discard_at_exit, scratch_path
 
 
@@ -36,7 +36,7 @@ def write_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_ROWS):
             ids = encoder(tokenizer)(batch["text"], end_id)
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.record_batch(
