@@ -27,6 +27,7 @@ from leaseflow import config
 from leaseflow.functions.columns import add_days, days_between, lit_ts
 from leaseflow.operators.events import name_scan
 from leaseflow.operators.lifecycle import events_until, flag_starts_in
+from leaseflow.session import write_scratch
 
 HOLDOUT_DAYS = 365
 
@@ -137,7 +138,7 @@ def evaluate_renewal_model(
     events: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF, grace_days: int = config.GRACE_DAYS
 ) -> DataFrame:
     """Held-out log loss of the model next to that of the constant training rate."""
-    feats = term_features(events, as_of, grace_days).cache()
+    feats = write_scratch(term_features(events, as_of, grace_days), "term-features")
     train, held = split_terms(feats, as_of, grace_days)
     model = fit_renewal_model(train)
     base_rate = train.agg(F.avg("label").alias("r"))
@@ -160,11 +161,9 @@ def renewal_propensity(
     The current term is the interval's last event; the model is trained on
     terms whose grace had closed a year before ``as_of``.
     """
-    feats = term_features(events, as_of, grace_days)
+    feats = write_scratch(term_features(events, as_of, grace_days), "term-features")
     train, _ = split_terms(feats, as_of, grace_days)
     model = fit_renewal_model(train)
-    # Grouping on (name_id, interval_id) reuses the name partitioning of the
-    # feature windows, so it adds no shuffle.
     ends = feats.groupBy("name_id", "interval_id").agg(F.max("expires_at").alias("end_time"))
     live = ends.where(F.col("end_time") > lit_ts(as_of))
     current = feats.where(F.col("last_in_interval")).join(live, ["name_id", "interval_id"])
