@@ -56,10 +56,9 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def __call__(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
-        """Each text's ids, with ``end_id`` after the last; null has that alone."""
-        if not len(texts):
-            return []
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin, with the end of
+        the last. ``end_id`` follows each text; null has that alone."""
         cut = parts(texts)
         coded = cut.values.dictionary_encode()
         found = self._ids(coded.dictionary.to_pylist())
@@ -70,9 +69,8 @@ class Encoder:
         # Where each part's ids start among the distinct ones, less where they go.
         moves = (sizes.cumsum() - sizes)[chosen] - ends[:-1]
         ids = flat[np.repeat(moves, counts) + np.arange(ends[-1])]
-        bounds = ends[cut.offsets.to_numpy()].tolist()
-        last = np.array([end_id], "<i4")
-        return [np.concatenate((ids[a:b], last)) for a, b in zip(bounds, bounds[1:])]
+        bounds = ends[cut.offsets.to_numpy()]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _ids(self, wanted: list[str]) -> list[bytes]:
         """The ids of distinct parts; those of recent ones are remembered."""

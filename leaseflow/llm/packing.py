@@ -126,10 +126,11 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_id
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in slices(batches, ENCODED_ROWS):
             rows, pieces = [], []
-            for k, ids in enumerate(encoder(tokenizer)(batch["text"], end_id)):
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    own = ids[start : start + capacity]
-                    rows.append((k, piece, start, len(own), crc32(own), part, seen[len(own)]))
+            ids, ends = encoder(tokenizer)(batch["text"], end_id)
+            for k, (first, end) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
+                for piece, start in enumerate(range(first, end, capacity)):
+                    own = ids[start : min(end, start + capacity)]
+                    rows.append((k, piece, start - first, len(own), crc32(own), part, seen[len(own)]))
                     pieces.append(own)
                     seen[len(own)] += 1
             at, piece, *longs = map(np.array, zip(*rows))

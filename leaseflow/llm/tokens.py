@@ -37,15 +37,14 @@ def write_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in slices(batches, ENCODED_ROWS):
-            ids = encoder(tokenizer)(batch["text"], end_id)
-            ends = np.cumsum([0, *map(len, ids)])
+            ids, ends = encoder(tokenizer)(batch["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "shard": pa.array(np.full(len(ids), shard), pa.int32()),
+                    "shard": pa.array(np.full(batch.num_rows, shard), pa.int32()),
                     "shard_start": pa.array(start + ends[:-1], pa.int64()),
                     "n_tokens": pa.array(np.diff(ends), pa.int64()),
-                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                 }
             )
             start += int(ends[-1])

@@ -28,7 +28,8 @@ def test_parts_give_the_ids_of_the_whole_text(text):
         path = tokenizer_file(name)
         whole = plain_tokenizer(path)
         whole.encode_special_tokens = True
-        assert encoder(path)(pa.array([text, "a b"]), 7)[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
+        ids, bounds = encoder(path)(pa.array([text, "a b"]), 7)
+        assert ids[: bounds[1]].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
 
 
 def test_files_hold_documents_in_order(spark, docs, tmp_path):
