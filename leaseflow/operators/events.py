@@ -160,13 +160,15 @@ def splice_corrections(
     start: _dt.datetime = config.CORRECTION_START,
     end: _dt.datetime = config.CORRECTION_END,
     version: int = config.CORRECTION_VERSION,
+    lease: bool = False,
 ) -> DataFrame:
     """Payment rows with one version's renewals replaced inside a time window.
 
     Every log of ``events`` is kept except the renewals of ``version`` whose
     event time is in ``[start, end)``; those are replaced by the distinct
     curated rows inside the same window. The swap goes by time alone, so a
-    curated row needs no matching raw log and vice versa.
+    curated row needs no matching raw log and vice versa. With ``lease`` each
+    payment also carries its ``name_id`` and ``expires_at``.
     """
     bad = (
         (F.col("kind") == config.KIND_RENEW)
@@ -182,6 +184,7 @@ def splice_corrections(
         "base_wei",
         "premium_wei",
         F.lit(False).alias("corrected"),
+        *(["name_id", "expires_at"] if lease else []),
     )
     fixed = (
         curated.where(in_window("evt_block_time", start, end))
@@ -195,6 +198,7 @@ def splice_corrections(
             F.col("cost").cast("decimal(38,0)").alias("base_wei"),
             F.lit(0).cast("decimal(38,0)").alias("premium_wei"),
             F.lit(True).alias("corrected"),
+            *([F.col("label").alias("name_id"), from_epoch("expires").alias("expires_at")] if lease else []),
         )
     )
     return kept.unionByName(fixed)
@@ -307,4 +311,16 @@ payments AS (
 
 PAYMENTS_CTE = EVENT_LOG_CTE + "," + PAYMENTS_PART
 
+# The same payments with the name and expiry of the row each came from.
+LEASE_PAYMENTS_CTE = PAYMENTS_CTE + """,
+lease_payments AS (
+    SELECT p.*, COALESCE(e.name_id, c.label) AS name_id, COALESCE(e.expires_at, c.expires_at) AS expires_at
+    FROM payments p
+    LEFT JOIN events e ON NOT p.corrected AND e.evt_tx_hash = p.evt_tx_hash AND e.evt_index = p.evt_index
+    LEFT JOIN (SELECT DISTINCT evt_tx_hash, evt_index, label,
+                      make_timestamp(CAST(expires AS BIGINT) * 1000000) AS expires_at FROM renewed_v4_curated) c
+      ON p.corrected AND c.evt_tx_hash = p.evt_tx_hash AND c.evt_index = p.evt_index
+)
+"""
+
 SPLICE_CORRECTIONS_SQL = "WITH " + PAYMENTS_CTE + " SELECT * FROM payments"

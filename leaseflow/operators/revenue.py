@@ -9,6 +9,7 @@ with one row per month.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from leaseflow.functions.columns import (
 from leaseflow.operators.events import EVENT_LOG_CTE as _EVENT_LOG_CTE
 from leaseflow.operators.events import PAYMENTS_CTE as _PAYMENTS_CTE
 
+WEI_COLUMNS = ["registration_wei", "premium_wei", "renewal_wei"]
+
+
 def _zero_wei() -> F.Column:
     return F.lit(0).cast("decimal(38,0)")
 
@@ -33,18 +37,15 @@ def settlement_prices(
     prices: DataFrame,
     chain: str = config.PRICE_CHAIN,
     token: bytes = config.PRICE_TOKEN,
-    since: _dt.datetime = config.PRICE_SINCE,
+    since: _dt.datetime | None = config.PRICE_SINCE,
 ) -> DataFrame:
-    """Distinct usable price rows of the settlement token since ``since``."""
-    return (
-        prices.where(
-            (F.col("blockchain") == chain)
-            & (F.col("contract_address") == F.lit(token))
-            & (F.col("minute") >= lit_ts(since))
-            & F.col("price").isNotNull()
-        )
-        .dropDuplicates()
+    """Distinct usable price rows of the settlement token, since ``since`` if given."""
+    usable = prices.where(
+        (F.col("blockchain") == chain) & (F.col("contract_address") == F.lit(token)) & F.col("price").isNotNull()
     )
+    if since is not None:
+        usable = usable.where(F.col("minute") >= lit_ts(since))
+    return usable.dropDuplicates()
 
 
 def monthly_avg_price(
@@ -61,7 +62,8 @@ def monthly_avg_price(
     )
 
 
-def _category_sums(df: DataFrame, *keys) -> DataFrame:
+def category_sums(df: DataFrame, *keys, also: Sequence[F.Column] = ()) -> DataFrame:
+    """Exact registration, premium and renewal wei per group, and other aggregates."""
     reg = F.col("kind") == config.KIND_REGISTER
     ren = F.col("kind") == config.KIND_RENEW
     return df.groupBy(*keys).agg(
@@ -74,6 +76,7 @@ def _category_sums(df: DataFrame, *keys) -> DataFrame:
         F.coalesce(F.sum(F.when(ren, F.col("base_wei"))), _zero_wei())
         .cast("decimal(38,0)")
         .alias("renewal_wei"),
+        *also,
     )
 
 
@@ -83,15 +86,15 @@ def monthly_token_revenue(payments: DataFrame) -> DataFrame:
     One aggregate with conditional sums replaces a join of per-category
     monthly totals; NULL curated costs add nothing.
     """
-    return _category_sums(payments, month_of("event_time").alias("month"))
+    return category_sums(payments, month_of("event_time").alias("month"))
 
 
 def revenue_by_version(payments: DataFrame) -> DataFrame:
     """Exact monthly wei per controller version and category."""
-    return _category_sums(payments, month_of("event_time").alias("month"), "version")
+    return category_sums(payments, month_of("event_time").alias("month"), "version")
 
 
-def _priced(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
+def with_price(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
     """Monthly token revenue with the month's mean price (NULL if none).
 
     The price side has one row per calendar month, so its size is bounded
@@ -101,7 +104,7 @@ def _priced(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
     return token_revenue.join(F.broadcast(p), "month", "left")
 
 
-def _total_usd() -> F.Column:
+def usd_of_month() -> F.Column:
     """Total USD of a priced month: unrounded tokens times price, to cents."""
     tokens = wei_to_token("registration_wei") + wei_to_token("premium_wei") + wei_to_token("renewal_wei")
     return F.round(tokens * F.col("avg_price_usd"), 2)
@@ -113,14 +116,14 @@ def revenue_usd_by_category(token_revenue: DataFrame, monthly_prices: DataFrame)
     USD is the unrounded token amount times the month's mean price; a month
     without a price keeps its token amounts and gets NULL USD.
     """
-    j = _priced(token_revenue, monthly_prices)
+    j = with_price(token_revenue, monthly_prices)
     price = F.col("avg_price_usd")
     return j.select(
         "month",
         F.round(wei_to_token("registration_wei") * price, 2).alias("registration_usd"),
         F.round(wei_to_token("premium_wei") * price, 2).alias("premium_usd"),
         F.round(wei_to_token("renewal_wei") * price, 2).alias("renewal_usd"),
-        _total_usd().alias("total_usd"),
+        usd_of_month().alias("total_usd"),
         wei_to_token_rounded("registration_wei", 4).alias("registration_eth"),
         wei_to_token_rounded("premium_wei", 4).alias("premium_eth"),
         wei_to_token_rounded("renewal_wei", 4).alias("renewal_eth"),
@@ -133,8 +136,8 @@ def monthly_totals(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataF
     One pass over the token revenue, so series built on both amounts don't
     join two copies of the same pipeline.
     """
-    j = _priced(token_revenue, monthly_prices)
-    return j.select("month", total_wei(j).alias("total_wei"), _total_usd().alias("total_usd"))
+    j = with_price(token_revenue, monthly_prices)
+    return j.select("month", total_wei(j).alias("total_wei"), usd_of_month().alias("total_usd"))
 
 
 def premium_proportion(events: DataFrame) -> DataFrame:

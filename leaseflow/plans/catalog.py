@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaseflow import config
 from leaseflow.operators import activity, audits, events as ev, ledger, lifecycle, quality, reconcile, reports, revenue
+from leaseflow.operators import payments as pay
 from leaseflow.sources.tables import RegistryTables
 
 
@@ -388,6 +389,31 @@ def approx_renewal_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return revenue.approx_renewal_cost_quantiles(_payments(_tables(spark, data_dir)))
 
 
+def _lease_payments(t: RegistryTables) -> DataFrame:
+    log = ev.unify_events(t, [*PAYMENT, "name_id", "expires_at"])
+    return ev.splice_corrections(log, t.curated, lease=True)
+
+
+def revenue_by_name_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, payments and exact revenue per length of the name."""
+    t = _tables(spark, data_dir)
+    return pay.revenue_by_name_length(_lease_payments(t), pay.name_lengths(t.event_tables()))
+
+
+@in_order
+def spot_price_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly USD revenue at spot prices, next to that at monthly mean prices."""
+    t = _tables(spark, data_dir)
+    quotes = revenue.settlement_prices(t.prices, since=None)
+    return pay.spot_price_revenue(_payments(t), quotes, revenue.monthly_avg_price(t.prices))
+
+
+@in_order
+def accrual_revenue_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly earned revenue and deferred balance of all payments."""
+    return pay.accrual_revenue_schedule(_lease_payments(_tables(spark, data_dir)))
+
+
 # Graph and model ----------------------------------------------------------
 
 
