@@ -204,40 +204,46 @@ def splice_corrections(
     return kept.unionByName(fixed)
 
 
-def corrected_costs(
+def with_curated_costs(
     events: DataFrame,
     curated: DataFrame,
     start: _dt.datetime = config.CORRECTION_START,
     end: _dt.datetime = config.CORRECTION_END,
     version: int = config.CORRECTION_VERSION,
 ) -> DataFrame:
-    """The event log with a ``spent_wei`` column that uses curated costs.
+    """The event log with ``corrected`` and ``curated_cost``.
 
-    A renewal of ``version`` inside ``[start, end)`` takes the cost of the
-    curated row with the same log key (0 when that row is missing or its cost
-    is NULL); every other event spends ``base_wei + premium_wei``. The join
-    is an equi-join on the log key, restricted to the window on both sides.
+    Renewals of ``version`` inside ``[start, end)`` are ``corrected``: they carry
+    the cost of the curated row with the same log key, NULL without one. The
+    join is an equi-join on the log key, restricted to the window on both sides.
     """
     bad = (
         (F.col("kind") == config.KIND_RENEW)
         & (F.col("version") == version)
         & in_window("event_time", start, end)
     )
-    flagged = events.withColumn("_swap", F.coalesce(bad, F.lit(False)))
+    flagged = events.withColumn("corrected", F.coalesce(bad, F.lit(False)))
     fixes = (
         curated.where(in_window("evt_block_time", start, end))
-        .select(*LOG_KEY, F.col("cost").alias("_curated_cost"))
+        .select(*LOG_KEY, F.col("cost").alias("curated_cost"))
         .dropDuplicates(LOG_KEY)
     )
-    swapped = flagged.where("_swap").join(fixes, LOG_KEY, "left")
-    swapped = swapped.withColumn(
-        "spent_wei", F.coalesce(F.col("_curated_cost"), F.lit(0)).cast("decimal(38,0)")
-    ).drop("_curated_cost")
-    plain = flagged.where(~F.col("_swap")).withColumn(
-        "spent_wei",
-        (F.col("base_wei") + F.coalesce(F.col("premium_wei"), F.lit(0))).cast("decimal(38,0)"),
+    swapped = flagged.where("corrected").join(fixes, LOG_KEY, "left")
+    return flagged.where(~F.col("corrected")).unionByName(swapped, allowMissingColumns=True)
+
+
+def corrected_costs(events: DataFrame, curated: DataFrame) -> DataFrame:
+    """The event log with a ``spent_wei`` column that uses curated costs.
+
+    A corrected renewal spends its curated cost (0 when that row is missing or
+    its cost is NULL); every other event spends ``base_wei + premium_wei``.
+    """
+    zero = F.lit(0).cast("decimal(38,0)")
+    spent = F.when(F.col("corrected"), F.coalesce("curated_cost", zero)).otherwise(
+        F.col("base_wei") + F.coalesce("premium_wei", zero)
     )
-    return plain.unionByName(swapped).drop("_swap")
+    costs = with_curated_costs(events, curated).withColumn("spent_wei", spent.cast("decimal(38,0)"))
+    return costs.drop("corrected", "curated_cost")
 
 
 # DuckDB SQL used by the tests to check these operators on the same tables.

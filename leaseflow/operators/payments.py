@@ -7,14 +7,16 @@ spread over the lease time that each payment buys.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseflow import config
-from leaseflow.functions.columns import add_months, month_of, wei_to_token
+from leaseflow.functions.columns import add_months, days_between, lit_ts, month_of, wei_to_token
 from leaseflow.operators.events import EVENT_ORDER, LEASE_PAYMENTS_CTE
+from leaseflow.operators.lifecycle import LIFECYCLE_CTE, flag_interval_starts
 from leaseflow.operators.revenue import REVENUE_PART, WEI_COLUMNS, category_sums, usd_of_month, with_price
 from leaseflow.session import write_scratch
 from leaseflow.sources.schemas import EVENT_TABLES
@@ -165,6 +167,47 @@ def accrual_revenue_schedule(payments: DataFrame) -> DataFrame:
     return monthly.withColumn("deferred_wei", F.sum(left.cast(WEI)).over(so_far).cast(WEI))
 
 
+def lease_yearly_costs(
+    events: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF, grace_days: int = config.GRACE_DAYS
+) -> DataFrame:
+    """What each live lease last cost per year, in tokens and without premiums.
+
+    Reads the log with curated costs. An event extends its lease from the greatest
+    expiry so far to its own expiry. The last event with a known cost that
+    extends the lease counts; without one the lease costs 0.
+    """
+    flagged = flag_interval_starts(events, as_of, grace_days)
+    lease = Window.partitionBy("name_id", "interval_id").orderBy(*EVENT_ORDER)
+    before = F.max("expires_at").over(lease.rowsBetween(Window.unboundedPreceding, -1))
+    extension = days_between("expires_at", F.coalesce(before, "event_time"))
+    cost = F.when(F.col("corrected"), F.col("curated_cost")).otherwise(F.col("base_wei"))
+    yearly = flagged.withColumn("extension", extension).withColumn(
+        "yearly", F.when(F.col("extension") > 0, wei_to_token(cost) * 365 / F.col("extension"))
+    )
+    place = F.when(F.col("yearly").isNotNull(), F.struct(*EVENT_ORDER))
+    return (
+        yearly.groupBy("name_id", "interval_id")
+        .agg(
+            F.max("expires_at").alias("end_time"),
+            F.coalesce(F.max_by("yearly", place), F.lit(0.0)).alias("yearly_cost_eth"),
+        )
+        .where(F.col("end_time") > lit_ts(as_of))
+        .drop("interval_id")
+    )
+
+
+def renewal_revenue_forecast(yearly_costs: DataFrame, propensity: DataFrame) -> DataFrame:
+    """Token revenue per month of expiry if all live leases renew for a year, and
+    if each does so with its predicted probability."""
+    leases = yearly_costs.join(propensity.select("name_id", "renewal_probability"), "name_id")
+    cost = F.col("yearly_cost_eth")
+    return leases.groupBy(month_of("end_time").alias("expiry_month")).agg(
+        F.count(F.lit(1)).alias("leases"),
+        F.sum(cost).alias("full_eth"),
+        F.sum(cost * F.col("renewal_probability")).alias("expected_eth"),
+    )
+
+
 # DuckDB SQL used by the tests to check these operators on the same tables.
 
 REVENUE_BY_NAME_LENGTH_SQL = "WITH " + LEASE_PAYMENTS_CTE + """,
@@ -234,3 +277,22 @@ SELECT month, CAST(SUM(billed) AS DECIMAL(38,0)) AS billed_wei,
        CAST(SUM(all_billed - all_earned) AS DECIMAL(38,0)) AS deferred_wei
 FROM steps GROUP BY month HAVING BOOL_OR(present)
 """
+
+LEASE_YEARLY_COSTS_SQL = "WITH " + LIFECYCLE_CTE + """,
+curated AS (SELECT DISTINCT evt_tx_hash, evt_index, cost FROM renewed_v4_curated
+            WHERE evt_block_time >= TIMESTAMPTZ '2024-12-01 00:00:00+00' AND evt_block_time < TIMESTAMPTZ '2025-10-01 00:00:00+00'),
+costs AS (
+    SELECT m.*, epoch_us(m.expires_at) - epoch_us(COALESCE(MAX(m.expires_at) OVER (
+                    PARTITION BY m.name_id, m.interval_id ORDER BY m.event_time, m.expires_at, m.evt_tx_hash, m.evt_index
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), m.event_time)) AS extension,
+           CASE WHEN m.kind = 'renew' AND m.version = 4 AND m.event_time >= TIMESTAMP '2024-12-01'
+                     AND m.event_time < TIMESTAMP '2025-10-01' THEN c.cost ELSE m.base_wei END AS cost
+    FROM member m LEFT JOIN curated c USING (evt_tx_hash, evt_index)
+),
+latest AS (
+    SELECT DISTINCT ON (name_id, interval_id) name_id, interval_id, cost::DOUBLE / 1e18 * (365 * 86400e6 / extension) AS yearly
+    FROM costs WHERE cost IS NOT NULL AND extension > 0
+    ORDER BY name_id, interval_id, event_time DESC, expires_at DESC, evt_tx_hash DESC, evt_index DESC
+)
+SELECT name_id, end_time, COALESCE(yearly, 0) AS yearly_cost_eth FROM live LEFT JOIN latest USING (name_id, interval_id)
+"""

@@ -17,30 +17,25 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseflow import config
-from leaseflow.functions.columns import add_days, days_between, lit_ts
+from leaseflow.functions.columns import add_days, days_between, lit_ts, month_of
 from leaseflow.operators.events import name_scan
 from leaseflow.operators.lifecycle import events_until, flag_starts_in
 from leaseflow.session import write_scratch
 
 HOLDOUT_DAYS = 365
 
-_CATEGORICAL = ["kind", "version_key", "expiry_month_of_year"]
-_NUMERIC = [
-    "log_term_days",
-    "tenure",
-    "prior_intervals",
-    "has_premium",
-    "log_cost",
-    "log_gap_days",
-    "first_event",
-]
+VERSIONS = range(1, 6)
+
+
+def _is_any(column: str, values: range) -> list[Column]:
+    """One 0/1 feature per value; an unknown value leaves all of them 0."""
+    return [F.coalesce((F.expr(column) == value).cast("double"), F.lit(0.0)) for value in values]
 
 
 def term_features(
@@ -48,7 +43,7 @@ def term_features(
     as_of: _dt.datetime = config.DEFAULT_AS_OF,
     grace_days: int = config.GRACE_DAYS,
 ) -> DataFrame:
-    """Every event up to ``as_of`` with its features, its label when scored,
+    """Every event up to ``as_of`` with its ``features``, its label when scored,
     and whether it is the last event of its lease interval.
 
     All features are computed in the name's window, in the same shuffle as
@@ -68,21 +63,23 @@ def term_features(
     term_days = F.greatest(days_between("expires_at", "event_time"), F.lit(0.0))
     gap = F.coalesce(days_between("event_time", "_prev_time"), F.lit(0.0))
     cost_eth = F.coalesce(F.col("base_wei"), F.lit(0)).cast("double") / float(config.WEI_PER_TOKEN)
+    features = [
+        (F.col("kind") == config.KIND_RENEW).cast("double"),
+        *_is_any("version", VERSIONS),
+        *_is_any("month(expires_at)", range(1, 13)),
+        F.log1p(term_days),
+        F.col("tenure").cast("double"),
+        (F.col("interval_id") - 1).cast("double"),  # leases the name had before
+        (F.coalesce(F.col("premium_wei"), F.lit(0)) > 0).cast("double"),
+        F.log1p(cost_eth),
+        F.log1p(gap),
+        F.col("_prev_time").isNull().cast("double"),
+    ]
     return ev.select(
         "name_id",
         "interval_id",
-        "event_time",
         "expires_at",
-        "kind",
-        F.coalesce(F.col("version").cast("string"), F.lit("unknown")).alias("version_key"),
-        F.month("expires_at").cast("string").alias("expiry_month_of_year"),
-        F.log1p(term_days).alias("log_term_days"),
-        F.col("tenure").cast("double").alias("tenure"),
-        (F.col("interval_id") - 1).cast("double").alias("prior_intervals"),
-        (F.coalesce(F.col("premium_wei"), F.lit(0)) > 0).cast("double").alias("has_premium"),
-        F.log1p(cost_eth).alias("log_cost"),
-        F.log1p(gap).alias("log_gap_days"),
-        F.col("_prev_time").isNull().cast("double").alias("first_event"),
+        F.array(*features).alias("features"),
         F.when(renewed, 1.0).otherwise(0.0).alias("label"),
         (F.col("_next_interval").isNull() | (F.col("_next_interval") != F.col("interval_id"))).alias(
             "last_in_interval"
@@ -102,28 +99,16 @@ def split_terms(
     return train, held
 
 
-def fit_renewal_model(train: DataFrame) -> PipelineModel:
-    """Fits the feature pipeline and a regularised logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in _CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in _CATEGORICAL],
-        outputCols=[f"{c}_vec" for c in _CATEGORICAL],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in _CATEGORICAL] + _NUMERIC, outputCol="features"
+def fit_renewal_model(train: DataFrame) -> LogisticRegressionModel:
+    """Fits a regularised logistic regression."""
+    return LogisticRegression(maxIter=100, regParam=1e-3).fit(
+        train.select(array_to_vector("features").alias("features"), "label")
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
 
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+def predict(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
     """Adds ``renewal_probability`` (probability of label 1) to ``df``."""
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(df)
+    scored = model.transform(df.withColumn("features", array_to_vector("features")))
     return scored.withColumn("renewal_probability", vector_to_array("probability")[1])
 
 
@@ -134,40 +119,34 @@ def log_loss(prob: str, label: str = "label") -> F.Column:
     return F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))
 
 
-def evaluate_renewal_model(
+def renewal_scores(
     events: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF, grace_days: int = config.GRACE_DAYS
-) -> DataFrame:
-    """Held-out log loss of the model next to that of the constant training rate."""
-    feats = write_scratch(term_features(events, as_of, grace_days), "term-features")
-    train, held = split_terms(feats, as_of, grace_days)
-    model = fit_renewal_model(train)
-    base_rate = train.agg(F.avg("label").alias("r"))
-    rate = base_rate.first().r
-    scored = predict(model, held).withColumn("_base", F.lit(rate))
-    result = scored.agg(
-        F.count(F.lit(1)).cast("long").alias("heldout_terms"),
-        log_loss("renewal_probability").alias("model_log_loss"),
-        log_loss("_base").alias("baseline_log_loss"),
-    )
-    return result.withColumn("training_renewal_rate", F.lit(rate))
-
-
-def renewal_propensity(
-    events: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF, grace_days: int = config.GRACE_DAYS
-) -> DataFrame:
-    """One row per live lease interval: name_id, end_time and the predicted
-    probability that its current term is renewed.
+) -> tuple[DataFrame, DataFrame]:
+    """Scores of the live leases and an evaluation of the model that made them.
 
-    The current term is the interval's last event; the model is trained on
-    terms whose grace had closed a year before ``as_of``.
+    The scores have one row per live lease: name_id, end_time and the predicted
+    probability that its current term, which is that of its last event, is renewed. The
+    evaluation is one row with the held-out log loss of the model next to that
+    of the constant training rate.
     """
     feats = write_scratch(term_features(events, as_of, grace_days), "term-features")
-    train, _ = split_terms(feats, as_of, grace_days)
+    train, held = split_terms(feats, as_of, grace_days)
     model = fit_renewal_model(train)
+    rate = F.lit(train.agg(F.avg("label")).first()[0])
+    evaluation = (
+        predict(model, held)
+        .withColumn("constant", rate)
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("heldout_terms"),
+            log_loss("renewal_probability").alias("model_log_loss"),
+            log_loss("constant").alias("baseline_log_loss"),
+        )
+        .withColumn("training_renewal_rate", rate)
+    )
     ends = feats.groupBy("name_id", "interval_id").agg(F.max("expires_at").alias("end_time"))
     live = ends.where(F.col("end_time") > lit_ts(as_of))
     current = feats.where(F.col("last_in_interval")).join(live, ["name_id", "interval_id"])
-    return predict(model, current).select("name_id", "end_time", "renewal_probability")
+    return predict(model, current).select("name_id", "end_time", "renewal_probability"), evaluation
 
 
 def expiring_renewal_forecast(propensity: DataFrame) -> DataFrame:
@@ -177,8 +156,6 @@ def expiring_renewal_forecast(propensity: DataFrame) -> DataFrame:
     each month; ``expected_renewal_rate_pct`` is that sum over the month's
     expirations.
     """
-    from leaseflow.functions.columns import month_of
-
     g = propensity.groupBy(month_of("end_time").alias("expiry_month")).agg(
         F.count(F.lit(1)).cast("long").alias("expirations"),
         F.sum("renewal_probability").alias("expected_renewals"),

@@ -424,27 +424,37 @@ def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.wallet_clusters(_events(spark, data_dir, ["wallet", "name_id"]))
 
 
-def renewal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted renewal probability of every live lease."""
+def renewal_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Renewal probabilities of the live leases, and the model's evaluation."""
     from leaseflow.operators import propensity
 
-    return propensity.renewal_propensity(_lifecycle_events(spark, data_dir, PAYMENT))
+    return propensity.renewal_scores(_lifecycle_events(spark, data_dir, PAYMENT))
 
 
 def renewal_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log loss of the renewal model against the constant rate."""
-    from leaseflow.operators import propensity
-
-    return propensity.evaluate_renewal_model(_lifecycle_events(spark, data_dir, PAYMENT))
+    return renewal_scores(spark, data_dir)[1]
 
 
+@in_order
 def expiring_renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected renewals of upcoming expirations by expiry month."""
     from leaseflow.operators import propensity
 
-    return propensity.expiring_renewal_forecast(
-        propensity.renewal_propensity(_lifecycle_events(spark, data_dir, PAYMENT))
-    )
+    return propensity.expiring_renewal_forecast(renewal_scores(spark, data_dir)[0])
+
+
+def lease_yearly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each live lease last cost per year."""
+    t = _tables(spark, data_dir)
+    log = ev.unify_events(t, [*LIFECYCLE, "version", "base_wei"])
+    return pay.lease_yearly_costs(ev.with_curated_costs(log, t.curated))
+
+
+@in_order
+def renewal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token revenue to expect from upcoming expirations by expiry month."""
+    return pay.renewal_revenue_forecast(lease_yearly_costs(spark, data_dir), renewal_scores(spark, data_dir)[0])
 
 
 def controller_migration_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,6 +192,15 @@ def build_chart_reports(
     return spark.createDataFrame(rows, schema)
 
 
+def write_renewal_scores(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Writes the renewal probability of every live lease below ``output_dir/scores``
+    and the model's held-out log loss below ``output_dir/evaluation``."""
+    tables = dict(zip(("scores", "evaluation"), catalog.renewal_scores(spark, data_dir)))
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(os.path.join(output_dir, name))
+    return spark.read.parquet(os.path.join(output_dir, "scores"))
+
+
 # Forms taking (spark, data_dir) ------------------------------------------
 
 
@@ -230,3 +239,8 @@ def chart_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     for metric in _EXPORT_SCHEMAS:
         export_metric(spark, data_dir, metric, export_dir)
     return build_chart_reports(spark, export_dir, os.path.join(folder, "reports"))
+
+
+def renewal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every live lease and writes the model's evaluation next to the scores."""
+    return write_renewal_scores(spark, data_dir, scratch_path(spark, "renewal-scores"))

@@ -8,8 +8,8 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from leaseflow.functions.columns import month_of
-from leaseflow.operators import activity, events, network, propensity, revenue
-from leaseflow.plans import catalog
+from leaseflow.operators import activity, events, network, payments, propensity, revenue
+from leaseflow.plans import catalog, jobs
 from leaseflow.sources import schemas
 from leaseflow.sources.tables import RegistryTables
 
@@ -130,19 +130,32 @@ def test_wallet_clusters_match_union_find_on_tables(spark, sf001):
 
 def test_renewal_model_beats_constant(spark, sf001):
     ev = events.unify_events(RegistryTables.load(spark, sf001))
-    r = propensity.evaluate_renewal_model(ev).first()
+    r = propensity.renewal_scores(ev)[1].first()
     assert r.heldout_terms > 100
     assert r.model_log_loss < r.baseline_log_loss
 
 
-def test_renewal_scores_cover_live_leases(spark, sf001):
-    scores = catalog.renewal_propensity_model(spark, sf001)
+def test_renewal_scores_cover_live_leases(spark, sf001, tmp_path):
+    scores = jobs.write_renewal_scores(spark, sf001, str(tmp_path))
+    evaluation = spark.read.parquet(str(tmp_path / "evaluation")).first()
+    assert evaluation.model_log_loss < evaluation.baseline_log_loss
     live = catalog.active_intervals(spark, sf001).where(
         F.col("end_time") > F.lit("2026-07-01").cast("timestamp")
     )
     assert scores.count() == live.count() == scores.select("name_id").distinct().count()
     bounds = scores.agg(F.min("renewal_probability"), F.max("renewal_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+    renewals = {r.expiry_month: r for r in propensity.expiring_renewal_forecast(scores).collect()}
+    revenue_per_month = payments.renewal_revenue_forecast(catalog.lease_yearly_costs(spark, sf001), scores).collect()
+    chances = defaultdict(list)
+    for r in scores.collect():
+        chances[dt.datetime(r.end_time.year, r.end_time.month, 1)].append(r.renewal_probability)
+    assert set(chances) == set(renewals) == {r.expiry_month for r in revenue_per_month}
+    for r in revenue_per_month:
+        forecast, own = renewals[r.expiry_month], chances[r.expiry_month]
+        assert r.leases == forecast.expirations == len(own)
+        assert abs(forecast.expected_renewals - sum(own)) < 1e-6
+        assert min(own) * r.full_eth - 1e-9 <= r.expected_eth <= max(own) * r.full_eth + 1e-9
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):
