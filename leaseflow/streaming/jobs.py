@@ -1,38 +1,36 @@
 """Structured Streaming versions of the incremental metrics.
 
-The raw tables are read as file streams. Logs arrive late and repeated, so
-every job keeps its state in the checkpoint (repeated logs are dropped
-against the keys seen so far; no watermark is used, because no late data may
-be dropped). Each micro-batch's changed rows go to an idempotent sink: the
-batch writes to its own folder ``updates/batch_id=N`` with overwrite, so a
-batch re-run after a failure replaces its own output and nothing is counted
-twice. The current result is the latest row per key over all batches.
+The raw tables are read as file streams. Logs arrive late and repeated, and no
+late data may be dropped, so no watermark is used. Each micro-batch writes to
+its own folder ``batch_id=N`` with overwrite: a batch that is run again after a
+failure replaces its own output and nothing is counted twice. The newest folder
+below ``result`` is the current result table.
+
+Counts and sums keep the logs seen so far in the stream's checkpoint. First
+times and lease intervals don't change when a log is repeated, so they need
+no stream state: new rows are merged into a table of one row per wallet or
+lease.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from leaseflow import config
-from leaseflow.functions.columns import action_category, add_months, lit_ts, month_of, round_decimal_to_double
+from leaseflow.functions.columns import action_category, add_days, lit_ts, month_of, round_decimal_to_double
 from leaseflow.operators.events import LOG_KEY, align_layout, in_window
-from leaseflow.operators.lifecycle import cumulative
+from leaseflow.operators.lifecycle import active_names_per_month, cumulative
 from leaseflow.sources import schemas
 from leaseflow.sources.tables import read_table
 from leaseflow.session import prepare
-from leaseflow.streaming import interval_state
-
-# The per-name state function runs in Python workers; shipping its module by
-# value means workers need only pandas, not this package.
-cloudpickle.register_pickle_by_value(interval_state)
 
 EVENT_TABLE_NAMES = tuple(schemas.EVENT_TABLES)
 
@@ -65,33 +63,68 @@ def stream_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.join(F.broadcast(versions), "contract_address", "left").drop("contract_address")
 
 
-def _run_to_sink(query_df: DataFrame, out_dir: str, output_mode: str = "update") -> None:
-    """Runs a streaming aggregate until all available input is read.
-
-    Each micro-batch writes its rows to ``updates/batch_id=N``; a retried
-    batch overwrites its own folder.
-    """
-    updates = os.path.join(out_dir, "updates")
+def _run(stream: DataFrame, out_dir: str, folder: str, mode: str, finish: Callable[[DataFrame], DataFrame]) -> None:
+    """Runs a stream until all available input is read; each micro-batch writes
+    ``finish`` of its rows to its own folder below ``folder``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch_id={batch_id}"))
+        finish(batch).write.mode("overwrite").parquet(os.path.join(out_dir, folder, f"batch_id={batch_id}"))
 
-    q = (
-        query_df.writeStream.outputMode(output_mode)
+    query = (
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    query.awaitTermination()
+
 
+def _newest(spark: SparkSession, folder: str) -> int:
+    """The last batch written below a folder; -1 if there is none."""
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException:
+        return -1
+    return max(int(re.search(r"batch_id=(\d+)", file)[1]) for file in files)
 
-def latest_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The latest row per key over all batches written by ``_run_to_sink``."""
-    upd = spark.read.parquet(os.path.join(out_dir, "updates"))
-    values = [c for c in upd.columns if c not in keys and c != "batch_id"]
-    latest = upd.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+def current_result(spark: SparkSession, out_dir: str, folder: str = "result") -> DataFrame:
+    """The result table as of the last batch."""
+    path = os.path.join(out_dir, folder)
+    return spark.read.parquet(os.path.join(path, f"batch_id={_newest(spark, path)}"))
+
+
+def _run_totals(totals: DataFrame, out_dir: str, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keeps a small table of totals current; each micro-batch writes all of it."""
+    _run(totals, out_dir, "result", "complete", finish)
+    return current_result(totals.sparkSession, out_dir)
+
+
+def _run_merged(
+    rows: DataFrame,
+    out_dir: str,
+    merge: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Keeps a large table of merged rows current, and the result made from it.
+
+    ``merge`` reduces rows to fewer rows of the same columns, and may be applied
+    again to its own output with new rows. Rows that are already merged aren't
+    read again.
+    """
+    spark, path = rows.sparkSession, os.path.join(out_dir, "updates")
+    _run(rows, out_dir, "updates", "append", merge)
+    last, done = _newest(spark, path), _newest(spark, os.path.join(out_dir, "merged"))
+    if last > done:
+        new = spark.read.parquet(path).where(F.col("batch_id") > done).drop("batch_id")
+        if done >= 0:
+            new = new.unionByName(current_result(spark, out_dir, "merged"))
+        merge(new).write.mode("overwrite").parquet(os.path.join(out_dir, "merged", f"batch_id={last}"))
+    if last > _newest(spark, os.path.join(out_dir, "result")):
+        result = finish(current_result(spark, out_dir, "merged"))
+        result.write.mode("overwrite").parquet(os.path.join(out_dir, "result", f"batch_id={last}"))
+    return current_result(spark, out_dir)
 
 
 def _ensure_state_store(spark: SparkSession) -> None:
@@ -113,8 +146,7 @@ def streaming_actions_per_month(spark: SparkSession, data_dir: str, out_dir: str
         month_of("event_time").alias("month"),
         action_category("kind", "premium_wei").alias("category"),
     ).agg(F.count(F.lit(1)).cast("long").alias("actions"))
-    _run_to_sink(agg, out_dir)
-    return latest_updates(spark, out_dir, ["month", "category"])
+    return _run_totals(agg, out_dir, lambda totals: totals)
 
 
 # First-time wallets -------------------------------------------------------
@@ -123,19 +155,20 @@ def streaming_actions_per_month(spark: SparkSession, data_dir: str, out_dir: str
 def streaming_new_wallets_per_month(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """First-time wallets per month kept current as logs stream in.
 
-    The state is each wallet's earliest event time; a late earlier event
-    moves the wallet to its month. Repeated logs cannot change a minimum.
+    Each wallet's earliest event time is kept; a late earlier event moves the
+    wallet to its month. Repeated logs cannot change a minimum.
     """
     prepare(spark)
-    _ensure_state_store(spark)
-    ev = stream_raw_events(spark, data_dir).where(F.col("wallet").isNotNull())
-    firsts = ev.groupBy("wallet").agg(F.min("event_time").alias("first_time"))
-    _run_to_sink(firsts, out_dir)
-    wallets = latest_updates(spark, out_dir, ["wallet"])
-    monthly = wallets.groupBy(month_of("first_time").alias("month")).agg(
-        F.count(F.lit(1)).cast("long").alias("new_wallets")
-    )
-    return cumulative(monthly, "new_wallets", "month", "cumulative_wallets")
+    rows = stream_raw_events(spark, data_dir).where(F.col("wallet").isNotNull()).select("wallet", "event_time")
+
+    def earliest(times: DataFrame) -> DataFrame:
+        return times.groupBy("wallet").agg(F.min("event_time").alias("event_time"))
+
+    def monthly(wallets: DataFrame) -> DataFrame:
+        months = wallets.groupBy(month_of("event_time").alias("month")).agg(F.count(F.lit(1)).alias("new_wallets"))
+        return cumulative(months, "new_wallets", "month", "cumulative_wallets")
+
+    return _run_merged(rows, out_dir, earliest, monthly)
 
 
 # Token revenue ------------------------------------------------------------
@@ -172,16 +205,12 @@ def streaming_token_revenue_per_month(spark: SparkSession, data_dir: str, out_di
         F.sum(F.when(reg, F.col("premium_wei"))).alias("premium_wei"),
         F.sum(F.when(ren, F.col("base_wei"))).alias("renewal_wei"),
     )
-    _run_to_sink(agg, out_dir)
-    latest = latest_updates(spark, out_dir, ["month"])
     zero = F.lit(0).cast("decimal(38,0)")
-    return latest.select(
-        "month",
-        *[
-            F.coalesce(F.col(c), zero).cast("decimal(38,0)").alias(c)
-            for c in ("registration_wei", "premium_wei", "renewal_wei")
-        ],
-    )
+    amounts = [
+        F.coalesce(F.col(c), zero).cast("decimal(38,0)").alias(c)
+        for c in ("registration_wei", "premium_wei", "renewal_wei")
+    ]
+    return _run_totals(agg, out_dir, lambda totals: totals.select("month", *amounts))
 
 
 # Ledger revenue -----------------------------------------------------------
@@ -191,7 +220,7 @@ def streaming_ledger_revenue(spark: SparkSession, data_dir: str, out_dir: str) -
     """Monthly ledger revenue kept current as accounting lines stream in.
 
     Identical lines are separate entries, so nothing is deduplicated; the
-    state holds exact decimal sums and rounding happens when reading.
+    state holds exact decimal sums, which are rounded when the result is written.
     """
     prepare(spark)
     lines = stream_table(spark, data_dir, "ledger_entries")
@@ -207,33 +236,32 @@ def streaming_ledger_revenue(spark: SparkSession, data_dir: str, out_dir: str) -
     agg = kept.groupBy(month_of("period").alias("month"), label.alias("category")).agg(
         F.sum("amount").alias("usd"), F.sum("token_amount").alias("eth")
     )
-    _run_to_sink(agg, out_dir)
-    latest = latest_updates(spark, out_dir, ["month", "category"])
-    return latest.select(
-        "month",
-        "category",
+    rounded = [
         round_decimal_to_double("usd", 2).alias("revenue_usd"),
         round_decimal_to_double("eth", 6).alias("revenue_eth"),
-    )
+    ]
+    return _run_totals(agg, out_dir, lambda totals: totals.select("month", "category", *rounded))
 
 
 # Active names -------------------------------------------------------------
 
-_INTERVAL_STATE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("lasts", T.ArrayType(T.LongType())),
-        T.StructField("ends", T.ArrayType(T.LongType())),
-    ]
-)
 
-_INTERVAL_OUT = T.StructType(
-    [
-        T.StructField("name_id", T.BinaryType()),
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("ends", T.ArrayType(T.LongType())),
-    ]
-)
+def merge_intervals(spans: DataFrame, grace_days: int = config.GRACE_DAYS) -> DataFrame:
+    """Lease intervals of each name from events and earlier intervals.
+
+    Reads ``name_id``, ``start_time`` and ``end_time``; an event runs from its
+    time to its expiry. A span opens an interval when it starts later than the
+    grace period after every earlier end. Spans that start together share one. A
+    later event can only join intervals, never split them, so merging in
+    steps gives the same intervals as merging all events at once.
+    """
+    name = Window.partitionBy("name_id").orderBy("start_time", "end_time")
+    earlier_end = F.max("end_time").over(name.rowsBetween(Window.unboundedPreceding, -1))
+    together = F.coalesce(F.lag("start_time").over(name) == F.col("start_time"), F.lit(False))
+    opens = (earlier_end.isNull() | (add_days(earlier_end, grace_days) < F.col("start_time"))) & ~together
+    numbered = spans.withColumn("opens", opens.cast("int")).withColumn("interval_id", F.sum("opens").over(name))
+    merged = numbered.groupBy("name_id", "interval_id")
+    return merged.agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")).drop("interval_id")
 
 
 def streaming_active_names(
@@ -245,51 +273,18 @@ def streaming_active_names(
 ) -> DataFrame:
     """The active-name series kept current as logs stream in.
 
-    The state per name is its list of lease intervals (a few numbers per
-    interval, not its whole history). Each batch emits the changed names'
-    interval lists; the series is rebuilt from the latest list per name, so
-    a late renewal that merges two intervals rewrites past months.
+    The lease intervals of each name are kept, not its whole history. A late
+    renewal that joins two intervals rewrites past months. All runs into one
+    ``out_dir`` take the same ``as_of`` and ``grace_days``.
     """
     prepare(spark)
-    _ensure_state_store(spark)
-    ev = (
-        stream_raw_events(spark, data_dir)
-        .dropDuplicates(LOG_KEY)
-        .where(F.col("event_time") <= lit_ts(as_of))
-        .select(
-            "name_id",
-            F.unix_micros("event_time").alias("t"),
-            F.unix_micros("expires_at").alias("e"),
-        )
-    )
-    grace_us = grace_days * 86_400_000_000
-    per_name = ev.groupBy("name_id").applyInPandasWithState(
-        interval_state.interval_updater(grace_us),
-        outputStructType=_INTERVAL_OUT,
-        stateStructType=_INTERVAL_STATE,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    _run_to_sink(per_name, out_dir)
-    names = latest_updates(spark, out_dir, ["name_id"])
-    intervals = names.select(
-        "name_id", F.inline(F.arrays_zip(F.col("starts").alias("s"), F.col("ends").alias("e")))
-    ).select(
-        F.timestamp_micros("s").alias("start_time"),
-        F.timestamp_micros("e").alias("end_time"),
-    )
-    deltas = intervals.select(
-        F.inline(
-            F.array(
-                F.struct(month_of("start_time").alias("month"), F.lit(1).alias("delta")),
-                F.struct(add_months(month_of("end_time"), 1).alias("month"), F.lit(-1).alias("delta")),
-            )
-        )
+    until = F.col("event_time") <= lit_ts(as_of)
+    spans = stream_raw_events(spark, data_dir).where(until).select(
+        "name_id", F.col("event_time").alias("start_time"), F.col("expires_at").alias("end_time")
     )
-    monthly = (
-        deltas.groupBy("month")
-        .agg(F.sum("delta").cast("long").alias("net_change"))
-        .where(F.col("month") <= lit_ts(as_of))
+    return _run_merged(
+        spans,
+        out_dir,
+        lambda rows: merge_intervals(rows, grace_days),
+        lambda intervals: active_names_per_month(intervals, as_of),
     )
-    w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return monthly.select("month", "net_change", F.sum("net_change").over(w).cast("long").alias("cumulative_active"))

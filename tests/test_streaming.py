@@ -1,16 +1,15 @@
 """Streaming jobs: restarts from the checkpoint, late and repeated logs."""
 
 import os
+import random
 import tempfile
+from collections import defaultdict
 
 import pyarrow.parquet as pq
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
-from leaseflow.operators import activity, events, lifecycle
-from leaseflow.sources.tables import RegistryTables
+from leaseflow.operators import activity, ledger, lifecycle, revenue
 from leaseflow.streaming import jobs
-from leaseflow.streaming.interval_state import insert_event
 
 import oracle
 
@@ -34,65 +33,71 @@ def _batch_intervals(events_list, grace):
     return [(s, en) for s, _, en in out]
 
 
-@settings(max_examples=300, deadline=None)
-@given(
-    st.lists(
-        st.tuples(st.integers(0, 2000), st.integers(-50, 400)),
-        min_size=1,
-        max_size=12,
-    ),
-    st.randoms(),
-)
-def test_incremental_intervals_match_full_pass(raw, rnd):
-    evs = [(t, t + d) for t, d in raw]
-    order = list(evs)
-    rnd.shuffle(order)
-    state = []
-    for t, e in order:
-        state = insert_event(state, t, e, GRACE)
-    assert [(s, en) for s, _, en in state] == _batch_intervals(evs, GRACE)
-
-
-def _stage_half(src_dir: str, dst_dir: str, table: str, part: int) -> None:
+def test_intervals_merged_in_steps_match_full_pass(spark):
+    """Random histories, some with terms that end before they start."""
+    rnd = random.Random(7)
+    histories = [
+        [(t, t + rnd.randint(-50, 400)) for t in rnd.choices(range(2000), k=rnd.randint(1, 12))] for _ in range(400)
+    ]
+    rows = [(name, t, e, rnd.randrange(3)) for name, history in enumerate(histories) for t, e in history]
+    day = "date_add(date '2020-01-01', {}) :: timestamp"
+    spans = spark.createDataFrame(rows, "name_id int, t int, e int, step int").selectExpr(
+        "name_id", f"{day.format('t')} AS start_time", f"{day.format('e')} AS end_time", "step"
+    )
+    merged = spans.where("false").drop("step")
+    for step in range(3):
+        merged = jobs.merge_intervals(merged.unionByName(spans.where(f"step = {step}").drop("step")), GRACE)
+    got = defaultdict(list)
+    for name, start, end in merged.selectExpr(
+        "name_id", "datediff(start_time, '2020-01-01')", "datediff(end_time, '2020-01-01')"
+    ).collect():
+        got[name].append((start, end))
+    for name, history in enumerate(histories):
+        assert sorted(got[name]) == _batch_intervals(history, GRACE), history
+
+
+def _stage_half(src_dir: str, dst_dir: str, table: str, part: int, repeats: int) -> None:
     """Writes the first (part 0) or second (part 1) half of a table as one
-    file of the folder ``<table>.parquet``; the second half also repeats the
-    first half's last rows, as a late, repeated delivery."""
+    file of the folder ``<table>.parquet``; the second half also repeats some of
+    the first half's last rows, as a late, repeated delivery."""
     t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
     folder = os.path.join(dst_dir, f"{table}.parquet")
     os.makedirs(folder, exist_ok=True)
     half = t.num_rows // 2
-    piece = t.slice(0, half) if part == 0 else t.slice(max(half - 5, 0))
+    piece = t.slice(0, half) if part == 0 else t.slice(max(half - repeats, 0))
     pq.write_table(piece, os.path.join(folder, f"part-{part}.parquet"))
 
 
-def test_streaming_actions_restart_counts_once(spark, tiny):
+STREAMS = {
+    "streaming_actions_per_month": activity.ACTIONS_PER_MONTH_SQL,
+    "streaming_new_wallets_per_month": activity.NEW_WALLETS_PER_MONTH_SQL,
+    "streaming_token_revenue_per_month": revenue.MONTHLY_TOKEN_REVENUE_SQL,
+    "streaming_active_names": lifecycle.ACTIVE_NAMES_PER_MONTH_SQL,
+    "streaming_ledger_revenue": ledger.LEDGER_REVENUE_PER_MONTH_SQL,
+}
+EVENT_TABLES = ["registered_legacy", "registered_v4", "registered_v5", "renewed_legacy", "renewed_v5"]
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_restarts_without_loss_or_double_counting(spark, odd_dir, name):
     staged = tempfile.mkdtemp(prefix="leaseflow-stream-in-")
     out = tempfile.mkdtemp(prefix="leaseflow-stream-out-")
     os.symlink(
-        os.path.join(tiny, "registrar_controllers.parquet"),
+        os.path.join(odd_dir, "registrar_controllers.parquet"),
         os.path.join(staged, "registrar_controllers.parquet"),
     )
-    tables = ["registered_legacy", "registered_v4", "registered_v5", "renewed_legacy", "renewed_v5"]
-    for name in tables:
-        _stage_half(tiny, staged, name, 0)
-    first = jobs.streaming_actions_per_month(spark, staged, out)
-    assert sum(r.actions for r in first.collect()) > 0
+    # Ledger lines have no key, so a repeated line is another entry.
+    tables = ["ledger_entries"] if "ledger" in name else [*EVENT_TABLES, "renewed_v4_curated"]
+    for table in tables:
+        _stage_half(odd_dir, staged, table, 0, 0)
+    first = getattr(jobs, name)(spark, staged, out).collect()
+    assert first
     # The second halves arrive after the first run; the restart picks them
     # up from the checkpoint without counting the first half again.
-    for name in tables:
-        _stage_half(tiny, staged, name, 1)
-    got = jobs.streaming_actions_per_month(spark, staged, out)
-    want = activity.actions_per_month(events.unify_events(RegistryTables.load(spark, tiny)))
-    assert sorted(got.collect()) == sorted(want.collect())
-
-
-def test_streaming_active_names_matches_batch(spark, tiny):
-    out = tempfile.mkdtemp(prefix="leaseflow-stream-active-")
-    got = jobs.streaming_active_names(spark, tiny, out)
-    assert oracle.compare(got, tiny, lifecycle.ACTIVE_NAMES_PER_MONTH_SQL) == []
-
-
-def test_streaming_wallets_matches_batch(spark, odd_dir):
-    out = tempfile.mkdtemp(prefix="leaseflow-stream-wallets-")
-    got = jobs.streaming_new_wallets_per_month(spark, odd_dir, out)
-    assert oracle.compare(got, odd_dir, activity.NEW_WALLETS_PER_MONTH_SQL) == []
+    for table in tables:
+        _stage_half(odd_dir, staged, table, 1, 0 if "ledger" in name else 5)
+    got = getattr(jobs, name)(spark, staged, out)
+    assert oracle.compare(got, odd_dir, STREAMS[name]) == []
+    assert sorted(jobs.current_result(spark, out).collect()) == sorted(got.collect())
+    # Nothing new: the result stays.
+    assert sorted(getattr(jobs, name)(spark, staged, out).collect()) == sorted(got.collect())
