@@ -162,8 +162,8 @@ def referrer_revenue_per_month(registered_v5: DataFrame, renewed_v5: DataFrame)
     month, exact in wei.
 
     Only version-5 controllers log a referrer, so the two version-5 tables
-    are read directly. Copies of a log are dropped on the log key first (a
-    shuffle spread evenly by transaction hash); the grouping on month and
+    are read directly. Copies of a log are dropped first (a shuffle spread evenly
+    by transaction hash); the grouping on month and
     referrer then combines map-side, so a referrer behind a large share of
     all logs, such as the empty referrer, leaves one partial row per task
     before its shuffle. ``referrer`` is the lower-case 0x hex address, NULL
@@ -190,7 +190,7 @@ def referrer_revenue_per_month(registered_v5: DataFrame, renewed_v5: DataFrame)
         F.col("cost").cast(wei).alias("_ren"),
         F.lit(0).alias("_is_reg"),
     )
-    logs = regs.unionByName(rens).dropDuplicates(["evt_tx_hash", "evt_index"])
+    logs = regs.unionByName(rens).distinct()
     referrer = F.when(F.col("referrer").isNotNull(), F.concat(F.lit("0x"), F.lower(F.hex("referrer"))))
     g = logs.groupBy(month_of("evt_block_time").alias("month"), referrer.alias("referrer")).agg(
         F.sum("_is_reg").cast("long").alias("registrations"),

@@ -17,9 +17,9 @@ from pyspark.sql.utils import AnalysisException
 
 from leaseflow import config
 from leaseflow.functions.columns import lit_ts
-from leaseflow.operators import reports
+from leaseflow.operators import activity, events, ledger, lifecycle, reports, revenue
 from leaseflow.plans import catalog
-from leaseflow.session import prepare, scratch_path
+from leaseflow.session import prepare, scratch_path, write_scratch
 from leaseflow.sources import exports, ingest, schemas
 from leaseflow.sources.tables import RegistryTables
 
@@ -36,13 +36,6 @@ REFRESH_METRICS = (
     "premium_proportion",
 )
 
-_AS_OF_METRICS = {
-    "active_names_per_month",
-    "renewal_rate_per_month",
-    "upcoming_expirations",
-}
-
-
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     try:
@@ -79,6 +72,30 @@ def read_metric(spark: SparkSession, output_dir: str, metric: str, as_of: _dt.da
     return spark.read.parquet(os.path.join(path, published))
 
 
+def monthly_metrics(tables: RegistryTables, as_of: _dt.datetime) -> dict[str, DataFrame]:
+    """The nine monthly metrics, all from one event log and one table of leases.
+
+    Both are written to the shared folder first: each is the costly part of
+    several metrics.
+    """
+    log = write_scratch(events.unify_events(tables, by_name=True), "event-log")
+    intervals = write_scratch(lifecycle.active_intervals(log, as_of), "lease-intervals")
+    payments = events.splice_corrections(log, tables.curated)
+    return {
+        "actions_per_month": activity.actions_per_month(log),
+        "revenue_usd_by_category": revenue.revenue_usd_by_category(
+            revenue.monthly_token_revenue(payments), revenue.monthly_avg_price(tables.prices)
+        ),
+        "active_names_per_month": lifecycle.active_names_per_month(intervals, as_of),
+        "new_wallets_per_month": activity.new_wallets_per_month(activity.first_seen_wallets(log)),
+        "renewal_rate_per_month": lifecycle.renewal_rate_per_month(lifecycle.score_terms(log, as_of)),
+        "upcoming_expirations": lifecycle.upcoming_expirations(intervals, as_of),
+        "ledger_revenue_per_month": ledger.ledger_revenue_per_month(tables.ledger),
+        "ledger_revenue_by_account": ledger.ledger_revenue_by_account(tables.ledger),
+        "premium_proportion": revenue.premium_proportion(log),
+    }
+
+
 def metrics_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -95,17 +112,18 @@ def metrics_refresh(
     row per metric with its row count.
     """
     prepare(spark)
-    counts = []
     source = f"input={input_id(spark, data_dir)}"
-    for metric in REFRESH_METRICS:
-        folder = metric_path(output_dir, metric, as_of)
-        path = os.path.join(folder, source)
-        if not _committed(spark, path):
-            fn = getattr(catalog, metric)
-            df = fn(spark, data_dir, as_of) if metric in _AS_OF_METRICS else fn(spark, data_dir)
-            df.withColumn("as_of", lit_ts(as_of)).write.mode("overwrite").parquet(path)
+    paths = {metric: os.path.join(metric_path(output_dir, metric, as_of), source) for metric in REFRESH_METRICS}
+    missing = [metric for metric, path in paths.items() if not _committed(spark, path)]
+    computed = monthly_metrics(RegistryTables.load(spark, data_dir), as_of) if missing else {}
+    for metric in missing:
+        rows = computed[metric]
+        rows = rows.orderBy(*rows.columns[:2]).withColumn("as_of", lit_ts(as_of))
+        rows.write.mode("overwrite").parquet(paths[metric])
+    counts = []
+    for metric, path in paths.items():
         name = spark.createDataFrame([(source,)], "name string")
-        name.coalesce(1).write.mode("overwrite").text(os.path.join(folder, "published"))
+        name.coalesce(1).write.mode("overwrite").text(os.path.join(os.path.dirname(path), "published"))
         counts.append((metric, spark.read.parquet(path).count()))
     schema = T.StructType(
         [

@@ -57,19 +57,22 @@ def registry_event_ingest(tables: RegistryTables, output_dir: str) -> DataFrame:
     """Writes the canonical event table and its quarantine below ``output_dir``.
 
     Returns the written event table read back (columns of the canonical log).
-    The event table is partitioned by the UTC month of the event, so a late
-    row lands in the folder of its event time, never of its arrival.
     """
     good, bad = validate_event_tables(tables)
-    events = dedupe_logs(good).withColumn("event_month", F.date_format(month_of("event_time"), "yyyy-MM"))
-    # Files follow the data: months with few logs get one, large ones are split.
-    events = events.hint("rebalance", "event_month")
     events_path = os.path.join(output_dir, "events")
-    quarantine_path = os.path.join(output_dir, "quarantine")
-    events.write.mode("overwrite").partitionBy("event_month").parquet(events_path)
-    bad.dropDuplicates().write.mode("overwrite").parquet(quarantine_path)
-    spark = events.sparkSession
-    return spark.read.parquet(events_path).select(*EVENT_COLUMNS)
+    write_event_table(dedupe_logs(good), events_path)
+    bad.dropDuplicates().write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
+    return read_event_table(good.sparkSession, events_path)
+
+
+def write_event_table(events: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Writes canonical logs by the UTC month of the event.
+
+    A late log lands in the folder of its event time, never of its arrival.
+    Files follow the data: months with few logs get one, large ones are split.
+    """
+    months = events.select(*EVENT_COLUMNS, F.date_format(month_of("event_time"), "yyyy-MM").alias("event_month"))
+    months.hint("rebalance", "event_month").write.mode(mode).partitionBy("event_month").parquet(path)
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
@@ -77,21 +80,23 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 
-def upsert_event_log(existing: DataFrame, batch: DataFrame, output_path: str) -> DataFrame:
-    """Merges a batch of canonical logs into an existing log and writes it.
+def upsert_event_log(batch: DataFrame, path: str) -> DataFrame:
+    """Merges a batch of canonical logs into the event table at ``path``.
 
     Each log (evt_tx_hash, evt_index) is stored once; a log already present
     keeps its stored values, so re-applying a batch, or applying batches in
     another order, gives the same table. The log key alone decides, so a log that
     is sent again with another time is no new log.
+
+    Only new logs are written; stored files stay as they are. Of the stored logs only
+    the keys are read, and first reduced to those of the batch, so that a small
+    batch never shuffles the table. Returns the merged table.
     """
-    month_col = F.date_format(month_of("event_time"), "yyyy-MM")
-    old = existing.select(*EVENT_COLUMNS).withColumn("event_month", month_col)
-    new = batch.select(*EVENT_COLUMNS).dropDuplicates(LOG_KEY).withColumn("event_month", month_col)
-    added = new.join(old.select(*LOG_KEY), LOG_KEY, "left_anti")
-    merged = old.unionByName(added).hint("rebalance", "event_month")
-    merged.write.mode("overwrite").partitionBy("event_month").parquet(output_path)
-    return read_event_table(existing.sparkSession, output_path)
+    spark = batch.sparkSession
+    new = batch.select(*EVENT_COLUMNS).dropDuplicates(LOG_KEY)
+    known = read_event_table(spark, path).select(*LOG_KEY).join(new.select(*LOG_KEY), LOG_KEY, "left_semi")
+    write_event_table(new.join(known, LOG_KEY, "left_anti"), path, "append")
+    return read_event_table(spark, path)
 
 
 PRICE_QUARANTINE_REASON = "unusable_price"

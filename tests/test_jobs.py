@@ -86,8 +86,7 @@ def test_metrics_refresh_resumes_and_follows_its_input(spark, tiny, odd_dir, wor
     for metric in jobs.REFRESH_METRICS:
         stored = jobs.read_metric(spark, workdir, metric, as_of)
         assert {r.as_of for r in stored.select("as_of").collect()} <= {dt.datetime(2026, 7, 1)}
-        fn = getattr(catalog, metric)
-        want = fn(spark, tiny, as_of) if metric in jobs._AS_OF_METRICS else fn(spark, tiny)
+        want = getattr(catalog, metric)(spark, tiny)
         assert sorted(map(str, stored.drop("as_of").collect())) == sorted(map(str, want.collect())), metric
     # A stop part-way: one result was never finished.
     folder = jobs.metric_path(workdir, "premium_proportion", as_of)
@@ -172,19 +171,18 @@ def test_upsert_is_idempotent(spark, tiny, workdir):
 
     log = ev.unify_events(t)
     cut = F.col("event_time") < F.lit("2023-01-01").cast("timestamp")
-    existing_path = os.path.join(workdir, "existing")
-    log.where(cut).write.parquet(existing_path)
-    existing = ingest.read_event_table(spark, existing_path)
+    path = os.path.join(workdir, "log")
+    ingest.write_event_table(log.where(cut), path)
+    stored = set(spark.read.parquet(path).inputFiles())
     batch = ev.union_layouts(t)
-    once = ingest.upsert_event_log(existing, batch, os.path.join(workdir, "m1"))
-    twice = ingest.upsert_event_log(once, batch, os.path.join(workdir, "m2"))
-    key = ["evt_tx_hash", "evt_index"]
-    assert once.count() == log.count() == twice.count()
-    assert once.join(log, key, "left_anti").count() == 0
-    # The same logs sent again with another time are no new logs.
+    once = ingest.upsert_event_log(batch, path)
+    assert stored < set(once.inputFiles())
+    assert once.count() == log.count() and once.exceptAll(log).count() == 0
+    # The same logs sent again, as they are or with another time, are no new logs.
     moved = batch.withColumn("event_time", F.col("event_time") + F.expr("INTERVAL 40 DAYS"))
-    again = ingest.upsert_event_log(once, moved, os.path.join(workdir, "m3"))
-    assert again.exceptAll(once).count() == 0 and again.count() == once.count()
+    for again in (batch, moved):
+        assert ingest.upsert_event_log(again, path).exceptAll(log).count() == 0
+        assert ingest.read_event_table(spark, path).count() == log.count()
 
 
 def test_ledger_sums_are_rounded_half_up_to_eight_decimals(spark):
