@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 #: Texts are cut where a tokenizer ends a token whatever follows: before a space
 #: or line feed after anything but white space, and before a punctuation mark
@@ -53,6 +53,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.widths = self._widths()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -61,7 +62,7 @@ class Encoder:
         the last. ``end_id`` follows each text; null has that alone."""
         cut = parts(texts)
         coded = cut.values.dictionary_encode()
-        found = self._ids(coded.dictionary.to_pylist())
+        found = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         flat, sizes = np.frombuffer(b"".join(found), "<i4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
         chosen = coded.indices.to_numpy()
         counts = sizes[chosen]
@@ -89,25 +90,52 @@ class Encoder:
             found[k] = self.known[wanted[k]]
         return found
 
+    def _widths(self) -> np.ndarray | None:
+        """How many bytes of text each id stands for, if it always stands for the
+        same: in a byte-level vocabulary a token has one character for each byte."""
+        if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        widths[[*vocabulary.values()]] = [*map(len, vocabulary)]
+        return widths
+
     def _learn(self, new: list[str]) -> None:
         """Encodes parts and remembers their ids.
 
-        Most parts are a space and a word. They are encoded as one text with a
-        separator between them, which is faster than many texts.
+        Most parts are a space and a word. They are encoded as one text, which is
+        faster than many texts.
         """
         words = [x for x in new if x[:1] == " " and SEPARATOR[-1] not in x and not x[-1].isspace()]
-        mark = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        if words and len(mark) == 1:
-            found = self.tokenizer.encode_batch_fast([SEPARATOR.join(words)], add_special_tokens=False)[0]
-            ids = np.array(found.ids, "<i4")
-            raw, start = ids.tobytes(), 0
-            for part, end in zip(words, [*(4 * np.flatnonzero(ids == mark[0])).tolist(), len(raw)], strict=True):
-                self.known[part] = raw[start:end]
-                start = end + 4
+        if words and (found := self._joined(words)):
+            self.known.update(zip(words, found, strict=True))
             new = [x for x in new if x not in self.known]
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[part] = array("i", found.ids).tobytes()
 
+    def _joined(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, encoded as one text; none if they can't be told apart.
+
+        Where ids have no fixed widths, a separator stands between the words.
+        """
+        mark = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        if self.widths is None and len(mark) != 1:
+            return []
+        text = (SEPARATOR if self.widths is None else "").join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+        if self.widths is None:
+            marks = np.flatnonzero(ids == mark[0])
+            starts, ends = np.append(0, marks + 1), np.append(marks, len(ids))
+        else:
+            reached = self.widths[ids].cumsum()
+            wanted = pc.binary_length(pa.array(words, pa.string())).to_numpy().cumsum(dtype=np.int64)
+            if reached[-1] != wanted[-1] or not np.isin(wanted, reached, assume_unique=True).all():
+                return []
+            ends = np.searchsorted(reached, wanted) + 1
+            starts = np.append(0, ends[:-1])
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist())]
+
 
 @cache
 def encoder(path: str) -> Encoder:
