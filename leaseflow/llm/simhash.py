@@ -21,11 +21,12 @@ from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from leaseflow.llm.batches import documents, slices, utf8
+from leaseflow.llm.batches import documents, slices, text_key, utf8
 from leaseflow.operators.network import connected_components
 from leaseflow.session import write_scratch
 
@@ -97,13 +98,16 @@ def representatives(values: Iterable[int], radius: int) -> dict[int, int]:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``docs`` with the fingerprint ``mark`` in place of ``text``."""
+    kept = docs.drop("text").schema
+    names = kept.names
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             marks = np.array([fingerprint(x, shingle_words) for x in utf8(batch["text"])], np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "mark": pa.array(marks.view(np.int64))})
+            yield pa.record_batch({name: batch[name] for name in names} | {"mark": pa.array(marks.view(np.int64))})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, mark long")
+    return docs.mapInArrow(run, StructType([*kept.fields, StructField("mark", LongType())]))
 
 
 def _links(marks: DataFrame, max_bits: int) -> DataFrame:
@@ -134,6 +138,13 @@ def _links(marks: DataFrame, max_bits: int) -> DataFrame:
     return shards.mapInArrow(run, "child long, parent long").select(high.alias("child"), low.alias("parent"))
 
 
+def _placed(marks: DataFrame, max_bits: int) -> DataFrame:
+    """``marks`` with each fingerprint's ``centre``, the same for a whole component."""
+    stars = connected_components(_links(marks, max_bits))
+    joined = marks.join(stars, marks["mark"] == stars["child"], "left")
+    return joined.select(*marks.columns, F.coalesce("parent", "mark").alias("centre"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Each document's fingerprint and component.
 
@@ -146,10 +157,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     marked = write_scratch(_fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
     marks = marked.groupBy("mark").agg(F.min("doc_id").alias("first_id"))
-    stars = connected_components(_links(marks, max_bits))
-    placed = marks.join(stars, marks["mark"] == stars["child"], "left").select(
-        "mark", "first_id", F.coalesce("parent", "mark").alias("centre")
-    )
+    placed = _placed(marks, max_bits)
     smallest = placed.groupBy("centre").agg(F.min("first_id").alias("component_id"))
     components = write_scratch(placed.join(smallest, "centre").select("mark", "component_id"), "components")
     return marked.join(components, "mark").select(
@@ -158,14 +166,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without near duplicates: of each component, the row with
-    the smallest doc_id stays, once if it is repeated. Columns stay as they are."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("row.text")))
-    kept = rows.join(keep, rows["id"].eqNullSafe(keep["id"]), "left_semi").withColumn("nth", first)
-    return kept.where("nth = 1").select("row.*")
+    """The documents without near duplicates: one row of each component.
+
+    The row with the smallest doc_id stays, and one without a doc_id only if no
+    other is in the component. Of different texts with that doc_id, the one with the
+    smallest digest stays; of rows equal in both, any one. Columns stay as they are.
+    """
+    # Within a struct, null equals null.
+    key = {"id": F.struct("doc_id"), "digest": text_key(F.col("text"))}
+    marked = _fingerprints(docs.select("doc_id", key["digest"].alias("digest"), "text"), shingle_words)
+    row_key = F.struct(F.col("doc_id").isNull().alias("last"), F.struct("doc_id").alias("id"), "digest")
+    marks = write_scratch(marked.groupBy("mark").agg(F.min(row_key).alias("first")), "fingerprints")
+    first = _placed(marks, max_bits).groupBy("centre").agg(F.min("first").alias("first"))
+    # Copies go before the join, so that a row repeated very often is never gathered in one task.
+    rows = docs.select(*[value.alias(name) for name, value in key.items()], F.struct("*").alias("row"))
+    return rows.dropDuplicates([*key]).join(first.select("first.id", "first.digest"), [*key], "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

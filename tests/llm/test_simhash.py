@@ -62,5 +62,13 @@ def test_one_of_each_keeps_columns_and_one_row(spark, docs):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 7, None]
 
 
+def test_one_of_each_tells_texts_apart_without_unique_ids(docs):
+    first, second, third, fourth = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    rows = [(None, first), (None, second), (None, second), (5, third), (5, fourth), (5, fourth), (4, third), (None, fourth)]
+    kept = simhash.one_of_each(docs(rows)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, first), (None, second), (4, third), (5, fourth)], key=str)
+
+
 def test_empty_table(docs):
     assert simhash.near_duplicates(docs([])).collect() == []
+    assert simhash.one_of_each(docs([])).collect() == []
