@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaseflow.llm.batches import SLICE_ROWS, documents, slices, utf8
+from leaseflow.llm.batches import SLICE_ROWS, documents, slices, text_key, utf8
 
 WORD_SLOTS = 1 << 16
 #: Each statistic has this many buckets.
@@ -135,8 +135,9 @@ def learn(docs: DataFrame, labels: DataFrame, max_samples: int = 8000) -> Factor
     """Fits the scorer to labelled documents that aren't held out.
 
     At most ``max_samples`` labels are used, chosen by a hash of their doc_id,
-    so that the features fit the driver however many labels there are. Labels
-    other than 0 and 1 and labels without a document are left out.
+    so that the features fit the driver however many labels there are. Each gives
+    one sample: of texts that share its doc_id, the one with the smallest digest.
+    Labels other than 0 and 1 and labels without a document are left out.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
     chosen = known.groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -151,8 +152,9 @@ def learn(docs: DataFrame, labels: DataFrame, max_samples: int = 8000) -> Factor
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("quality").cast("int"))), "doc_id")
+    texts = texts.groupBy("doc_id", "quality").agg(F.min_by("text", text_key(F.col("text"))).alias("text"))
     shape = f"doc_id {kind}, quality int, slots array<int>, values array<float>"
-    table = texts.select("doc_id", "quality", "text").mapInArrow(run, shape).toArrow().sort_by("doc_id")
+    table = texts.mapInArrow(run, shape).toArrow().sort_by("doc_id")
     samples = [(s.values.to_numpy().astype(np.int64), v.values.to_numpy().astype(float)) for s, v in zip(table["slots"], table["values"])]
     return fit(samples, table["quality"].to_numpy())
 

@@ -41,3 +41,12 @@ def test_odd_rows(spark, docs):
     none = quality.score(rows, labels.limit(0)).collect()
     assert {r.score for r in none} == {0.5}
     assert quality.score(docs([]), labels).count() == 0
+
+
+def test_repeated_documents_give_one_sample_each(spark, docs, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality, "fit", lambda samples, labels: sizes.append((len(samples), len(labels))))
+    ids = [r.id for r in spark.range(20).where(~quality.held_out(F.col("id"))).collect()]
+    rows = docs([(i, f"text {i}") for i in ids] + [(ids[0], "text again")] * 30 + [(ids[0], None)])
+    quality.learn(rows, spark.createDataFrame([(i, i % 2) for i in ids], "doc_id long, quality int"), max_samples=len(ids))
+    assert sizes == [(len(ids), len(ids))]
