@@ -3,12 +3,12 @@
 Assigned passwords and tokens, cloud access keys and long hex strings are
 reported wherever they are. Other parts of a credential are weak: a login name, a
 random-looking string or the url of a service means little alone. Each part has a
-scope, the code points within reach of it, and an interval join over the parts of
-a document tells which roles meet there. A weak identifier needs a secret in its
+scope, the code points within reach of its ends, and an interval join over the parts
+of a document tells which roles meet there. A weak identifier needs a secret in its
 scope, a weak secret needs an identifier, and an endpoint needs both.
 
-Everything runs in Spark's own functions. No pairs of parts are made: the join is
-a window over a range of positions, which only asks whether a role occurs.
+Everything runs in Spark's own functions. No pairs of parts are made: the join only
+asks where the last part of a role before a position ends and the next one starts.
 """
 
 from __future__ import annotations
@@ -85,7 +85,8 @@ def find_secrets(docs: DataFrame, reach: int = 500) -> DataFrame:
 
     Reads ``doc_id`` and ``text``. Returns one row per span: doc_id, digest (of the
     text), number (the kind's place in ``PARTS``), kind, start and stop, in code
-    points with the end exclusive. Matches of one kind don't overlap; those of
+    points with the end exclusive. Parts belong together if at most ``reach`` code
+    points lie between them. Matches of one kind don't overlap; those of
     different kinds may. Texts without credentials, and null ones, have no rows.
     Rows with equal doc_id and text are one document.
     """
@@ -110,9 +111,17 @@ def find_secrets(docs: DataFrame, reach: int = 500) -> DataFrame:
         (F.col("stop") - F.col("step.size")).alias("start"),
         "stop",
     )
-    scope = Window.partitionBy("doc_id", "digest").orderBy("start").rangeBetween(-reach, reach)
-    near = {role: F.max(F.col("role") == role).over(scope) for role in (IDENTIFIER, SECRET)}
-    linked = spans.withColumns({f"near_{role}": near[role] for role in near})
+    # Both windows grow from an end of the text, so a text with many parts takes linear time.
+    parts = Window.partitionBy("doc_id", "digest")
+    before = parts.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = parts.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def near(role: str) -> Column:
+        last_stop = F.max(F.when(F.col("role") == role, F.col("stop"))).over(before)
+        next_start = F.min(F.when(F.col("role") == role, F.col("start"))).over(after)
+        return (F.col("start") - last_stop <= reach) | (next_start - F.col("stop") <= reach)
+
+    linked = spans.withColumns({f"near_{role}": near(role) for role in (IDENTIFIER, SECRET)})
     complete = (
         ~F.col("weak")
         | (F.col("role") == IDENTIFIER) & F.col("near_secret")

@@ -64,5 +64,23 @@ def test_weak_parts_need_company(spark, tmp_path):
     }
 
 
+def test_long_parts_reach_from_their_ends(spark, tmp_path):
+    key = "aB3" + "xYz9" * 200
+    host = "https://db.example.com/" + "x/" * 400
+    far = " word" * 101
+    got = run(
+        spark,
+        tmp_path,
+        [
+            (1, f"{key} login: admin"),
+            (2, f"login: admin {key}"),
+            (3, f"{host} login=admin password=hunter22"),
+            (4, f"{key}{far} login: admin"),
+        ],
+    )
+    kinds = {i: [x.split(":")[0] for x in r.spans.split(",") if x] for i, r in got.items()}
+    assert kinds == {1: ["random", "login"], 2: ["login", "random"], 3: ["endpoint", "login", "assign"], 4: []}
+
+
 def test_empty_table(docs):
     assert secrets.find_secrets(docs([])).collect() == []
