@@ -43,8 +43,8 @@ def drop_common_lines(
     n_lines (before dropping) and n_dropped, which replace columns of these names. A null or
     empty text is one empty line and stays as it is. A document counts once
     for a line it repeats, and rows that share a doc_id count as one document;
-    rows without one count together as one. Repeated rows are repeated in the
-    result. An empty table gives no rows.
+    of the rows without one, each different text counts. Repeated rows are
+    repeated in the result. An empty table gives no rows.
     """
     source = docs.select("doc_id", text_key(F.col("text")).alias("digest"), "text")
     keys = source.select("doc_id", "digest", F.posexplode(_lines(F.col("text"))).alias("at", "line")).select(
@@ -54,8 +54,9 @@ def drop_common_lines(
     hashed = keys.where(F.length("key") >= min_chars).select(
         "doc_id", "digest", "at", F.xxhash64("key").alias("low"), F.xxhash64(F.lit(1), "key").alias("high")
     )
+    text_without_id = F.when(F.col("doc_id").isNull(), F.col("digest")).alias("digest")
     common = write_scratch(
-        hashed.select("low", "high", F.struct("doc_id").alias("document"))
+        hashed.select("low", "high", F.struct("doc_id", text_without_id).alias("document"))
         .distinct()
         .groupBy("low", "high")
         .count()

@@ -52,6 +52,13 @@ def test_repeats_and_clashing_columns(docs):
     assert lines.drop_common_lines(docs([])).count() == 0
 
 
+def test_texts_without_id_count_each(docs):
+    rows = [(None, f"own {i}\nshared") for i in range(9)]
+    assert {r.text for r in lines.drop_common_lines(docs(rows + rows)).collect()} == {t for _, t in rows}
+    got = lines.drop_common_lines(docs([*rows, (None, "own 9\nshared")])).collect()
+    assert sorted(r.text for r in got) == [f"own {i}" for i in range(10)]
+
+
 def test_whole_table(spark, small):
     source = lines.documents(spark, small)
     want = {(i, n, d, hashlib.sha256(t.encode()).hexdigest()) for i, n, d, t in slow([tuple(r) for r in source.select("doc_id", "text").collect()])}
