@@ -122,11 +122,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows:
     score; ties go to the smaller vec_id, and a query with fewer than k partners
     gets them all. A vector is no partner of its own id, nor of queries of another
     length. Queries are sent in blocks of ``block_rows``, and each block meets all
-    vectors. Repeated rows of a vector take part once.
+    vectors. Rows equal in vec_id and vector take part once. Different vectors that
+    share a vec_id all take part: each can be a partner, and each query has its own
+    k rows.
     """
     spark = vectors.sparkSession
-    vectors = write_scratch(vectors.dropDuplicates(["vec_id"]), "vectors")
-    queries = write_scratch(queries.dropDuplicates(["vec_id"]).repartitionByRange("vec_id"), "queries")
+    vectors = write_scratch(vectors.dropDuplicates(["vec_id", "vector"]), "vectors")
+    queries = write_scratch(queries.dropDuplicates(["vec_id", "vector"]).repartitionByRange("vec_id"), "queries")
     first = vectors.limit(SHARD_ROWS).toArrow()
     found = None
     for block in _query_blocks(queries, block_rows):
@@ -134,15 +136,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows:
         found = more if found is None else found.unionByName(more)
     if found is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _query_blocks(queries: DataFrame, block_rows: int) -> Iterator[pa.Table]:
+    """The queries, numbered in ``query``, as several can share a vec_id."""
     rows = []
-    for row in queries.toLocalIterator():
-        rows.append({"vec_id": row.vec_id, "vector": row.vector})
+    for query, row in enumerate(queries.toLocalIterator()):
+        rows.append({"query": query, "vec_id": row.vec_id, "vector": row.vector})
         if len(rows) == block_rows:
             yield pa.Table.from_pylist(rows)
             rows = []
@@ -155,28 +158,29 @@ def _search_block(spark: SparkSession, vectors: DataFrame, block: pa.Table, firs
     groups = []
     for size in pc.list_value_length(block["vector"]).unique().to_pylist():
         ids, own = _matrix(block, size)
+        numbers = block["query"].filter(pc.equal(pc.list_value_length(block["vector"]), size)).to_numpy()
         best = Best(len(ids), k, np.full(len(ids), -np.inf))
         first_ids, first_vectors = _matrix(first, size)
         if len(first_ids):
             search(ball_tree(first_vectors), first_vectors, first_ids, own, ids, best)
-        groups.append((size, ids, own, best.floor))
+        groups.append((size, numbers, ids, own, best.floor))
     shared = spark.sparkContext.broadcast(groups)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bests = [Best(len(ids), k, floor) for _, ids, _, floor in shared.value]
+        bests = [Best(len(ids), k, floor) for _, _, ids, _, floor in shared.value]
         for batch in batches:
             for start in range(0, batch.num_rows, SHARD_ROWS):
                 shard = batch.slice(start, SHARD_ROWS)
-                for (size, query_ids, queries, _), best in zip(shared.value, bests):
+                for (size, _, query_ids, queries, _), best in zip(shared.value, bests):
                     ids, own = _matrix(shard, size)
                     if len(ids):
                         search(ball_tree(own), own, ids, queries, query_ids, best)
-        for (_, query_ids, _, _), best in zip(shared.value, bests):
+        for (_, numbers, query_ids, _, _), best in zip(shared.value, bests):
             query, place = np.nonzero(np.isfinite(best.scores))
-            columns = query_ids[query], best.ids[query, place], best.scores[query, place].astype(np.int64)
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["query_id", "vec_id", "score"])
+            columns = numbers[query], query_ids[query], best.ids[query, place], best.scores[query, place].astype(np.int64)
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["query", "query_id", "vec_id", "score"])
 
-    return vectors.mapInArrow(run, "query_id long, vec_id long, score long")
+    return vectors.mapInArrow(run, "query long, query_id long, vec_id long, score long")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,14 @@ def test_matches_full_scan(spark, monkeypatch, block):
     assert {tuple(r) for r in got} == slow(rows, {i for i in range(0, 701, 50)})
 
 
+def test_vectors_that_share_an_id_all_take_part(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 3.0]), (1, [0.0, 3.0]), (2, [2.0, 5.0]), (3, [4.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(3)
+    got = search.top_products(vectors, vectors.where("vec_id < 3"), 2).collect()
+    want = [(1, 1, 2, 15), (1, 1, 3, 4), (1, 2, 2, 2), (1, 2, 3, 3), (2, 1, 1, 15), (2, 2, 3, 13)]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_empty_table(spark):
     none = search.whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert search.top_products(none, none).collect() == []
