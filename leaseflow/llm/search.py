@@ -4,29 +4,24 @@ Vectors are whole numbers. Each shard of the table becomes a ball tree in the ta
 that holds it: a node knows the centre c and radius r of its vectors, so that no
 vector in it has a larger inner product with a query q than <q, c> + r |q|. A
 group of queries visits the nodes in the order of that bound and leaves out those
-that can't beat the worst score among its best k so far. That score is shared: it
-goes from shard to shard within a task, and starts from the k-th score in a first
-set of vectors, which every task gets along with the queries.
+that can't beat the worst score among its best k so far. That score is shared: a
+first shard is searched before the others, and its k-th score travels with the query.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leaseflow.llm.blocks import SHARD_ROWS, matrices, meet, row_key, whole_vectors
 from leaseflow.session import write_scratch
 
-SCALE = 256
 LEAF_ROWS = 128
-#: Vectors in one tree.
-SHARD_ROWS = 8192
 #: Queries that walk a tree together.
 GROUP_ROWS = 64
 
@@ -97,90 +92,52 @@ def search(tree: Ball, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray
                 best.add(open_to, scores, ids[ball.rows])
 
 
-def whole_vectors(embeddings: DataFrame) -> DataFrame:
-    """vec_id and vector, with each component x as floor(256 x).
+def _walk(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """The best k vectors of a shard for each query of a block."""
+    found = [(np.zeros(0, np.int64),) * 3]
+    numbered = block.append_column("number", pa.array(np.arange(len(block))))
+    for rows, own, asked, queries in matrices(shard, numbered):
+        ids, query_ids = (table[name].to_numpy() for table, name in ((rows, "vec_id"), (asked, "query_id")))
+        best = Best(len(queries), k, asked["floor"].to_numpy())
+        search(ball_tree(own), own, ids, queries, query_ids, best)
+        query, place = np.nonzero(np.isfinite(best.scores))
+        found.append((asked["number"].to_numpy()[query], best.ids[query, place], best.scores[query, place].astype(np.int64)))
+    number, ids, scores = map(np.concatenate, zip(*found))
+    keys = {name: block[name].take(pa.array(number)) for name in ("query_id", "row")}
+    return pa.table(keys | {"vec_id": pa.array(ids), "score": pa.array(scores)})
 
-    Vectors that are null, or hold a null or a number that isn't finite, go."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False))).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("vector")
-    )
-
-
-def _matrix(table: pa.Table | pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of the rows whose vectors have ``size`` components."""
-    table = table.filter(pc.equal(pc.list_value_length(table["vector"]), size))
-    flat = pc.list_flatten(table["vector"]).to_numpy(zero_copy_only=False) if len(table) else np.zeros(0)
-    return table["vec_id"].to_numpy(zero_copy_only=False), flat.reshape(len(table), size)
 
-
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 20_000) -> DataFrame:
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame:
     """Each query's k vectors with the highest inner products.
 
     Both tables have vec_id (long) and vector (whole numbers as double, of which
     products are exact below 2^53). Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id, and a query with fewer than k partners
     gets them all. A vector is no partner of its own id, nor of queries of another
-    length. Queries are sent in blocks of ``block_rows``, and each block meets all
-    vectors. Rows equal in vec_id and vector take part once. Different vectors that
+    length. Each block of ``block_rows`` queries meets each shard of the vectors in a
+    task. Rows equal in vec_id and vector take part once. Different vectors that
     share a vec_id all take part: each can be a partner, and each query has its own
     k rows.
     """
-    spark = vectors.sparkSession
-    vectors = write_scratch(vectors.dropDuplicates(["vec_id", "vector"]), "vectors")
-    queries = write_scratch(queries.dropDuplicates(["vec_id", "vector"]).repartitionByRange("vec_id"), "queries")
-    first = vectors.limit(SHARD_ROWS).toArrow()
-    found = None
-    for block in _query_blocks(queries, block_rows):
-        more = _search_block(spark, vectors, block, first, k)
-        found = more if found is None else found.unionByName(more)
-    if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _query_blocks(queries: DataFrame, block_rows: int) -> Iterator[pa.Table]:
-    """The queries, numbered in ``query``, as several can share a vec_id."""
-    rows = []
-    for query, row in enumerate(queries.toLocalIterator()):
-        rows.append({"query": query, "vec_id": row.vec_id, "vector": row.vector})
-        if len(rows) == block_rows:
-            yield pa.Table.from_pylist(rows)
-            rows = []
-    if rows:
-        yield pa.Table.from_pylist(rows)
-
-
-def _search_block(spark: SparkSession, vectors: DataFrame, block: pa.Table, first: pa.Table, k: int) -> DataFrame:
-    """The best k of each partition's vectors for each query of a block."""
-    groups = []
-    for size in pc.list_value_length(block["vector"]).unique().to_pylist():
-        ids, own = _matrix(block, size)
-        numbers = block["query"].filter(pc.equal(pc.list_value_length(block["vector"]), size)).to_numpy()
-        best = Best(len(ids), k, np.full(len(ids), -np.inf))
-        first_ids, first_vectors = _matrix(first, size)
-        if len(first_ids):
-            search(ball_tree(first_vectors), first_vectors, first_ids, own, ids, best)
-        groups.append((size, numbers, ids, own, best.floor))
-    shared = spark.sparkContext.broadcast(groups)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bests = [Best(len(ids), k, floor) for _, _, ids, _, floor in shared.value]
-        for batch in batches:
-            for start in range(0, batch.num_rows, SHARD_ROWS):
-                shard = batch.slice(start, SHARD_ROWS)
-                for (size, _, query_ids, queries, _), best in zip(shared.value, bests):
-                    ids, own = _matrix(shard, size)
-                    if len(ids):
-                        search(ball_tree(own), own, ids, queries, query_ids, best)
-        for (_, numbers, query_ids, _, _), best in zip(shared.value, bests):
-            query, place = np.nonzero(np.isfinite(best.scores))
-            columns = numbers[query], query_ids[query], best.ids[query, place], best.scores[query, place].astype(np.int64)
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["query", "query_id", "vec_id", "score"])
-
-    return vectors.mapInArrow(run, "query long, query_id long, vec_id long, score long")
+    vectors, queries = (
+        write_scratch(df.select("vec_id", "vector", row_key("vec_id", "vector")).dropDuplicates(["vec_id", "row"]), purpose)
+        for df, purpose in ((vectors, "vectors"), (queries, "queries"))
+    )
+    queries = queries.withColumnRenamed("vec_id", "query_id")
+    schema, key = "query_id long, row long, vec_id long, score long", ["query_id", "row"]
+
+    def found(part: DataFrame, asked: DataFrame) -> DataFrame:
+        return meet(part, asked, lambda shard, block: _walk(shard, block, k), schema, block_rows)
+
+    # The worst score among the best k of the first vectors is what all others have to beat.
+    sample = F.pmod(F.col("row"), F.lit(max(1, vectors.count() // SHARD_ROWS))) == 0
+    first = write_scratch(found(vectors.where(sample), queries.withColumn("floor", F.lit(float("-inf")))), "first-found")
+    floors = first.groupBy(*key).agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
+    floor = F.coalesce(F.try_element_at("scores", F.lit(k)).cast("double"), F.lit(float("-inf")))
+    asked = queries.join(floors, key, "left").withColumn("floor", floor).drop("scores")
+    best = Window.partitionBy(*key).orderBy(F.desc("score"), "vec_id")
+    every = first.unionByName(found(vectors.where(~sample), write_scratch(asked, "queries")))
+    return every.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

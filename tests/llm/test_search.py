@@ -2,7 +2,7 @@ import math
 import random
 
 import pytest
-from leaseflow.llm import search
+from leaseflow.llm import blocks, search
 
 
 def slow(rows, query_ids, k=5):
@@ -21,6 +21,7 @@ def slow(rows, query_ids, k=5):
 def test_matches_full_scan(spark, monkeypatch, block):
     monkeypatch.setattr(search, "LEAF_ROWS", 4)
     monkeypatch.setattr(search, "SHARD_ROWS", 50)
+    monkeypatch.setattr(blocks, "SHARD_ROWS", 50)
     rng = random.Random(block)
     rows = [(i, [rng.choice([-1.0, 0.5, 0.25, 0.0]) * (i % 7) for _ in range(6)]) for i in range(400)]
     rows += [(400, None), (450, [1.0, None]), (500, [float("nan")] * 6), (550, [float("inf")] * 6), (600, [1.0, 2.0]), (650, []), (700, [])]
