@@ -63,15 +63,23 @@ def discard_at_exit(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def write_scratch(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once to the shared folder and returns the written table.
 
     For tables that several later steps read: they are computed once, and a
-    lost executor costs a reread instead of a recomputation. The folder goes
-    when the session ends.
+    lost executor costs a reread instead of a recomputation. Shuffle files go as
+    soon as the table is written, and the folder when the session ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     discard_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
