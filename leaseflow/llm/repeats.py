@@ -160,7 +160,8 @@ def repeated_spans(texts: DataFrame, length: int = 400, core: int = 100) -> Data
     """
     runs = write_scratch(_runs(texts, length, core), "runs")
     cores = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("one"), F.max("around").alias("other"))
-    seen = runs.join(cores.where("n > 1").drop("n"), "core")
+    # Written, so that Spark may split a core that very many runs share.
+    seen = write_scratch(runs.join(cores.where("n > 1").drop("n"), "core"), "seen-runs")
     span = F.col("start"), (F.col("start") + F.col("passages") + length - 1).alias("end")
     whole = seen.where("one = other").select(*TEXT_KEY, *span).distinct()
     # Where the same core stands in different surroundings, one run speaks for all equal ones.
@@ -168,7 +169,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, core: int = 100) -> Data
     mixed = seen.where("one != other").groupBy(*PLACE_KEY).agg(F.count("*").alias("copies"), F.min(place).alias("at"))
     mixed = write_scratch(mixed.select(*PLACE_KEY, "copies", "at.*"), "mixed-runs")
     whole = whole.unionByName(
-        runs.join(mixed.where("copies > 1").select(*PLACE_KEY), PLACE_KEY).select(*TEXT_KEY, *span).distinct()
+        seen.join(mixed.where("copies > 1").select(*PLACE_KEY), PLACE_KEY).select(*TEXT_KEY, *span).distinct()
     )
     wanted = mixed.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct(*PLACE_KEY, "copies", "start", "passages", "place")).alias("own"))
     bytes_of = lambda run: F.struct(run.alias("run"), F.substring("body", run.start.cast("int") + 1, (run.passages + length - 1).cast("int")).alias("body"))
