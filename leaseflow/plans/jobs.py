@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from leaseflow import config
 from leaseflow.functions.columns import lit_ts
@@ -22,6 +21,7 @@ from leaseflow.plans import catalog
 from leaseflow.session import prepare, scratch_path, write_scratch
 from leaseflow.sources import exports, ingest, schemas
 from leaseflow.sources.tables import RegistryTables
+from leaseflow.sources.versions import folders, publish, published
 
 # The nine monthly metrics a refresh computes, in the order they are written.
 REFRESH_METRICS = (
@@ -36,14 +36,6 @@ REFRESH_METRICS = (
     "premium_proportion",
 )
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    try:
-        spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
 
 def _stamp(as_of: _dt.datetime) -> str:
     return as_of.astimezone(config.UTC).strftime("%Y%m%dT%H%M%SZ")
@@ -66,10 +58,8 @@ def read_metric(spark: SparkSession, output_dir: str, metric: str, as_of: _dt.da
     """Reads the published result of a metric; there is none before its first
     refresh has finished."""
     path = metric_path(output_dir, metric, as_of)
-    if not _committed(spark, os.path.join(path, "published")):
-        raise FileNotFoundError(f"no committed result at {path}")
-    published = spark.read.text(os.path.join(path, "published")).first()[0]
-    return spark.read.parquet(os.path.join(path, published))
+    source = published(spark, os.path.join(path, "published")).first()["source"]
+    return spark.read.parquet(os.path.join(path, source))
 
 
 def monthly_metrics(tables: RegistryTables, as_of: _dt.datetime) -> dict[str, DataFrame]:
@@ -106,15 +96,15 @@ def metrics_refresh(
 
     Each result goes to a new folder named for the metric, ``as_of`` and the
     input it was made from, and carries an ``as_of`` column. Only then is it
-    published, by naming that folder in the small file that readers follow, so
-    a partly written result is never visible. Running again resumes: results
+    published, by naming that folder in a small table that readers follow, so
+    they always find the old or the new result. Running again resumes: results
     of the same input are kept, and a changed input gives new ones. Returns one
     row per metric with its row count.
     """
     prepare(spark)
     source = f"input={input_id(spark, data_dir)}"
     paths = {metric: os.path.join(metric_path(output_dir, metric, as_of), source) for metric in REFRESH_METRICS}
-    missing = [metric for metric, path in paths.items() if not _committed(spark, path)]
+    missing = [metric for metric, path in paths.items() if not folders(spark, path)]
     computed = monthly_metrics(RegistryTables.load(spark, data_dir), as_of) if missing else {}
     for metric in missing:
         rows = computed[metric]
@@ -122,8 +112,9 @@ def metrics_refresh(
         rows.write.mode("overwrite").parquet(paths[metric])
     counts = []
     for metric, path in paths.items():
-        name = spark.createDataFrame([(source,)], "name string")
-        name.coalesce(1).write.mode("overwrite").text(os.path.join(os.path.dirname(path), "published"))
+        pointer = os.path.join(os.path.dirname(path), "published")
+        if not folders(spark, os.path.join(pointer, "version=*")) or published(spark, pointer).first()["source"] != source:
+            publish(spark.createDataFrame([(source,)], "source string").coalesce(1), pointer)
         counts.append((metric, spark.read.parquet(path).count()))
     schema = T.StructType(
         [
@@ -134,13 +125,6 @@ def metrics_refresh(
     return spark.createDataFrame(counts, schema).withColumn("as_of", lit_ts(as_of))
 
 
-def export_metric(spark: SparkSession, data_dir: str, metric: str, folder: str) -> str:
-    """Exports one metric as a JSON envelope under ``folder``; returns its path."""
-    path = os.path.join(folder, metric)
-    exports.write_result_envelope(getattr(catalog, metric)(spark, data_dir), path)
-    return path
-
-
 # Row schemas of the exported metrics the reports read.
 _EXPORT_SCHEMAS = {
     "actions_per_month": "month timestamp, category string, actions bigint",
@@ -254,8 +238,9 @@ def chart_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     folder = scratch_path(spark, "charts")
     export_dir = os.path.join(folder, "exports")
+    metrics = monthly_metrics(RegistryTables.load(spark, data_dir), config.DEFAULT_AS_OF)
     for metric in _EXPORT_SCHEMAS:
-        export_metric(spark, data_dir, metric, export_dir)
+        exports.write_result_envelope(metrics[metric], os.path.join(export_dir, metric))
     return build_chart_reports(spark, export_dir, os.path.join(folder, "reports"))
 
 

@@ -31,3 +31,7 @@ def streaming_active_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_ledger_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.streaming_ledger_revenue(spark, data_dir, scratch_path(spark, "stream-ledger"))
+
+
+def grace_end_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.grace_end_alerts(spark, data_dir, scratch_path(spark, "stream-released"))

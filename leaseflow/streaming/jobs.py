@@ -1,35 +1,35 @@
 """Structured Streaming versions of the incremental metrics.
 
 The raw tables are read as file streams. Logs arrive late and repeated, and no
-late data may be dropped, so no watermark is used. Each micro-batch writes to
-its own folder ``batch_id=N`` with overwrite: a batch that is run again after a
-failure replaces its own output and nothing is counted twice. The newest folder
-below ``result`` is the current result table.
+late data may be dropped, so no watermark is used. Each micro-batch publishes the whole
+current result as a new version below ``result``.
 
 Counts and sums keep the logs seen so far in the stream's checkpoint. First
 times and lease intervals don't change when a log is repeated, so they need
 no stream state: new rows are merged into a table of one row per wallet or
-lease.
+lease. That table lies in parts for growing runs of micro-batches, so that each row is
+written again only a few times. A part whose write was stopped isn't read, and its
+micro-batch runs again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
-import re
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from leaseflow import config
 from leaseflow.functions.columns import action_category, add_days, lit_ts, month_of, round_decimal_to_double
 from leaseflow.operators.events import LOG_KEY, align_layout, in_window
-from leaseflow.operators.lifecycle import active_names_per_month, cumulative
+from leaseflow.operators.lifecycle import LIFECYCLE_CTE, active_names_per_month, cumulative
 from leaseflow.sources import schemas
 from leaseflow.sources.tables import read_table
+from leaseflow.sources.versions import folders, publish, published
 from leaseflow.session import prepare
 
 EVENT_TABLE_NAMES = tuple(schemas.EVENT_TABLES)
@@ -50,26 +50,21 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_trigg
     return stream.parquet(pattern)
 
 
-def stream_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_events(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """All raw logs of the five event tables as one stream, repeats kept."""
     controllers = read_table(
         spark, os.path.join(data_dir, "registrar_controllers.parquet"), "registrar_controllers"
     )
     versions = controllers.select("contract_address", "version").dropDuplicates(["contract_address"])
-    parts = [align_layout(stream_table(spark, data_dir, t), t) for t in EVENT_TABLE_NAMES]
+    parts = [align_layout(stream_table(spark, data_dir, t, files_per_trigger), t) for t in EVENT_TABLE_NAMES]
     raw = reduce(DataFrame.unionByName, parts)
     # The controller table is a handful of static rows: a broadcast
     # stream-static join.
     return raw.join(F.broadcast(versions), "contract_address", "left").drop("contract_address")
 
 
-def _run(stream: DataFrame, out_dir: str, folder: str, mode: str, finish: Callable[[DataFrame], DataFrame]) -> None:
-    """Runs a stream until all available input is read; each micro-batch writes
-    ``finish`` of its rows to its own folder below ``folder``."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(os.path.join(out_dir, folder, f"batch_id={batch_id}"))
-
+def _run(stream: DataFrame, out_dir: str, mode: str, write_batch: Callable[[DataFrame, int], None]) -> None:
+    """Runs a stream until all available input is read."""
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
@@ -80,27 +75,48 @@ def _run(stream: DataFrame, out_dir: str, folder: str, mode: str, finish: Callab
     query.awaitTermination()
 
 
-def _newest(spark: SparkSession, folder: str) -> int:
-    """The last batch written below a folder; -1 if there is none."""
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except AnalysisException:
-        return -1
-    return max(int(re.search(r"batch_id=(\d+)", file)[1]) for file in files)
-
-
-def current_result(spark: SparkSession, out_dir: str, folder: str = "result") -> DataFrame:
-    """The result table as of the last batch."""
-    path = os.path.join(out_dir, folder)
-    return spark.read.parquet(os.path.join(path, f"batch_id={_newest(spark, path)}"))
+def current_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result table as of the last finished micro-batch."""
+    return published(spark, os.path.join(out_dir, "result"))
 
 
 def _run_totals(totals: DataFrame, out_dir: str, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Keeps a small table of totals current; each micro-batch writes all of it."""
-    _run(totals, out_dir, "result", "complete", finish)
+    """Keeps a small table of totals current; each micro-batch publishes all of it."""
+    _run(totals, out_dir, "complete", lambda batch, _: publish(finish(batch), os.path.join(out_dir, "result")))
     return current_result(totals.sparkSession, out_dir)
 
 
+def _parts(spark: SparkSession, folder: str, before: int | None = None) -> list[tuple[int, int, str]]:
+    """First batch, last batch and path of the parts that hold all merged rows, the
+    newest first; with ``before``, only those of earlier micro-batches."""
+    found = [(*map(int, name.split("=")[1].split("-")[:2]), os.path.join(folder, name)) for name in folders(spark, f"{folder}/batches=*")]
+    chain: list[tuple[int, int, str]] = []
+    for part in sorted(found, key=lambda part: (-part[1], part[0])):
+        if part[1] < (chain[-1][0] if chain else before if before is not None else part[1] + 1):
+            chain.append(part)
+    return chain
+
+
+def _merge_batch(batch: DataFrame, batch_id: int, folder: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Adds a micro-batch to the merged rows, together with earlier parts that cover no
+    more micro-batches than it then does."""
+    spark, first, rows = batch.sparkSession, batch_id, batch
+    if any(last == batch_id for _, last, _ in _parts(spark, folder)):
+        return  # it was written before the stream was stopped
+    for start, end, path in _parts(spark, folder, batch_id):
+        if end - start > batch_id - first:
+            break
+        first, rows = start, rows.unionByName(spark.read.parquet(path))
+    merge(rows).write.parquet(os.path.join(folder, f"batches={first}-{batch_id}-{uuid.uuid4().hex[:8]}"))
+
+
+def _merged(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All merged rows so far."""
+    paths = [path for _, _, path in _parts(spark, os.path.join(out_dir, "merged"))]
+    rows = spark.read.parquet(*paths)
+    return merge(rows) if len(paths) > 1 else rows
+
+
 def _run_merged(
     rows: DataFrame,
     out_dir: str,
@@ -110,21 +126,15 @@ def _run_merged(
     """Keeps a large table of merged rows current, and the result made from it.
 
     ``merge`` reduces rows to fewer rows of the same columns, and may be applied
-    again to its own output with new rows. Rows that are already merged aren't
-    read again.
+    again to its own output with new rows.
     """
-    spark, path = rows.sparkSession, os.path.join(out_dir, "updates")
-    _run(rows, out_dir, "updates", "append", merge)
-    last, done = _newest(spark, path), _newest(spark, os.path.join(out_dir, "merged"))
-    if last > done:
-        new = spark.read.parquet(path).where(F.col("batch_id") > done).drop("batch_id")
-        if done >= 0:
-            new = new.unionByName(current_result(spark, out_dir, "merged"))
-        merge(new).write.mode("overwrite").parquet(os.path.join(out_dir, "merged", f"batch_id={last}"))
-    if last > _newest(spark, os.path.join(out_dir, "result")):
-        result = finish(current_result(spark, out_dir, "merged"))
-        result.write.mode("overwrite").parquet(os.path.join(out_dir, "result", f"batch_id={last}"))
-    return current_result(spark, out_dir)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _merge_batch(batch, batch_id, os.path.join(out_dir, "merged"), merge)
+        publish(finish(_merged(batch.sparkSession, out_dir, merge)), os.path.join(out_dir, "result"))
+
+    _run(rows, out_dir, "append", write_batch)
+    return current_result(rows.sparkSession, out_dir)
 
 
 def _ensure_state_store(spark: SparkSession) -> None:
@@ -253,7 +263,8 @@ def merge_intervals(spans: DataFrame, grace_days: int = config.GRACE_DAYS) -> Da
     time to its expiry. A span opens an interval when it starts later than the
     grace period after every earlier end. Spans that start together share one. A
     later event can only join intervals, never split them, so merging in
-    steps gives the same intervals as merging all events at once.
+    steps gives the same intervals as merging all events at once. ``last_time``, if
+    there is one, stays the latest of each interval.
     """
     name = Window.partitionBy("name_id").orderBy("start_time", "end_time")
     earlier_end = F.max("end_time").over(name.rowsBetween(Window.unboundedPreceding, -1))
@@ -261,7 +272,8 @@ def merge_intervals(spans: DataFrame, grace_days: int = config.GRACE_DAYS) -> Da
     opens = (earlier_end.isNull() | (add_days(earlier_end, grace_days) < F.col("start_time"))) & ~together
     numbered = spans.withColumn("opens", opens.cast("int")).withColumn("interval_id", F.sum("opens").over(name))
     merged = numbered.groupBy("name_id", "interval_id")
-    return merged.agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")).drop("interval_id")
+    latest = [F.max(c).alias(c) for c in ("end_time", "last_time") if c in spans.columns]
+    return merged.agg(F.min("start_time").alias("start_time"), *latest).drop("interval_id")
 
 
 def streaming_active_names(
@@ -288,3 +300,57 @@ def streaming_active_names(
         lambda rows: merge_intervals(rows, grace_days),
         lambda intervals: active_names_per_month(intervals, as_of),
     )
+
+
+# Released names -----------------------------------------------------------
+
+
+def released_leases(intervals: DataFrame, now: Column, grace_days: int = config.GRACE_DAYS) -> DataFrame:
+    """Leases whose grace period had ended before ``now`` without another event."""
+    released = add_days("end_time", grace_days)
+    return intervals.where(released < now).select(
+        "name_id",
+        F.col("start_time").alias("leased_at"),
+        F.col("end_time").alias("expired_at"),
+        released.alias("released_at"),
+    )
+
+
+def grace_end_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    as_of: _dt.datetime = config.DEFAULT_AS_OF,
+    grace_days: int = config.GRACE_DAYS,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Names released without a renewal, kept current as logs stream in.
+
+    Each micro-batch publishes the alerts as of the latest event so far. A late event
+    that continues a lease takes its alert away or moves it to the new end. Once all
+    available logs are read, the alerts are those as of ``as_of``.
+    """
+    prepare(spark)
+    events = stream_raw_events(spark, data_dir, files_per_trigger).where(F.col("event_time") <= lit_ts(as_of))
+    leases = events.select(
+        "name_id",
+        F.col("event_time").alias("start_time"),
+        F.col("expires_at").alias("end_time"),
+        F.col("event_time").alias("last_time"),
+    )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return merge_intervals(rows, grace_days)
+
+    def raised(intervals: DataFrame) -> DataFrame:
+        latest = intervals.agg(F.max(F.unix_micros("last_time"))).first()[0]
+        return released_leases(intervals, F.timestamp_micros(F.lit(latest).cast("long")), grace_days)
+
+    _run_merged(leases, out_dir, merge, raised)
+    return publish(released_leases(_merged(spark, out_dir, merge), lit_ts(as_of), grace_days), os.path.join(out_dir, "result"))
+
+
+GRACE_END_ALERTS_SQL = "WITH " + LIFECYCLE_CTE + """
+SELECT name_id, start_time AS leased_at, end_time AS expired_at, end_time + INTERVAL 90 DAY AS released_at
+FROM intervals WHERE end_time + INTERVAL 90 DAY < TIMESTAMP '2026-07-01'
+"""

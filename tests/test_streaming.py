@@ -69,6 +69,7 @@ def _stage_half(src_dir: str, dst_dir: str, table: str, part: int, repeats: int)
 
 
 STREAMS = {
+    "grace_end_alerts": jobs.GRACE_END_ALERTS_SQL,
     "streaming_actions_per_month": activity.ACTIONS_PER_MONTH_SQL,
     "streaming_new_wallets_per_month": activity.NEW_WALLETS_PER_MONTH_SQL,
     "streaming_token_revenue_per_month": revenue.MONTHLY_TOKEN_REVENUE_SQL,
@@ -101,3 +102,48 @@ def test_stream_restarts_without_loss_or_double_counting(spark, odd_dir, name):
     assert sorted(jobs.current_result(spark, out).collect()) == sorted(got.collect())
     # Nothing new: the result stays.
     assert sorted(getattr(jobs, name)(spark, staged, out).collect()) == sorted(got.collect())
+
+
+@pytest.mark.parametrize("name", ["streaming_new_wallets_per_month", "streaming_active_names", "grace_end_alerts"])
+def test_stream_recovers_from_a_stop_during_a_write(spark, odd_dir, monkeypatch, name):
+    """The stream is stopped once before and once after Spark finishes a write."""
+    out = tempfile.mkdtemp(prefix="leaseflow-stream-out-")
+    real = jobs.publish
+
+    def stopped(df, folder):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "publish", stopped)
+    with pytest.raises(Exception):
+        getattr(jobs, name)(spark, odd_dir, out)
+    # As if the merged rows, too, had been only partly written.
+    merged = os.path.join(out, "merged")
+    part = os.path.join(merged, os.listdir(merged)[0])
+    os.remove(os.path.join(part, "_SUCCESS"))
+    os.remove(next(os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")))
+    monkeypatch.setattr(jobs, "publish", real)
+    half = os.path.join(out, "result", "version=1")
+    os.makedirs(half)
+    assert oracle.compare(getattr(jobs, name)(spark, odd_dir, out), odd_dir, STREAMS[name]) == []
+
+
+def test_alerts_are_raised_and_taken_back_while_the_stream_runs(spark, odd_dir, monkeypatch):
+    staged, out = (tempfile.mkdtemp(prefix="leaseflow-stream-") for _ in range(2))
+    os.symlink(os.path.join(odd_dir, "registrar_controllers.parquet"), os.path.join(staged, "registrar_controllers.parquet"))
+    for table in EVENT_TABLES:
+        rows = pq.read_table(os.path.join(odd_dir, f"{table}.parquet"))
+        os.makedirs(os.path.join(staged, f"{table}.parquet"))
+        for k in range(5):
+            own = rows.take([i for i in range(rows.num_rows) if i * 7 % 5 == k])
+            pq.write_table(own, os.path.join(staged, f"{table}.parquet", f"part-{k}.parquet"))
+    versions, real = [], jobs.publish
+
+    def kept(df, folder):
+        table = real(df, folder)
+        versions.append({(bytes(r.name_id), r.leased_at, r.released_at) for r in table.collect()})
+        return table
+
+    monkeypatch.setattr(jobs, "publish", kept)
+    got = jobs.grace_end_alerts(spark, staged, out, files_per_trigger=1)
+    assert oracle.compare(got, odd_dir, STREAMS["grace_end_alerts"]) == []
+    assert len(versions) > 4 and all(versions[:-1]) and any(early - late for early, late in zip(versions, versions[1:]))
