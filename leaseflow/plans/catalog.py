@@ -14,8 +14,9 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from leaseflow import config
-from leaseflow.operators import activity, audits, events as ev, ledger, lifecycle, quality, reconcile, reports, revenue
+from leaseflow.operators import activity, audits, events as ev, holders, ledger, lifecycle, quality, reconcile, reports, revenue
 from leaseflow.operators import payments as pay
+from leaseflow.session import write_scratch
 from leaseflow.sources.tables import RegistryTables
 
 
@@ -473,3 +474,34 @@ def relayed_registrations_audit(spark: SparkSession, data_dir: str) -> DataFrame
     """Registrations sent by others than the owner, by month."""
     tables = _tables(spark, data_dir)
     return audits.relayed_registrations_audit([tables.registered_legacy, tables.registered_v4, tables.registered_v5])
+
+
+# Holders ------------------------------------------------------------------
+
+
+def _holder_chain(spark: SparkSession, data_dir: str, as_of: _dt.datetime) -> DataFrame:
+    given = holders.hand_overs(_tables(spark, data_dir))
+    return holders.holder_chain(given, active_intervals(spark, data_dir, as_of), as_of)
+
+
+def holding_periods(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Each name's chain of holders, with the time each wallet held it."""
+    return holders.holding_periods(_holder_chain(spark, data_dir, as_of)).drop("end_time")
+
+
+def unexplained_transfers(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Transfers by wallets that aren't known to have held the name."""
+    return holders.unexplained_transfers(_holder_chain(spark, data_dir, as_of))
+
+
+def holders_per_month(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Names held at each month's end, their holders and the largest of them."""
+    return holders.holders_per_month(holders.holding_periods(_holder_chain(spark, data_dir, as_of)), as_of)
+
+
+def renewal_rate_by_portfolio_size(
+    spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Renewal rate by how many names the holder had when the term ended."""
+    periods = write_scratch(holders.holding_periods(_holder_chain(spark, data_dir, as_of)), "holding-periods")
+    return holders.renewal_rate_by_portfolio_size(score_terms(spark, data_dir, as_of), periods)

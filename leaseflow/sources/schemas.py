@@ -122,6 +122,18 @@ EXPIRY_SNAPSHOT = T.StructType(
     ]
 )
 
+NAME_TRANSFERS = T.StructType(
+    [
+        T.StructField("evt_tx_hash", T.BinaryType()),
+        T.StructField("evt_index", T.LongType()),
+        T.StructField("evt_block_time", T.TimestampType()),
+        T.StructField("evt_block_number", T.LongType()),
+        T.StructField("label", T.BinaryType()),
+        T.StructField("from_owner", T.BinaryType()),
+        T.StructField("to_owner", T.BinaryType()),
+    ]
+)
+
 # Canonical event log produced by ``unify_events`` and the ingest job.
 EVENTS = T.StructType(
     [
@@ -154,6 +166,7 @@ OTHER_TABLES = {
     "token_prices": TOKEN_PRICES,
     "ledger_entries": LEDGER_ENTRIES,
     "expiry_snapshot": EXPIRY_SNAPSHOT,
+    "name_transfers": NAME_TRANSFERS,
 }
 
 

@@ -34,6 +34,7 @@ class RegistryTables:
     prices: DataFrame
     ledger: DataFrame
     snapshot: DataFrame
+    transfers: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "RegistryTables":
@@ -54,6 +55,7 @@ class RegistryTables:
             prices=rd("token_prices"),
             ledger=rd("ledger_entries"),
             snapshot=rd("expiry_snapshot"),
+            transfers=rd("name_transfers"),
         )
 
     def event_tables(self) -> dict[str, DataFrame]:

@@ -2,13 +2,13 @@
 
 import pytest
 
-from leaseflow.operators import activity, audits, events, ledger, lifecycle, payments, quality, reconcile, reports, revenue
+from leaseflow.operators import activity, audits, events, holders, ledger, lifecycle, payments, quality, reconcile, reports, revenue
 from leaseflow.plans import catalog, jobs
 from leaseflow.sources import ingest
 
 import oracle
 
-MODULES = [audits, events, lifecycle, activity, revenue, ledger, payments, reports, reconcile, quality]
+MODULES = [audits, events, holders, lifecycle, activity, revenue, ledger, payments, reports, reconcile, quality]
 
 # Monthly USD values are rounded to cents on both sides; a product that lies
 # within floating-point error of a half cent may round apart.
