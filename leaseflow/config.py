@@ -16,6 +16,9 @@ GRACE_DAYS = 90
 # Default evaluation instant for metrics that depend on "now".
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1, tzinfo=UTC)
 
+# The earlier report that restatements are measured against.
+RESTATED_AS_OF = _dt.datetime(2026, 6, 1, tzinfo=UTC)
+
 # Instant at which the independent expiry snapshot was taken.
 SNAPSHOT_AS_OF = _dt.datetime(2026, 6, 20, tzinfo=UTC)
 

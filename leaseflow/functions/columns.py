@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from leaseflow import config
 
 
+# Epoch seconds of the first and last moment of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def lit_ts(value: _dt.datetime) -> Column:
     """A timestamp literal for an aware datetime (naive values are read as UTC)."""
     if value.tzinfo is None:
@@ -28,8 +32,11 @@ def month_of(col: Column | str) -> Column:
 
 
 def from_epoch(col: Column | str) -> Column:
-    """Epoch seconds (any numeric type, decimals included) to a timestamp."""
-    return F.timestamp_seconds(_c(col))
+    """Epoch seconds (any numeric type, decimals included) to a timestamp.
+
+    NULL beyond the years 1 to 9999, so that one absurd value doesn't stop a query.
+    """
+    return F.when(_c(col).between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(_c(col)))
 
 
 def add_days(col: Column | str, days: int) -> Column:

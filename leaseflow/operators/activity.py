@@ -9,6 +9,8 @@ tasks.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,6 +197,35 @@ def top_wallets_by_spend(spent: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "wallet", "spent_wei", "events")
 
 
+
+def registration_bursts(events: DataFrame, gap: _dt.timedelta = _dt.timedelta(days=1)) -> DataFrame:
+    """Runs of registrations that one wallet sends at most ``gap`` apart.
+
+    Time is cut into spans as long as the gap. Registrations within a span belong
+    together, so that they are added up before a wallet's spans are put in order: a bulk
+    sender is a row per span there.
+    """
+    length = gap // _dt.timedelta(microseconds=1)
+    sent = events.where((F.col("kind") == config.KIND_REGISTER) & F.col("wallet").isNotNull())
+    cost = F.coalesce("base_wei", F.lit(0)) + F.coalesce("premium_wei", F.lit(0))
+    spans = sent.groupBy("wallet", F.floor(F.unix_micros("event_time") / length).alias("span")).agg(
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("registrations"),
+        F.sum(cost.cast("decimal(38,0)")).alias("cost_wei"),
+    )
+    order = Window.partitionBy("wallet").orderBy("span")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(order))
+    spans = spans.withColumn("opens", F.when(pause <= length, 0).otherwise(1))
+    bursts = spans.withColumn("burst", F.sum("opens").over(order)).groupBy("wallet", "burst").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("registrations").alias("registrations"),
+        F.sum("cost_wei").cast("decimal(38,0)").alias("cost_wei"),
+    )
+    return bursts.where("registrations > 1").drop("burst")
+
+
 # DuckDB SQL used by the tests to check these operators on the same tables.
 
 _CATEGORY_SQL = """CASE WHEN kind = 'renew' THEN 'Renewal'
@@ -318,3 +349,16 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 100
 """
+
+REGISTRATION_BURSTS_SQL = "WITH " + _EVENT_LOG_CTE + """
+, sent AS (SELECT * FROM events WHERE kind = 'register' AND wallet IS NOT NULL),
+spaced AS (SELECT *, LAG(event_time) OVER (PARTITION BY wallet ORDER BY event_time) AS previous FROM sent),
+numbered AS (
+    SELECT *, COUNT(*) FILTER (WHERE previous IS NULL OR event_time - previous > INTERVAL 1 DAY)
+              OVER (PARTITION BY wallet ORDER BY event_time) AS burst
+    FROM spaced
+)
+SELECT wallet, MIN(event_time) AS started_at, MAX(event_time) AS ended_at, COUNT(*) AS registrations,
+       CAST(SUM(base_wei + premium_wei) AS DECIMAL(38,0)) AS cost_wei
+FROM numbered GROUP BY wallet, burst HAVING COUNT(*) > 1
+"""

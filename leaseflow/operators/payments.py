@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseflow import config
-from leaseflow.functions.columns import add_months, days_between, lit_ts, month_of, wei_to_token
+from leaseflow.functions.columns import add_days, add_months, days_between, lit_ts, month_of, wei_to_token
 from leaseflow.operators.events import EVENT_ORDER, LEASE_PAYMENTS_CTE
 from leaseflow.operators.lifecycle import LIFECYCLE_CTE, flag_interval_starts
-from leaseflow.operators.revenue import REVENUE_PART, WEI_COLUMNS, category_sums, usd_of_month, with_price
+from leaseflow.operators.revenue import PRICE_CTE, REVENUE_PART, WEI_COLUMNS, category_sums, usd_of_month, with_price
 from leaseflow.session import write_scratch
 from leaseflow.sources.schemas import EVENT_TABLES
 
@@ -208,6 +208,34 @@ def renewal_revenue_forecast(yearly_costs: DataFrame, propensity: DataFrame) ->
     )
 
 
+def premium_half_life(
+    registrations: DataFrame, intervals: DataFrame, monthly_prices: DataFrame, grace_days: int = config.GRACE_DAYS
+) -> DataFrame:
+    """How fast the USD premium of released names falls, per controller version.
+
+    Fits a straight line to the base-2 logarithm of the premium over the days since the
+    release. Registrations in months without a positive price are left out.
+    """
+    previous = F.lag("end_time").over(Window.partitionBy("name_id").orderBy("interval_id"))
+    starts = intervals.select("name_id", F.col("start_time").alias("event_time"), add_days(previous, grace_days).alias("released_at"))
+    paid = registrations.where((F.col("kind") == config.KIND_REGISTER) & (F.col("premium_wei") > 0))
+    paid = paid.join(starts.where("released_at is not null"), ["name_id", "event_time"])
+    # One row per calendar month.
+    priced = paid.withColumn("month", month_of("event_time")).join(F.broadcast(monthly_prices.where("avg_price_usd > 0")), "month")
+    usd = F.log2(wei_to_token("premium_wei") * F.col("avg_price_usd"))
+    points = priced.select("version", usd.alias("usd"), days_between("event_time", "released_at").alias("days"))
+    fits = points.groupBy("version").agg(
+        F.count(F.lit(1)).alias("registrations"), F.regr_slope("usd", "days").alias("slope"), F.regr_intercept("usd", "days").alias("start")
+    )
+    falls = F.col("slope") < 0
+    return fits.select(
+        "version",
+        "registrations",
+        F.when(falls, -1 / F.col("slope")).alias("half_life_days"),
+        F.when(falls, F.pow(F.lit(2.0), F.col("start"))).alias("start_usd"),
+    )
+
+
 # DuckDB SQL used by the tests to check these operators on the same tables.
 
 REVENUE_BY_NAME_LENGTH_SQL = "WITH " + LEASE_PAYMENTS_CTE + """,
@@ -296,3 +324,19 @@ latest AS (
 )
 SELECT name_id, end_time, COALESCE(yearly, 0) AS yearly_cost_eth FROM live LEFT JOIN latest USING (name_id, interval_id)
 """
+
+PREMIUM_HALF_LIFE_SQL = "WITH " + LIFECYCLE_CTE + "," + PRICE_CTE + f"""
+, released AS (
+    SELECT i.name_id, i.start_time, p.end_time + INTERVAL 90 DAY AS released_at
+    FROM intervals i JOIN intervals p ON p.name_id = i.name_id AND p.interval_id = i.interval_id - 1
+),
+points AS (
+    SELECT e.version, (epoch_us(e.event_time) - epoch_us(released_at)) / 86400e6 AS days, log2(premium_wei / 1e18 * avg_price_usd) AS usd
+    FROM events e JOIN released r ON r.name_id = e.name_id AND r.start_time = e.event_time
+    JOIN prices ON month = date_trunc('month', e.event_time)
+    WHERE kind = 'register' AND premium_wei > 0 AND avg_price_usd > 0
+)
+SELECT version, COUNT(*) AS registrations, CASE WHEN regr_slope(usd, days) < 0 THEN -1 / regr_slope(usd, days) END AS half_life_days,
+       CASE WHEN regr_slope(usd, days) < 0 THEN 2 ** regr_intercept(usd, days) END AS start_usd
+FROM points GROUP BY version
+"""

@@ -30,6 +30,9 @@ from leaseflow.session import write_scratch
 
 HOLDOUT_DAYS = 365
 
+#: Regularisation to choose from.
+STRENGTHS = (1e-3, 1e-2, 1e-1, 1e6)
+
 VERSIONS = range(1, 6)
 
 
@@ -99,13 +102,27 @@ def split_terms(
     return train, held
 
 
-def fit_renewal_model(train: DataFrame) -> LogisticRegressionModel:
-    """Fits a regularised logistic regression."""
-    return LogisticRegression(maxIter=100, regParam=1e-3).fit(
+def _fit(train: DataFrame, strength: float) -> LogisticRegressionModel:
+    return LogisticRegression(maxIter=100, regParam=strength).fit(
         train.select(array_to_vector("features").alias("features"), "label")
     )
 
 
+def fit_renewal_model(train: DataFrame) -> LogisticRegressionModel:
+    """Fits a logistic regression, regularised as much as the data need.
+
+    The strength is the one that predicts the last year of the training terms best from
+    those before. The greatest one leaves nothing but the constant rate, which is
+    the better model where there are few terms.
+    """
+    last = F.date_sub(F.lit(train.agg(F.max("expires_at")).first()[0]), HOLDOUT_DAYS)
+    early, late = train.where(F.col("expires_at") < last), train.where(F.col("expires_at") >= last)
+    if early.isEmpty():
+        return _fit(train, STRENGTHS[-1])
+    losses = {x: predict(_fit(early, x), late).agg(log_loss("renewal_probability")).first()[0] for x in STRENGTHS}
+    return _fit(train, min(losses, key=losses.get))
+
+
 def predict(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
     """Adds ``renewal_probability`` (probability of label 1) to ``df``."""
     scored = model.transform(df.withColumn("features", array_to_vector("features")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from leaseflow import config
 from leaseflow.functions.columns import lit_ts, month_of
 from leaseflow.operators.events import PAYMENTS_PART as _PAYMENTS_PART
 from leaseflow.operators.ledger import LEDGER_USD_CTE as _LEDGER_USD_CTE
+from leaseflow.operators.lifecycle import LIFECYCLE_CTE as _LIFECYCLE_CTE
 from leaseflow.operators.lifecycle import SNAPSHOT_LIFECYCLE_CTE as _SNAPSHOT_LIFECYCLE_CTE
+from leaseflow.operators.lifecycle import lifecycle_ctes as _lifecycle_ctes
 from leaseflow.operators.revenue import REVENUE_PART as _REVENUE_PART
 
 
@@ -84,6 +87,21 @@ def reconcile_expirations(
     )
 
 
+def metric_restatements(earlier: dict[str, DataFrame], later: dict[str, DataFrame]) -> DataFrame:
+    """Months of an earlier report whose value has changed or gone since.
+
+    Both map a metric's name to its rows of month and value. Months that only the later
+    report has are new, and have no row."""
+    found = []
+    for metric, before in earlier.items():
+        both = before.withColumnRenamed("value", "earlier_value").join(later[metric].withColumnRenamed("value", "later_value"), "month", "left")
+        found.append(both.where(~F.col("earlier_value").eqNullSafe(F.col("later_value"))).select(F.lit(metric).alias("metric"), "*"))
+    return reduce(DataFrame.unionByName, found).select(
+        "metric", "month", F.col("earlier_value").cast("double"), F.col("later_value").cast("double")
+    )
+
+
+
 # DuckDB SQL used by the tests to check these comparisons on the same tables.
 
 _RECONCILE_TEMPLATE = "WITH " + _SNAPSHOT_LIFECYCLE_CTE + "," + _PAYMENTS_PART + "," + _REVENUE_PART + "," + _LEDGER_USD_CTE + """
@@ -114,3 +132,14 @@ SELECT COALESCE(o.expiry_month, s.expiry_month) AS expiry_month,
        CAST(COALESCE(o.names, 0) - COALESCE(s.other_names, 0) AS BIGINT) AS delta
 FROM ours o FULL OUTER JOIN other s ON o.expiry_month = s.expiry_month
 """
+
+_REPORT = """(WITH {ctes}
+    SELECT 'active_names' AS metric, month, CAST(cumulative_active AS DOUBLE) AS value FROM active
+    UNION ALL SELECT 'renewal_rate', expiry_month, renewal_rate_pct FROM cohorts)"""
+
+METRIC_RESTATEMENTS_SQL = f"""
+SELECT metric, month, e.value AS earlier_value, l.value AS later_value
+FROM {_REPORT.format(ctes=_lifecycle_ctes("TIMESTAMP '2026-06-01 00:00:00'"))} e
+LEFT JOIN {_REPORT.format(ctes=_LIFECYCLE_CTE)} l USING (metric, month)
+WHERE e.value IS DISTINCT FROM l.value
+"""

@@ -310,9 +310,44 @@ def approx_renewal_cost_quantiles(payments: DataFrame, accuracy: int = 10000) ->
     )
 
 
+def revenue_cube(payments: DataFrame) -> DataFrame:
+    """Payments by year, version and kind, with every subtotal and the grand total.
+
+    ``by_year``, ``by_version`` and ``by_kind`` tell a subtotal over all values from a
+    value that is unknown: both are NULL in the column itself.
+    """
+    fields = ["year", "version", "kind"]
+    cube = payments.withColumn("year", F.year("event_time")).cube(*fields)
+    sums = [F.coalesce(F.sum(c), _zero_wei()).cast("decimal(38,0)").alias(c) for c in ("base_wei", "premium_wei")]
+    totals = cube.agg(*[(F.grouping(c) == 0).alias(f"by_{c}") for c in fields], F.count(F.lit(1)).alias("payments"), *sums)
+    return totals.select(*[f"by_{c}" for c in fields], *fields, "payments", "base_wei", "premium_wei")
+
+
+def gap_filled_revenue(token_revenue: DataFrame, monthly_prices: DataFrame) -> DataFrame:
+    """Monthly USD revenue, with missing prices taken from the months around them.
+
+    A missing price lies on the straight line between the nearest earlier and later
+    one, by calendar months. All windows run over one row per month.
+    """
+    number = F.year("month") * 12 + F.month("month")
+    price = F.struct(number.alias("at"), F.col("avg_price_usd").alias("usd"))
+    months = token_revenue.join(F.broadcast(monthly_prices.select("month", "avg_price_usd")), "month", "full")
+    order = Window.orderBy("month")
+    known = F.when(F.col("avg_price_usd").isNotNull(), price)
+    before = F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.first(known, ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    months = months.select("*", number.alias("at"), before.alias("before"), after.alias("after"))
+    share = (F.col("at") - F.col("before.at")) / (F.col("after.at") - F.col("before.at"))
+    between = F.col("before.usd") + (F.col("after.usd") - F.col("before.usd")) * share
+    filled = F.col("avg_price_usd").isNull() & F.col("before").isNotNull() & F.col("after").isNotNull()
+    months = months.withColumns({"filled": filled, "avg_price_usd": F.coalesce("avg_price_usd", F.when(filled, between))})
+    usd = [F.round(wei_to_token(c) * F.col("avg_price_usd"), 2).alias(c.replace("wei", "usd")) for c in WEI_COLUMNS]
+    return months.where(F.col("registration_wei").isNotNull()).select("month", "avg_price_usd", *usd, usd_of_month().alias("total_usd"), "filled")
+
+
 # DuckDB SQL used by the tests to check these operators on the same tables.
 
-_PRICE_CTE = """
+PRICE_CTE = """
 price_rows AS (
     SELECT DISTINCT * FROM token_prices
     WHERE blockchain = 'ethereum' AND contract_address = from_hex('28c7be11ed4525226b842d14c7a179c656fd3488')
@@ -325,7 +360,7 @@ prices AS (
 )
 """
 
-MONTHLY_AVG_PRICE_SQL = "WITH " + _PRICE_CTE + " SELECT * FROM prices"
+MONTHLY_AVG_PRICE_SQL = "WITH " + PRICE_CTE + " SELECT * FROM prices"
 
 REVENUE_PART = """
 token_revenue AS (
@@ -335,7 +370,7 @@ token_revenue AS (
            CAST(COALESCE(SUM(base_wei) FILTER (WHERE kind = 'renew'), 0) AS DECIMAL(38,0)) AS renewal_wei
     FROM payments GROUP BY 1
 ),
-""" + _PRICE_CTE + """,
+""" + PRICE_CTE + """,
 usd AS (
     SELECT t.month,
            ROUND(CAST(t.registration_wei AS DOUBLE) / 1e18 * p.avg_price_usd, 2) AS registration_usd,
@@ -428,3 +463,31 @@ SELECT date_trunc('month', make_timestamp(epoch_us(evt_block_time))) AS month,
        CAST(SUM(reg) + SUM(prem) + SUM(ren) AS DECIMAL(38,0)) AS total_wei
 FROM one GROUP BY 1, 2
 """
+
+REVENUE_CUBE_SQL = "WITH " + _PAYMENTS_CTE + " " + " UNION ALL ".join(
+    f"""
+SELECT {y} AS by_year, {v} AS by_version, {k} AS by_kind,
+       {"year(event_time)" if y else "NULL"} AS year, {"version" if v else "NULL"} AS version, {"kind" if k else "NULL"} AS kind,
+       COUNT(*) AS payments, CAST(COALESCE(SUM(base_wei), 0) AS DECIMAL(38,0)) AS base_wei,
+       CAST(COALESCE(SUM(premium_wei), 0) AS DECIMAL(38,0)) AS premium_wei
+FROM payments GROUP BY ALL"""
+    for y in (True, False) for v in (True, False) for k in (True, False)
+)
+
+GAP_FILLED_REVENUE_SQL = "WITH " + _TOKEN_REVENUE_CTE + """
+, around AS (
+    SELECT r.*, p.avg_price_usd AS own,
+           (SELECT MAX(month) FROM prices WHERE month < r.month) AS earlier, (SELECT MIN(month) FROM prices WHERE month > r.month) AS later
+    FROM token_revenue r LEFT JOIN prices p ON p.month = r.month
+),
+priced AS (
+    SELECT a.*, COALESCE(own, e.avg_price_usd + (l.avg_price_usd - e.avg_price_usd)
+               * date_diff('month', earlier, a.month) / date_diff('month', earlier, later)) AS usd
+    FROM around a LEFT JOIN prices e ON e.month = earlier LEFT JOIN prices l ON l.month = later
+)
+SELECT month, usd AS avg_price_usd, round(registration_wei / 1e18 * usd, 2) AS registration_usd,
+       round(premium_wei / 1e18 * usd, 2) AS premium_usd, round(renewal_wei / 1e18 * usd, 2) AS renewal_usd,
+       round((registration_wei / 1e18 + premium_wei / 1e18 + renewal_wei / 1e18) * usd, 2) AS total_usd,
+       own IS NULL AND usd IS NOT NULL AS filled
+FROM priced
+"""

@@ -14,7 +14,8 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from leaseflow import config
-from leaseflow.operators import activity, audits, events as ev, holders, ledger, lifecycle, quality, reconcile, reports, revenue
+from leaseflow.operators import activity, audits, events as ev, holders, ledger, lifecycle, lookalikes, quality, reconcile
+from leaseflow.operators import relayers, reports, revenue, sketches
 from leaseflow.operators import payments as pay
 from leaseflow.session import write_scratch
 from leaseflow.sources.tables import RegistryTables
@@ -505,3 +506,74 @@ def renewal_rate_by_portfolio_size(
     """Renewal rate by how many names the holder had when the term ended."""
     periods = write_scratch(holders.holding_periods(_holder_chain(spark, data_dir, as_of)), "holding-periods")
     return holders.renewal_rate_by_portfolio_size(score_terms(spark, data_dir, as_of), periods)
+
+
+def lookalike_names(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Live names that look like a name another holder has held for longer."""
+    held = lookalikes.live_holdings(holders.holding_periods(_holder_chain(spark, data_dir, as_of)), as_of)
+    return lookalikes.lookalike_names(held.join(lookalikes.name_texts(_tables(spark, data_dir)), "name_id"))
+
+
+# Wallets ------------------------------------------------------------------
+
+
+def wallets_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct wallets for every range of months, from stored summaries."""
+    logs = _logs_with_copies(spark, data_dir, WALLET_TIME)
+    return sketches.wallets_in_any_period(write_scratch(sketches.monthly_wallet_sketches(logs), "monthly-wallets"))
+
+
+def wallets_kept_between_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated wallets of each year that are active in a later one, from stored summaries."""
+    logs = _logs_with_copies(spark, data_dir, WALLET_TIME)
+    return sketches.wallets_kept_between_periods(write_scratch(sketches.yearly_wallet_sketches(logs), "yearly-wallets"))
+
+
+def relayer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders that register names for others, ranked in the sender-to-owner graph."""
+    log = _events(spark, data_dir, ["wallet", "kind"])
+    return relayers.relayer_rank(relayers.relayed_registrations(log, holders.hand_overs(_tables(spark, data_dir))))
+
+
+def registration_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk registration campaigns of each wallet."""
+    return activity.registration_bursts(_events(spark, data_dir, ["wallet", *PAYMENT]))
+
+
+# More revenue -------------------------------------------------------------
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact revenue by year, version and kind, with all subtotals."""
+    return revenue.revenue_cube(_payments(_tables(spark, data_dir)))
+
+
+def gap_filled_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly USD revenue, also for months without a price of their own."""
+    return revenue.gap_filled_revenue(monthly_token_revenue(spark, data_dir), monthly_avg_price(spark, data_dir))
+
+
+def premium_half_life(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """How many days it takes for the premium of a released name to halve."""
+    log = write_scratch(_lifecycle_events(spark, data_dir, ["version", "premium_wei"]), "event-log")
+    return pay.premium_half_life(log, lifecycle.active_intervals(log, as_of), monthly_avg_price(spark, data_dir))
+
+
+def metric_restatements(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_as_of: _dt.datetime = config.RESTATED_AS_OF,
+    as_of: _dt.datetime = config.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Months of the active names and renewal rates reported earlier that have changed since."""
+    log = write_scratch(_lifecycle_events(spark, data_dir), "event-log")
+
+    def report(at: _dt.datetime) -> dict[str, DataFrame]:
+        active = lifecycle.active_names_per_month(lifecycle.active_intervals(log, at), at)
+        rates = lifecycle.renewal_rate_per_month(lifecycle.score_terms(log, at))
+        return {
+            "active_names": active.selectExpr("month", "cumulative_active AS value"),
+            "renewal_rate": rates.selectExpr("expiry_month AS month", "renewal_rate_pct AS value"),
+        }
+
+    return reconcile.metric_restatements(report(earlier_as_of), report(as_of))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,6 +195,15 @@ def build_chart_reports(
     return spark.createDataFrame(rows, schema)
 
 
+def write_chart_reports(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Exports the metrics behind the charts below ``folder/exports``, and builds the
+    report tables from them below ``folder/reports``."""
+    metrics = monthly_metrics(RegistryTables.load(spark, data_dir), config.DEFAULT_AS_OF)
+    for metric in _EXPORT_SCHEMAS:
+        exports.write_result_envelope(metrics[metric], os.path.join(folder, "exports", metric))
+    return build_chart_reports(spark, os.path.join(folder, "exports"), os.path.join(folder, "reports"))
+
+
 def write_renewal_scores(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Writes the renewal probability of every live lease below ``output_dir/scores``
     and the model's held-out log loss below ``output_dir/evaluation``."""
@@ -203,6 +213,35 @@ def write_renewal_scores(spark: SparkSession, data_dir: str, output_dir: str) ->
     return spark.read.parquet(os.path.join(output_dir, "scores"))
 
 
+def write_events_by_name(log: DataFrame, folder: str, table: str, buckets: int | None = None) -> DataFrame:
+    """Stores an event log so that each name's events lie together, as ``table``.
+
+    Lease queries on the table work where the events lie and don't shuffle them. The
+    files go to a new folder below ``folder``, and only then does the table take them, so
+    that readers find the old or the new rows. All writes of one table use the same number
+    of ``buckets`` (by default, that of shuffle partitions).
+    """
+    spark = log.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, staged = os.path.join(folder, uuid.uuid4().hex), f"{table}_{uuid.uuid4().hex}"
+    dealt = log.repartition(buckets, "name_id").write.bucketBy(buckets, "name_id").sortBy("name_id", "event_time")
+    dealt.option("path", path).saveAsTable(staged)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+        spark.sql(f"DROP TABLE {staged}")
+    else:
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    return spark.table(table)
+
+
+def write_holding_periods(spark: SparkSession, data_dir: str, output_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Publishes each name's holding periods below ``output_dir/periods``, and transfers
+    that don't fit them below ``output_dir/unexplained``."""
+    publish(catalog.unexplained_transfers(spark, data_dir, as_of), os.path.join(output_dir, "unexplained"))
+    return publish(catalog.holding_periods(spark, data_dir, as_of), os.path.join(output_dir, "periods"))
+
+
 # Forms taking (spark, data_dir) ------------------------------------------
 
 
@@ -235,15 +274,20 @@ def result_export_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the metrics behind the charts, then builds the report tables."""
-    prepare(spark)
-    folder = scratch_path(spark, "charts")
-    export_dir = os.path.join(folder, "exports")
-    metrics = monthly_metrics(RegistryTables.load(spark, data_dir), config.DEFAULT_AS_OF)
-    for metric in _EXPORT_SCHEMAS:
-        exports.write_result_envelope(metrics[metric], os.path.join(export_dir, metric))
-    return build_chart_reports(spark, export_dir, os.path.join(folder, "reports"))
+    return write_chart_reports(spark, data_dir, scratch_path(spark, "charts"))
 
 
 def renewal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every live lease and writes the model's evaluation next to the scores."""
     return write_renewal_scores(spark, data_dir, scratch_path(spark, "renewal-scores"))
+
+
+def events_by_name_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the event log by name and returns the table."""
+    folder = scratch_path(spark, "events-by-name")
+    return write_events_by_name(catalog.unify_events(spark, data_dir), folder, f"events_by_name_{os.path.basename(folder)}")
+
+
+def name_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes who held each name and when, next to the transfers that don't fit."""
+    return write_holding_periods(spark, data_dir, scratch_path(spark, "holding-periods"))

@@ -31,7 +31,7 @@ def validate_event_tables(tables: RegistryTables) -> tuple[DataFrame, DataFrame]
 
     A row is bad when its contract is not a known controller, when that
     controller's version does not belong to the table, or when its expiry is
-    not after its block time. Good rows are mapped to the canonical layout;
+    no date or not after its block time. Good rows are mapped to the canonical layout;
     repeats are still present and are removed by the caller.
     """
     # One row per deployed controller: a handful of rows, broadcast.
@@ -44,6 +44,7 @@ def validate_event_tables(tables: RegistryTables) -> tuple[DataFrame, DataFrame]
         reason = (
             F.when(F.col("version").isNull(), F.lit("unknown_controller"))
             .when(~F.col("version").isin(*allowed), F.lit("version_mismatch"))
+            .when(F.col("expires_at").isNull(), F.lit("unreadable_expiry"))
             .when(~F.coalesce(term_ok, F.lit(False)), F.lit("non_positive_term"))
         )
         checked.append(aligned.withColumn("source_table", F.lit(name)).withColumn("reason", reason))

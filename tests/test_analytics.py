@@ -135,6 +135,11 @@ def test_renewal_model_beats_constant(spark, sf001):
     assert r.model_log_loss < r.baseline_log_loss
 
 
+def test_renewal_model_is_no_worse_than_constant_on_few_terms(spark, tiny):
+    r = catalog.renewal_model_evaluation(spark, tiny).first()
+    assert r.model_log_loss <= r.baseline_log_loss + 1e-4
+
+
 def test_renewal_scores_cover_live_leases(spark, sf001, tmp_path):
     scores = jobs.write_renewal_scores(spark, sf001, str(tmp_path))
     evaluation = spark.read.parquet(str(tmp_path / "evaluation")).first()

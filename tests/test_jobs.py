@@ -11,9 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leaseflow.operators import events, holders, lifecycle, reports
 from leaseflow.plans import catalog, jobs
 from leaseflow.sources import exports, ingest, schemas
 from leaseflow.sources.tables import RegistryTables
+from leaseflow.sources.versions import published
+
+import oracle
 
 UTC = dt.timezone.utc
 
@@ -197,3 +201,28 @@ def test_ledger_sums_are_rounded_half_up_to_eight_decimals(spark):
     got = ingest.ledger_monthly(rows).first()
     assert got.token_amount_sum == Decimal("1.00000001")
     assert (got.positive_usd, got.negative_usd) == (Decimal("0.00000001"), Decimal("-1.5"))
+
+
+def test_events_stored_by_name_need_no_shuffle(spark, odd_dir, workdir):
+    log = catalog.unify_events(spark, odd_dir)
+    for _ in range(2):
+        table = jobs.write_events_by_name(log, workdir, "log_by_name")
+        assert oracle.compare(table, odd_dir, events.UNIFY_EVENTS_SQL) == []
+    leases = lifecycle.active_intervals(table)
+    assert "Exchange" not in leases._jdf.queryExecution().executedPlan().toString()
+    assert oracle.compare(leases, odd_dir, lifecycle.ACTIVE_INTERVALS_SQL) == []
+
+
+def test_holding_periods_are_written_with_their_misfits(spark, odd_dir, workdir):
+    got = jobs.write_holding_periods(spark, odd_dir, workdir)
+    assert oracle.compare(got, odd_dir, holders.HOLDING_PERIODS_SQL) == []
+    assert 0 < published(spark, f"{workdir}/unexplained").count() < got.count() / 10
+
+
+def test_stored_reports_equal_their_queries(spark, sf001, workdir):
+    built = jobs.write_chart_reports(spark, sf001, workdir).collect()
+    assert len(built) == 11
+    for row in built:
+        stored = spark.read.parquet(os.path.join(workdir, "reports", row.report))
+        sql = getattr(reports, f"{row.report.upper()}_SQL")
+        assert stored.count() == row.rows and oracle.compare(stored, sf001, sql, {"average_usd": 0.01, "total_usd": 0.01}) == [], row.report
