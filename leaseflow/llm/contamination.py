@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import repeat
 
 import numpy as np
@@ -166,9 +166,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_char
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
     ``benchmark``. Returns doc_id, digest (of the text), n_words, spans (start
-    and end of word runs, disjoint, in order) and items (sorted as strings).
+    and end of word runs, disjoint, in order), items (sorted as strings) and copies.
     Null texts have no words, and items without words never occur. Rows with
-    equal doc_id and text give one row. Items may repeat, and a null item_id
+    equal doc_id and text give one row, with their number in ``copies``. Items may repeat, and a null item_id
     counts as an empty name. Without documents there are no rows.
     """
     context = docs.sparkSession.sparkContext
@@ -197,13 +197,12 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_char
 
         return source.mapInArrow(run, shape)
 
-    first, *rest = [scan(block) for block in _blocks(benchmark, window, block_chars)]
-    for more in rest:
-        first = first.unionByName(more)
-    merged = first.groupBy("doc_id", "digest").agg(
+    scans = [scan(block) for block in _blocks(benchmark, window, block_chars)]
+    merged = reduce(DataFrame.unionByName, scans).groupBy("doc_id", "digest").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        (F.count("*") / len(scans)).cast("int").alias("copies"),
     )
     return merged.withColumn("spans", _disjoint("spans"))
 
@@ -263,6 +262,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document in ``documents`` repeats ``benchmark`` items."""
     found = overlaps(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
     n_hit = F.aggregate("spans", F.lit(0), lambda total, x: total + x["stop"] - x["start"]).cast("long")
+    found = found.select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return found.select(
         "doc_id",
         "n_words",

@@ -36,9 +36,14 @@ def parts(texts: pa.Array) -> pa.ListArray:
     for mark in " \n":
         plain = pc.replace_substring(plain, mark, cut + mark)
     mixed = pc.replace_substring_regex(mixed, f"([^{WHITE}])([ \\n])", rf"\1{cut}\2")
-    places = np.empty(len(texts), np.int64)
-    places[np.concatenate([np.flatnonzero(~runs), np.flatnonzero(runs)])] = np.arange(len(texts))
-    return pc.split_pattern(pa.concat_arrays([plain, mixed]).take(pa.array(places)), cut)
+    return pc.split_pattern(_restored(plain, mixed, runs), cut)
+
+
+def _restored(first: pa.Array, second: pa.Array, in_second: np.ndarray) -> pa.Array:
+    """Two arrays as one, in the order in which ``in_second`` has dealt them."""
+    places = np.empty(len(in_second), np.int64)
+    places[np.concatenate([np.flatnonzero(~in_second), np.flatnonzero(in_second)])] = np.arange(len(in_second))
+    return pa.concat_arrays([first, second]).take(pa.array(places))
 
 
 class Encoder:
@@ -46,13 +51,15 @@ class Encoder:
 
     For tokenizers that never join a word with the white space or punctuation
     after it, such as byte-level and word-end BPE. Names of special tokens are
-    ordinary text, so that no document can inject one.
+    ordinary text, so that no document can inject one, unless ``special_names`` is set.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_names: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_names
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.names = [token.content for token in added if special_names or not token.special]
         self.widths = self._widths()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -60,7 +67,7 @@ class Encoder:
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin, with the end of
         the last. ``end_id`` follows each text; null has that alone."""
-        cut = parts(texts)
+        cut = self._cut(texts)
         coded = cut.values.dictionary_encode()
         found = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         flat, sizes = np.frombuffer(b"".join(found), "<i4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
@@ -73,6 +80,17 @@ class Encoder:
         bounds = ends[cut.offsets.to_numpy()]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        """Each text in parts; one that holds the name of a token stays whole."""
+        named = np.zeros(len(texts), bool)
+        for name in self.names:
+            named |= pc.fill_null(pc.match_substring(texts, name), False).to_numpy(zero_copy_only=False)
+        if not named.any():
+            return parts(texts)
+        whole = texts.filter(pa.array(named)).cast(pa.large_string())
+        whole = pa.ListArray.from_arrays(pa.array(np.arange(len(whole) + 1), pa.int32()), whole)
+        return _restored(parts(texts.filter(pa.array(~named))), whole, named)
+
     def _ids(self, wanted: list[str]) -> list[bytes]:
         """The ids of distinct parts; those of recent ones are remembered."""
         if len(self.known) + len(wanted) > CACHED_PARTS:
@@ -107,6 +125,7 @@ class Encoder:
         faster than many texts.
         """
         words = [x for x in new if x[:1] == " " and SEPARATOR[-1] not in x and not x[-1].isspace()]
+        words = [x for x in words if not any(name in x for name in self.names)] if self.names else words
         if words and (found := self._joined(words)):
             self.known.update(zip(words, found, strict=True))
             new = [x for x in new if x not in self.known]
@@ -138,9 +157,9 @@ class Encoder:
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special_names: bool = False) -> Encoder:
     """The encoder of a tokenizer file, one per worker process."""
-    return Encoder(path)
+    return Encoder(path, special_names)
 
 
 def tokenizer_file(name: str) -> str:

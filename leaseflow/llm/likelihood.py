@@ -29,8 +29,8 @@ from leaseflow.session import write_scratch
 
 WORD_START = "▁"
 CODE_POINTS = 0x110000
-#: Words taken at once; the recursion runs over all of them together.
-LATTICE_WORDS = 100_000
+#: Characters of words taken at once; the recursion runs over all words together.
+LATTICE_CHARS = 1_000_000
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Added to each subword's expected count, so that none becomes impossible.
 SMOOTHING = 0.01
@@ -176,13 +176,18 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows, at least ``LATTICE_WORDS`` at once but for the last."""
+    """The same rows, with about ``LATTICE_CHARS`` characters of words at once."""
     held: list[pa.RecordBatch] = []
+    size = 0
     for batch in batches:
-        held.append(batch)
-        if sum(x.num_rows for x in held) >= LATTICE_WORDS:
-            yield pa.Table.from_batches(held)
-            held = []
+        ends, start, done = pc.utf8_length(batch["word"]).to_numpy().cumsum(dtype=np.int64), 0, 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, done + LATTICE_CHARS - size, side="right")))
+            held.append(batch.slice(start, stop - start))
+            size, start, done = size + int(ends[stop - 1]) - done, stop, int(ends[stop - 1])
+            if size >= LATTICE_CHARS or start < batch.num_rows:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 

@@ -4,11 +4,13 @@ Only lengths matter for packing, and there are no more lengths than tokens in a
 sequence. So the plan is made from the number of pieces per length and is of
 bounded size whatever the corpus: it says which lengths share a sequence, and how
 many sequences are filled alike. Pieces are then numbered within their length
-and look up their place, without a shuffle of texts or tokens.
+and look up their place. Token ids are only part of the result on request, and then
+move with the pieces.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,36 +28,50 @@ from leaseflow.session import write_scratch
 
 
 class Stock:
-    """How many pieces of each length are still to be packed."""
+    """How many pieces of each length are still to be packed.
+
+    Pairs of lengths are indexed by their sum, once for each sum. Stock only goes
+    down, so that a pair that can't be served any more leaves the index for good, and a
+    gap that no three lengths fill stays so.
+    """
 
     def __init__(self, counts: dict[int, int], capacity: int):
         self.left = np.zeros(capacity + 1, np.int64)
         for length, count in counts.items():
             self.left[length] = count
+        self.pairs: dict[int, list[int]] = {}
+        self.unfilled: set[int] = set()
 
     def _has(self, *lengths: int) -> bool:
         return all(self.left[x] >= n for x, n in Counter(lengths).items())
 
-    def _pair(self, gap: int, most: int) -> tuple[int, ...]:
-        """Two lengths that add up to the gap, the longer one ``most`` at most."""
-        lengths = np.arange(min(most, gap - 1), (gap - 1) // 2, -1)
-        if len(lengths):
-            for x in lengths[(self.left[lengths] > 0) & (self.left[gap - lengths] > 0)].tolist():
-                if self._has(x, gap - x):
-                    return x, gap - x
-        return ()
+    def _longer(self, total: int) -> list[int]:
+        """The longer length of each pair with this sum, in ascending order; the last
+        one can be served."""
+        if total not in self.pairs:
+            longer = np.arange((total + 1) // 2, total)
+            self.pairs[total] = longer[(self.left[longer] > 0) & (self.left[total - longer] > 0)].tolist()
+        found = self.pairs[total]
+        while found and not self._has(found[-1], total - found[-1]):
+            found.pop()
+        return found
 
     def exact(self, gap: int) -> tuple[int, ...]:
         """One, two or three lengths that fill the gap exactly, longest first."""
         if self.left[gap]:
             return (gap,)
-        if pair := self._pair(gap, gap):
-            return pair
+        if found := self._longer(gap):
+            return found[-1], gap - found[-1]
+        if gap in self.unfilled:
+            return ()
         for x in (np.flatnonzero(self.left[1 : gap - 1]) + 1)[::-1].tolist():
             if 3 * x < gap:
                 break
-            if (rest := self._pair(gap - x, x)) and self._has(x, *rest):
-                return x, *rest
+            found = self._longer(gap - x)
+            for k in range(bisect_right(found, x) - 1, -1, -1):
+                if self._has(x, found[k], gap - x - found[k]):
+                    return x, found[k], gap - x - found[k]
+        self.unfilled.add(gap)
         return ()
 
     def longest(self, most: int) -> int:
@@ -121,12 +137,12 @@ def plan(counts: dict[int, int], capacity: int) -> Plan:
     return Plan(*columns, int(total))
 
 
-def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_ids: bool) -> DataFrame:
+def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_ids: bool, special_names: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in slices(batches, ENCODED_ROWS):
             rows, pieces = [], []
-            ids, ends = encoder(tokenizer)(batch["text"], end_id)
+            ids, ends = encoder(tokenizer, special_names)(batch["text"], end_id)
             for k, (first, end) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
                 for piece, start in enumerate(range(first, end, capacity)):
                     own = ids[start : min(end, start + capacity)]
@@ -144,7 +160,9 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_id
     return docs.select("doc_id", "text").mapInArrow(run, shape + ", ids array<int>" * keep_ids)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, keep_ids: bool = False) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, keep_ids: bool = False, special_names: bool = False
+) -> DataFrame:
     """Where each piece of each document lies in the packed sequences.
 
     Reads ``doc_id`` and ``text``. A document is the ids of its text and then
@@ -153,9 +171,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, kee
     doc_id, piece (from 0), start (ids of the document before the piece),
     length, ids_crc32, sequence_id, offset (gapless from 0 in each sequence)
     and, with ``keep_ids``, ids. Each row is a document of its own, repeated
-    or without a doc_id or not. An empty table gives no rows.
+    or without a doc_id or not. An empty table gives no rows. With ``special_names``, the
+    name of a special token in a text is that token.
     """
-    pieces = write_scratch(_pieces(docs, tokenizer, end_id, capacity, keep_ids), "pieces")
+    pieces = write_scratch(_pieces(docs, tokenizer, end_id, capacity, keep_ids, special_names), "pieces")
     # Bounded: at most ``capacity`` rows.
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     shared = docs.sparkSession.sparkContext.broadcast(plan(counts, capacity))
@@ -175,4 +194,4 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, kee
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table packed into sequences of 4096 tokens."""
-    return pack(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pack(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=1, special_names=True)

@@ -24,20 +24,26 @@ from leaseflow.session import discard_at_exit, scratch_path
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, row_group_mb: int = 32, page_kb: int = 256
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int,
+    row_group_mb: int = 32,
+    page_kb: int = 256,
+    special_names: bool = False,
 ) -> None:
     """Encodes each document and writes the ids, in ascending order of doc_id.
 
     Reads ``doc_id`` and ``text``. ``end_id`` follows each document; a null or
     empty text is that id alone. Rows without a doc_id come first; repeated rows
     are all written. An empty table gives files without rows. The folder must not
-    exist yet.
+    exist yet. With ``special_names``, the name of a special token in a text is that token.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in slices(batches, ENCODED_ROWS):
-            ids, ends = encoder(tokenizer)(batch["text"], end_id)
+            ids, ends = encoder(tokenizer, special_names)(batch["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -88,6 +94,6 @@ def ids_crc32(lists: pa.Array) -> pa.Array:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Writes token files of the ``documents`` table and reads them back."""
     path = scratch_path(spark, "tokens")
-    write_tokens(documents(spark, folder), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    write_tokens(documents(spark, folder), path, tokenizer_file("byte_bpe_50k.json"), end_id=2, special_names=True)
     discard_at_exit(spark, path)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))

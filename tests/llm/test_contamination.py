@@ -69,6 +69,13 @@ def test_empty_tables(spark, docs):
     assert contamination.overlaps(docs([]), none).count() == 0
 
 
+def test_repeated_rows_are_repeated(spark, docs, tmp_path):
+    docs([(1, "a b"), (1, "a b"), (1, "c"), (None, None), (None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(7, "a b")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    got = contamination.benchmark_overlap(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit) for r in got) == [("1", 1, 0), ("1", 2, 2), ("1", 2, 2), ("None", 0, 0), ("None", 0, 0)]
+
+
 def test_whole_table(spark, small):
     rows = [tuple(r) for r in documents(spark, small).select("doc_id", "text").collect()]
     items = [tuple(r) for r in spark.read.parquet(f"{small}/benchmark.parquet").select("item_id", "text").collect()]

@@ -77,6 +77,29 @@ def test_word_model_is_exact(docs, frequent):
         assert r.score < 0
 
 
+def test_document_scores_sum_over_all_cuts(docs):
+    """With the subwords as they are in the file, so that no fit is needed to know them."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    model = lk.vocabulary(path)
+    logs = dict(zip(model.texts, model.logs))
+    rows = [(1, "aé the\n zq\U0001f600"), (2, None), (3, "the the"), (4, "strict")]
+    for r in lk.score(docs(rows), path, rounds=0).collect():
+        want = model.logs[-2]
+        for word in (dict(rows)[r.doc_id] or "").split():
+            paths = [[logs.get(x, model.logs[-1] if len(x) == 1 else -math.inf) for x in cut] for cut in cuts("▁" + word, 9)]
+            want += math.log(sum(math.exp(sum(path)) for path in paths))
+        assert r.score == pytest.approx(want / math.log(10))
+
+
+def test_batches_are_bounded_by_characters(monkeypatch):
+    monkeypatch.setattr(lk, "LATTICE_CHARS", 100)
+    words = ["a" * (k % 40) for k in range(300)] + ["b" * 500, "c", "d" * 99]
+    batches = [pa.record_batch({"word": pa.array(words[k : k + 70])}) for k in range(0, len(words), 70)]
+    got = [table["word"].to_pylist() for table in lk._gathered(iter(batches))]
+    assert [w for own in got for w in own] == words
+    assert all(len("".join(own[:-1])) <= 100 for own in got) and len(got) < 90
+
+
 def test_fitting_helps_held_out_documents(spark, small):
     source = lk.documents(spark, small)
     path = tokenizer_file("piece_bpe_32k.model")

@@ -13,23 +13,33 @@ from leaseflow.llm.encoding import encoder, tokenizer_file
 from tokenizers import Tokenizer
 
 BYTES = "byte_bpe_50k.json"
-ODD = st.text(st.sampled_from(list(" \n\t\r\x1c\x85\xa0 ab'sZé́Σ1!.<|>​漢")), max_size=30)
+NAMES = ["<|endoftext|>", "<|startoftext|>"]
+ODD = st.lists(st.sampled_from([*" \n\t\r\x1c\x85\xa0 ab'sZé́Σ1!.<|>​漢", *NAMES]), max_size=30).map("".join)
 
 
 @cache
-def plain_tokenizer(path):
-    return Tokenizer.from_file(path)
+def plain_tokenizer(path, special_names):
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = not special_names
+    return plain
 
 
 @settings(max_examples=400, deadline=None)
-@given(ODD)
-def test_parts_give_the_ids_of_the_whole_text(text):
+@given(ODD, st.booleans())
+def test_parts_give_the_ids_of_the_whole_text(text, special_names):
     for name in (BYTES, "word_bpe_49k.json"):
         path = tokenizer_file(name)
-        whole = plain_tokenizer(path)
-        whole.encode_special_tokens = True
-        ids, bounds = encoder(path)(pa.array([text, "a b"]), 7)
-        assert ids[: bounds[1]].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
+        whole = plain_tokenizer(path, special_names)
+        ids, bounds = encoder(path, special_names)(pa.array(["a b", text, None]), 7)
+        assert ids[bounds[1] : bounds[2]].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
+
+
+def test_names_of_special_tokens(spark, docs, tmp_path):
+    text = f"a {NAMES[0]} b{NAMES[0]}"
+    for special_names in (False, True):
+        path = str(tmp_path / str(special_names))
+        tokens.write_tokens(docs([(1, text)]), path, tokenizer_file(BYTES), 2, special_names=special_names)
+        assert tokens.read_tokens(spark, path).first().ids.count(50256) == 2 * special_names
 
 
 def test_files_hold_documents_in_order(spark, docs, tmp_path):
