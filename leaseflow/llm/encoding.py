@@ -60,6 +60,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = not special_names
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.names = [token.content for token in added if special_names or not token.special]
+        self.named = False
         self.widths = self._widths()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -85,7 +86,8 @@ class Encoder:
         named = np.zeros(len(texts), bool)
         for name in self.names:
             named |= pc.fill_null(pc.match_substring(texts, name), False).to_numpy(zero_copy_only=False)
-        if not named.any():
+        self.named = bool(named.any())
+        if not self.named:
             return parts(texts)
         whole = texts.filter(pa.array(named)).cast(pa.large_string())
         whole = pa.ListArray.from_arrays(pa.array(np.arange(len(whole) + 1), pa.int32()), whole)
@@ -96,15 +98,16 @@ class Encoder:
         if len(self.known) + len(wanted) > CACHED_PARTS:
             self.known, self.older = {}, self.known
         found = [*map(self.known.get, wanted)]
-        gaps = [k for k, ids in enumerate(found) if ids is None]
         new = []
-        for part in (wanted[k] for k in gaps):
-            if (ids := self.older.get(part)) is None:
-                new.append(part)
-            else:
-                self.known[part] = ids
-        self._learn(new)
-        for k in gaps:
+        for k, ids in enumerate(found):
+            if ids is None:
+                part = wanted[k]
+                if (ids := self.older.get(part)) is None:
+                    new.append(k)
+                else:
+                    self.known[part] = found[k] = ids
+        self._learn([wanted[k] for k in new])
+        for k in new:
             found[k] = self.known[wanted[k]]
         return found
 
@@ -125,7 +128,8 @@ class Encoder:
         faster than many texts.
         """
         words = [x for x in new if x[:1] == " " and SEPARATOR[-1] not in x and not x[-1].isspace()]
-        words = [x for x in words if not any(name in x for name in self.names)] if self.names else words
+        if self.named:
+            words = [x for x in words if not any(name in x for name in self.names)]
         if words and (found := self._joined(words)):
             self.known.update(zip(words, found, strict=True))
             new = [x for x in new if x not in self.known]
