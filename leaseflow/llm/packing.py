@@ -5,7 +5,7 @@ sequence. So the plan is made from the number of pieces per length and is of
 bounded size whatever the corpus: it says which lengths share a sequence, and how
 many sequences are filled alike. Pieces are then numbered within their length
 and look up their place. Token ids are only part of the result on request, and then
-move with the pieces.
+move once more, to the other pieces of their sequence.
 """
 
 from __future__ import annotations
@@ -170,13 +170,18 @@ def pack(
     ``capacity`` are cut, and all their pieces but the last are full. Returns
     doc_id, piece (from 0), start (ids of the document before the piece),
     length, ids_crc32, sequence_id, offset (gapless from 0 in each sequence)
-    and, with ``keep_ids``, ids. Each row is a document of its own, repeated
-    or without a doc_id or not. An empty table gives no rows. With ``special_names``, the
-    name of a special token in a text is that token.
+    and, with ``keep_ids``, ids. The pieces of a sequence then follow each other in one
+    partition, so that a written table holds whole sequences. Each row is a document of
+    its own, repeated or without a doc_id or not. An empty table gives no rows. With
+    ``special_names``, the name of a special token in a text is that token.
     """
     pieces = write_scratch(_pieces(docs, tokenizer, end_id, capacity, keep_ids, special_names), "pieces")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
+    # Written, so that Spark knows its size: while it is small, it is sent to the pieces, which then stay where they are.
+    per_part = write_scratch(per_part.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "pieces-before")
     # Bounded: at most ``capacity`` rows.
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    counts = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     shared = docs.sparkSession.sparkContext.broadcast(plan(counts, capacity))
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
@@ -184,12 +189,12 @@ def pack(
         found = shared.value.place(lengths.to_numpy(), ranks.to_numpy())
         return pa.StructArray.from_arrays([pa.array(x) for x in found], ["sequence_id", "offset"])
 
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
-    before = per_part.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(before, ["part", "length"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
-    kept = ["ids"] if keep_ids else []
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "place.*", *kept)
+    ranked = pieces.join(per_part.drop("n"), ["part", "length"])
+    placed = ranked.withColumn("place", place("length", F.col("before") + F.col("nth")))
+    columns = "doc_id", "piece", "start", "length", "ids_crc32", "place.*"
+    if not keep_ids:
+        return placed.select(*columns)
+    return placed.select(*columns, "ids").repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
