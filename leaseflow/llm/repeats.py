@@ -160,8 +160,9 @@ def repeated_spans(texts: DataFrame, length: int = 400, core: int = 100) -> Data
     """
     runs = write_scratch(_runs(texts, length, core), "runs")
     cores = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("one"), F.max("around").alias("other"))
-    # Written, so that Spark may split a core that very many runs share.
-    seen = write_scratch(runs.join(cores.where("n > 1").drop("n"), "core"), "seen-runs")
+    # Spark splits a hot core or text only if both sides of a join come straight from a table.
+    cores = write_scratch(cores.where("n > 1").drop("n"), "repeated-cores")
+    seen = write_scratch(runs.join(cores, "core"), "seen-runs")
     span = F.col("start"), (F.col("start") + F.col("passages") + length - 1).alias("end")
     whole = seen.where("one = other").select(*TEXT_KEY, *span).distinct()
     # Where the same core stands in different surroundings, one run speaks for all equal ones.
@@ -172,6 +173,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, core: int = 100) -> Data
         seen.join(mixed.where("copies > 1").select(*PLACE_KEY), PLACE_KEY).select(*TEXT_KEY, *span).distinct()
     )
     wanted = mixed.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct(*PLACE_KEY, "copies", "start", "passages", "place")).alias("own"))
+    wanted = write_scratch(wanted, "wanted-runs")
     bytes_of = lambda run: F.struct(run.alias("run"), F.substring("body", run.start.cast("int") + 1, (run.passages + length - 1).cast("int")).alias("body"))
     edges = texts.join(wanted, TEXT_KEY).select(*TEXT_KEY, F.explode(F.transform("own", bytes_of)).alias("run"))
     edges = edges.select(*TEXT_KEY, "run.run.*", "run.body").dropDuplicates(PLACE_KEY)
@@ -209,6 +211,7 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select("doc_id", *keys, text.cast("binary").alias("body"))
     spans = repeated_spans(texts.select(*TEXT_KEY, "body"), length)
     by_text = spans.groupBy(*TEXT_KEY).agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans"))
+    by_text = write_scratch(by_text, "spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
