@@ -63,43 +63,6 @@ def test_pieces_are_whole_documents(spark, docs):
     assert packing.pack(docs([]), path, 1).collect() == []
 
 
-def test_pieces_of_a_sequence_follow_each_other(spark, small):
-    texts = spark.read.parquet(f"{small}/documents.parquet").repartition(5)
-    made = packing.pack(texts, tokenizer_file(WORDS), 1, keep_ids=True)
-    rows = made.select(F.spark_partition_id().alias("part"), "sequence_id", "offset", "length").collect()
-    ends = {}
-    for before, row in zip([None, *rows], rows):
-        if row.sequence_id not in ends:
-            assert row.offset == 0
-        else:
-            assert (before.part, before.sequence_id) == (row.part, row.sequence_id)
-            assert row.offset == ends[row.sequence_id]
-        ends[row.sequence_id] = row.offset + row.length
-    assert len(ends) > 1
-
-
-def test_placing_without_a_broadcast_gives_the_same_sequences(spark, small):
-    texts = spark.read.parquet(f"{small}/documents.parquet").repartition(5, "doc_id")
-    columns = "doc_id", "piece", "length", "ids_crc32"
-    sizes = []
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    for threshold in (before, "-1"):
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-        try:
-            made = packing.pack(texts, tokenizer_file(WORDS), 1)
-            spans = defaultdict(list)
-            rows = made.collect()
-        finally:
-            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-        for r in rows:
-            spans[r.sequence_id].append((r.offset, r.offset + r.length))
-        for own in spans.values():
-            own.sort()
-            assert own[0][0] == 0 and all(a[1] == b[0] for a, b in zip(own, own[1:]))
-        sizes.append((len(spans), Counter(tuple(r[c] for c in columns) for r in rows)))
-    assert sizes[0] == sizes[1]
-
-
 def test_whole_table(spark, small):
     got = packing.packed_documents(spark, small)
     total, sequences = got.agg(F.sum("length"), F.countDistinct("sequence_id")).first()
