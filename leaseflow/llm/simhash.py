@@ -115,8 +115,10 @@ def _links(marks: DataFrame, max_bits: int) -> DataFrame:
     octets = [0xFF << shift for shift in range(0, BITS, 8)]
     rests = [~sum(blank) for blank in combinations(octets, max_bits)]
     masks = F.array(*[F.lit(rest if rest >= -(1 << 63) else rest + (1 << 64)) for rest in rests])
+    # Each fingerprint becomes many rows, so that few tasks would write them all.
+    spread = marks.select("mark").repartition(int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shards = (
-        marks.select("mark", F.explode(masks).alias("mask"))
+        spread.select("mark", F.explode(masks).alias("mask"))
         .groupBy("mask", F.col("mark").bitwiseAND(F.col("mask")).alias("rest"))
         .agg(F.collect_list("mark").alias("members"))
         .where(F.size("members") > 1)
