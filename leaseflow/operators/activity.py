@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseflow import config
-from leaseflow.functions.columns import action_category, days_between, month_of
+from leaseflow.functions.columns import action_category, days_between, month_of, wei_to_token
 from leaseflow.operators.events import EVENT_LOG_CTE as _EVENT_LOG_CTE
 from leaseflow.operators.lifecycle import cumulative
 
@@ -138,8 +138,6 @@ def approx_distinct_names_per_month(events: DataFrame, rsd: float = 0.01) -> Dat
 
 def premium_auction_summary(events: DataFrame) -> DataFrame:
     """Monthly count and size of registrations that paid a premium."""
-    from leaseflow.functions.columns import wei_to_token
-
     prem = events.where(
         (F.col("kind") == config.KIND_REGISTER) & (F.coalesce(F.col("premium_wei"), F.lit(0)) > 0)
     )
@@ -197,6 +195,32 @@ def top_wallets_by_spend(spent: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "wallet", "spent_wei", "events")
 
 
+def wallet_cohort_revenue(spent: DataFrame) -> DataFrame:
+    """What wallets have brought in so many months after their first activity.
+
+    One row per first-activity month and later month in which some of its wallets are
+    active. ``eth_per_wallet`` is all that the cohort has spent up to then, per wallet of
+    the whole cohort. ``spent`` is as in ``wallet_activity_summary``.
+    """
+    amount = F.coalesce(F.sum("spent_wei"), F.lit(0)).cast("decimal(38,0)").alias("spent_wei")
+    # A wallet has a row per month here, however much it sends.
+    months = with_wallet(spent).groupBy("wallet", month_of("event_time").alias("month")).agg(amount)
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("wallet")))
+    cohorts = months.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("wallets"), amount)
+    so_far = Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("spent_wei").over(so_far).cast("decimal(38,0)")
+    # All wallets of a cohort are active in its first month.
+    size = F.first("wallets").over(so_far)
+    return cohorts.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "wallets",
+        size.alias("cohort_size"),
+        "spent_wei",
+        total.alias("cumulative_wei"),
+        (wei_to_token(total) / size).alias("eth_per_wallet"),
+    )
+
 
 def registration_bursts(events: DataFrame, gap: _dt.timedelta = _dt.timedelta(days=1)) -> DataFrame:
     """Runs of registrations that one wallet sends at most ``gap`` apart.
@@ -350,6 +374,20 @@ ranked AS (
 SELECT * FROM ranked WHERE rank <= 100
 """
 
+WALLET_COHORT_REVENUE_SQL = "WITH " + _SPENT_CTE + """
+, firsts AS (SELECT wallet, date_trunc('month', MIN(event_time)) AS cohort_month FROM spent WHERE wallet IS NOT NULL GROUP BY 1),
+paid AS (SELECT f.cohort_month, date_trunc('month', s.event_time) AS month, s.wallet, s.spent_wei FROM spent s JOIN firsts f USING (wallet)),
+active AS (SELECT DISTINCT cohort_month, month FROM paid)
+SELECT a.cohort_month, CAST(date_diff('month', a.cohort_month, a.month) AS INTEGER) AS months_since,
+       COUNT(DISTINCT p.wallet) FILTER (WHERE p.month = a.month) AS wallets,
+       COUNT(DISTINCT p.wallet) AS cohort_size,
+       CAST(COALESCE(SUM(p.spent_wei) FILTER (WHERE p.month = a.month), 0) AS DECIMAL(38,0)) AS spent_wei,
+       CAST(COALESCE(SUM(p.spent_wei), 0) AS DECIMAL(38,0)) AS cumulative_wei,
+       CAST(COALESCE(SUM(p.spent_wei), 0) AS DOUBLE) / 1e18 / COUNT(DISTINCT p.wallet) AS eth_per_wallet
+FROM active a JOIN paid p ON p.cohort_month = a.cohort_month AND p.month <= a.month
+GROUP BY a.cohort_month, a.month
+"""
+
 REGISTRATION_BURSTS_SQL = "WITH " + _EVENT_LOG_CTE + """
 , sent AS (SELECT * FROM events WHERE kind = 'register' AND wallet IS NOT NULL),
 spaced AS (SELECT *, LAG(event_time) OVER (PARTITION BY wallet ORDER BY event_time) AS previous FROM sent),

@@ -266,6 +266,34 @@ def revenue_growth_yoy(token_revenue: DataFrame, monthly_prices: DataFrame) -> D
     )
 
 
+def revenue_change_drivers(payments: DataFrame, monthly_prices: DataFrame) -> DataFrame:
+    """Why USD revenue changed from one month to the next.
+
+    The change is split into that of the number of payments, that of the tokens paid
+    each time and that of the token's price, each valued with the factors before it
+    already changed, so that the three add up to the whole. One row per month that
+    follows another with revenue; USD values are NULL without a price in both.
+    """
+    payment_count = F.count(F.lit(1)).alias("payments")
+    tokens = category_sums(payments, month_of("event_time").alias("month"), also=[payment_count])
+    now = with_price(tokens, monthly_prices).select(
+        "month", "payments", wei_to_token(total_wei(tokens)).alias("tokens"), F.col("avg_price_usd").alias("price")
+    )
+    # One row per month, whatever the data volume.
+    order = Window.orderBy("month")
+    both = now.select("*", *[F.lag(c).over(order).alias(f"{c}_before") for c in now.columns])
+    both = both.where(F.col("month_before") == add_months("month", -1))
+    same_size = F.col("payments") * F.col("tokens_before") / F.col("payments_before")
+    old_price = F.col("price_before") + 0 * F.col("price")  # NULL if either month has none
+    return both.select(
+        "month",
+        (F.col("tokens") * F.col("price") - F.col("tokens_before") * F.col("price_before")).alias("change_usd"),
+        ((same_size - F.col("tokens_before")) * old_price).alias("from_payments_usd"),
+        ((F.col("tokens") - same_size) * old_price).alias("from_size_usd"),
+        (F.col("tokens") * (F.col("price") - F.col("price_before"))).alias("from_price_usd"),
+    )
+
+
 def revenue_per_active_name(usd: DataFrame, active: DataFrame) -> DataFrame:
     """Monthly USD revenue divided by that month's active names."""
     j = usd.select("month", "total_usd").join(active.select("month", "cumulative_active"), "month")
@@ -435,6 +463,19 @@ SELECT c.month, c.total_eth, p.total_eth AS prior_eth,
 FROM cur c LEFT JOIN cur p ON p.month = c.month - INTERVAL 12 MONTH
 """
 
+REVENUE_CHANGE_DRIVERS_SQL = "WITH " + _TOKEN_REVENUE_CTE + """
+, counts AS (SELECT date_trunc('month', event_time) AS month, COUNT(*) AS n FROM payments GROUP BY 1),
+factors AS (
+    SELECT t.month, n, CAST(registration_wei + premium_wei + renewal_wei AS DOUBLE) / 1e18 / n AS size, avg_price_usd AS price
+    FROM token_revenue t JOIN counts USING (month) LEFT JOIN prices p ON p.month = t.month
+)
+SELECT b.month, b.n * b.size * b.price - a.n * a.size * a.price AS change_usd,
+       CASE WHEN b.price IS NOT NULL THEN (b.n - a.n) * a.size * a.price END AS from_payments_usd,
+       CASE WHEN b.price IS NOT NULL THEN b.n * (b.size - a.size) * a.price END AS from_size_usd,
+       b.n * b.size * (b.price - a.price) AS from_price_usd
+FROM factors b JOIN factors a ON b.month = a.month + INTERVAL 1 MONTH
+"""
+
 PRICE_COVERAGE_AUDIT_SQL = "WITH " + _TOKEN_REVENUE_CTE + """
 SELECT t.month, CAST(COALESCE(p.price_rows, 0) AS BIGINT) AS price_rows,
        COALESCE(p.price_rows, 0) > 0 AS has_price

@@ -308,6 +308,12 @@ def top_wallets_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.top_wallets_by_spend(_spent(spark, data_dir))
 
 
+@in_order
+def wallet_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What wallets have brought in by the month of their first activity."""
+    return activity.wallet_cohort_revenue(_spent(spark, data_dir))
+
+
 def name_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.name_history_summary(_lifecycle_events(spark, data_dir, ["wallet"]))
 
@@ -500,6 +506,14 @@ def holders_per_month(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
     return holders.holders_per_month(holders.holding_periods(_holder_chain(spark, data_dir, as_of)), as_of)
 
 
+@in_order
+def released_name_outcomes(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Whether released names went back to their holder, to others or to nobody."""
+    intervals = write_scratch(active_intervals(spark, data_dir, as_of), "lease-intervals")
+    chain = holders.holder_chain(holders.hand_overs(_tables(spark, data_dir)), intervals, as_of)
+    return holders.released_name_outcomes(chain, intervals, as_of)
+
+
 def renewal_rate_by_portfolio_size(
     spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -543,6 +557,13 @@ def registration_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 # More revenue -------------------------------------------------------------
 
 
+@in_order
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly change of USD revenue by payments, their size and the token price."""
+    t = _tables(spark, data_dir)
+    return revenue.revenue_change_drivers(_payments(t), revenue.monthly_avg_price(t.prices))
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact revenue by year, version and kind, with all subtotals."""
     return revenue.revenue_cube(_payments(_tables(spark, data_dir)))

@@ -13,6 +13,8 @@ MODULES = [audits, events, holders, lifecycle, activity, revenue, ledger, paymen
 # Monthly USD values are rounded to cents on both sides; a product that lies
 # within floating-point error of a half cent may round apart.
 LOOSE = {c: 0.0100001 for c in ["registration_usd", "premium_usd", "renewal_usd", "total_usd", "average_usd"]}
+# Differences of two large amounts keep fewer digits.
+LOOSE |= {c: 1e-5 for c in ["change_usd", "from_payments_usd", "from_size_usd", "from_price_usd"]}
 
 
 def _checked_queries():

@@ -142,3 +142,49 @@ def test_half_life_of_made_up_premiums(spark):
     row = payments.premium_half_life(log, intervals, prices).collect()[0]
     assert (row.version, row.registrations) == (4, 20)
     assert row.half_life_days == pytest.approx(1.5) and row.start_usd == pytest.approx(200)
+
+
+def test_outcomes_of_released_names(spark):
+    start, lease = dt.datetime(2020, 1, 1), dt.timedelta(days=100)
+    # Wallets of each lease in order; None stands for a lease that nobody was seen to get.
+    names = {b"back": [b"ab", b"b"], b"gone": [b"a"], b"caught": [b"a", b"b", b"b"], b"unseen": [None, b"a"], b"relayed": [b"a", b"xa"]}
+    leases, logs = [], []
+    for name, wallets in names.items():
+        for k, chain in enumerate(wallets):
+            begin = start + dt.timedelta(days=300 * k)
+            leases.append((name, k + 1, begin, begin + lease))
+            # The second of two wallets gets a new lease's name at once, and an old lease's later.
+            step = dt.timedelta(days=0 if name == b"relayed" else 1)
+            logs += [(b"t", n, name, begin + n * step, bytes([x]), None, "transfer" if n else "register") for n, x in enumerate(chain or b"")]
+    given = spark.createDataFrame(logs, "evt_tx_hash binary, evt_index long, name_id binary, held_from timestamp, holder binary, from_owner binary, acquired string")
+    intervals = spark.createDataFrame(leases, "name_id binary, interval_id long, start_time timestamp, end_time timestamp")
+
+    def outcomes(as_of):
+        rows = holders.released_name_outcomes(holders.holder_chain(given, intervals, as_of), intervals, as_of).collect()
+        assert all(r.released == r.returned + r.taken + r.unclear + r.free for r in rows)
+        return {str(r.month)[:7]: (r.returned, r.taken, r.unclear, r.free) for r in rows}
+
+    assert outcomes(dt.datetime(2026, 1, 1)) == {"2020-07": (2, 1, 1, 1), "2021-05": (1, 0, 0, 3), "2022-03": (0, 0, 0, 1)}
+    # A name isn't released before its grace period is over.
+    assert outcomes(start + lease + dt.timedelta(days=90)) == {}
+
+
+def test_cohorts_bring_in_all_that_wallets_spend(spark, sf001):
+    rows = catalog.wallet_cohort_revenue(spark, sf001).collect()
+    wallets = catalog.wallet_activity_summary(spark, sf001).agg(F.sum("spent_wei"), F.count("*")).first()
+    assert sum(r.spent_wei for r in rows) == wallets[0]
+    assert sum(r.wallets for r in rows if r.months_since == 0) == wallets[1]
+
+
+def test_drivers_add_up_to_the_change(spark, sf001):
+    rows = catalog.revenue_change_drivers(spark, sf001).collect()
+    known = [r for r in rows if r.change_usd is not None]
+    assert len(known) > 50
+    for r in known:
+        assert r.from_payments_usd + r.from_size_usd + r.from_price_usd == pytest.approx(r.change_usd, abs=1e-6)
+    usd = {r.month: r.total_usd for r in catalog.revenue_usd_by_category(spark, sf001).collect()}
+    months = sorted(usd)
+    for before, month in zip(months, months[1:]):
+        change = next((r.change_usd for r in known if r.month == month), None)
+        if change is not None:
+            assert change == pytest.approx(usd[month] - usd[before], abs=0.011)
