@@ -115,10 +115,8 @@ def _links(marks: DataFrame, max_bits: int) -> DataFrame:
     octets = [0xFF << shift for shift in range(0, BITS, 8)]
     rests = [~sum(blank) for blank in combinations(octets, max_bits)]
     masks = F.array(*[F.lit(rest if rest >= -(1 << 63) else rest + (1 << 64)) for rest in rests])
-    # Each fingerprint becomes many rows, so that few tasks would write them all.
-    spread = marks.select("mark").repartition(int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shards = (
-        spread.select("mark", F.explode(masks).alias("mask"))
+        marks.select("mark", F.explode(masks).alias("mask"))
         .groupBy("mask", F.col("mark").bitwiseAND(F.col("mask")).alias("rest"))
         .agg(F.collect_list("mark").alias("members"))
         .where(F.size("members") > 1)
@@ -140,9 +138,9 @@ def _links(marks: DataFrame, max_bits: int) -> DataFrame:
     return shards.mapInArrow(run, "child long, parent long").select(high.alias("child"), low.alias("parent"))
 
 
-def _placed(marks: DataFrame, max_bits: int) -> DataFrame:
+def _placed(marks: DataFrame, links: DataFrame) -> DataFrame:
     """``marks`` with each fingerprint's ``centre``, the same for a whole component."""
-    stars = connected_components(_links(marks, max_bits))
+    stars = connected_components(links)
     joined = marks.join(stars, marks["mark"] == stars["child"], "left")
     return joined.select(*marks.columns, F.coalesce("parent", "mark").alias("centre"))
 
@@ -159,7 +157,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     marked = write_scratch(_fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
     marks = marked.groupBy("mark").agg(F.min("doc_id").alias("first_id"))
-    placed = _placed(marks, max_bits)
+    # Each fingerprint becomes many rows, which the few tasks that a grouping ends in would all write.
+    spread = marks.select("mark").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = _placed(marks, _links(spread, max_bits))
     smallest = placed.groupBy("centre").agg(F.min("first_id").alias("component_id"))
     components = write_scratch(placed.join(smallest, "centre").select("mark", "component_id"), "components")
     return marked.join(components, "mark").select(
@@ -179,7 +179,7 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     marked = _fingerprints(docs.select("doc_id", key["digest"].alias("digest"), "text"), shingle_words)
     row_key = F.struct(F.col("doc_id").isNull().alias("last"), F.struct("doc_id").alias("id"), "digest")
     marks = write_scratch(marked.groupBy("mark").agg(F.min(row_key).alias("first")), "fingerprints")
-    first = _placed(marks, max_bits).groupBy("centre").agg(F.min("first").alias("first"))
+    first = _placed(marks, _links(marks, max_bits)).groupBy("centre").agg(F.min("first").alias("first"))
     # Copies go before the join, so that a row repeated very often is never gathered in one task.
     rows = docs.select(*[value.alias(name) for name, value in key.items()], F.struct("*").alias("row"))
     return rows.dropDuplicates([*key]).join(first.select("first.id", "first.digest"), [*key], "left_semi").select("row.*")
