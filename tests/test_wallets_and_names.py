@@ -44,6 +44,24 @@ def test_lookalikes_match_a_search_of_all_pairs(spark):
     assert len(got) > 80 and len(got) == len(set(got)) and set(got) == slow_lookalikes(rows)
 
 
+def test_long_names_without_a_lookalike_make_no_patterns(spark, monkeypatch):
+    written = {}
+
+    def count_rows(df, purpose):
+        df = df.localCheckpoint()
+        written[purpose] = df.count()
+        return df
+
+    monkeypatch.setattr(lookalikes, "write_scratch", count_rows)
+    start = dt.datetime(2020, 1, 1)
+    # Names made up for the test: long ones that differ everywhere, and two that are alike.
+    texts = [*(chr(0x4E00 + k) * 400 for k in range(30)), "long" * 100, "long" * 99 + "lung"]
+    rows = [(b"%d" % k, text, b"%d" % k, start + dt.timedelta(days=k)) for k, text in enumerate(texts)]
+    names = spark.createDataFrame(rows, "name_id binary, name string, holder binary, held_from timestamp")
+    assert [_plain(r) for r in lookalikes.lookalike_names(names).collect()] == [(b"31", texts[31], 1, b"30", texts[30])]
+    assert written["name-patterns"] == 2
+
+
 def test_lookalike_query(spark, odd_dir):
     tables = catalog.RegistryTables.load(spark, odd_dir)
     chain = catalog._holder_chain(spark, odd_dir, catalog.config.DEFAULT_AS_OF)
