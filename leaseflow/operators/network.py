@@ -2,16 +2,15 @@
 
 Two wallets are linked when both sent an event on one name; clusters are the
 connected groups of that relation. Instead of emitting the pairs of wallets
-of each name (quadratic in a popular name's senders), the connected
-components of the bipartite wallet-name graph are found with the
-large-star / small-star algorithm (Kiveris et al., "Connected Components in
-MapReduce and Beyond", 2014). Each node is a wallet or a name, ordered so
-that every wallet sorts below every name; edges point from a larger node to
+of each name (quadratic in a popular name's senders), each wallet of a name is
+linked with the smallest one. The connected components of these links are found
+with the large-star / small-star algorithm (Kiveris et al., "Connected Components
+in MapReduce and Beyond", 2014). Edges point from a larger node to
 a smaller one. A large-star step attaches each node's larger neighbours to
 its smallest neighbour, a small-star step attaches a node and its smaller
 neighbours to its smallest neighbour. Both steps keep the components and
 end, after O(log^2 n) rounds, in one star per component whose centre is the
-component's smallest node, hence its smallest wallet.
+component's smallest node.
 
 Every step is a grouped minimum (partially aggregated on the map side) and
 a join of edges to one row per node, so a name with very many senders or a
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseflow import config
-from leaseflow.session import checkpoint_root
+from leaseflow.session import checkpoint_root, write_scratch
 
 
 def wallet_name_edges(events: DataFrame, max_names: int = config.BULK_SENDER_NAMES) -> DataFrame:
@@ -40,17 +39,15 @@ def wallet_name_edges(events: DataFrame, max_names: int = config.BULK_SENDER_NAM
     return pairs.join(keep, "wallet")
 
 
-_WALLET_TAG = "00"
-_NAME_TAG = "01"
+def wallet_links(pairs: DataFrame) -> DataFrame:
+    """Links each wallet of a name with the smallest one, as (child, parent) rows.
 
-
-def _node(tag: str, col: str) -> F.Column:
-    """A graph node: a one-byte tag, then the wallet or name bytes.
-
-    Binary values compare as unsigned bytes from the left, so every wallet
-    node sorts below every name node and wallets keep their own order.
+    They connect the same wallets as all pairs would, and a name that only one
+    wallet acted on, as most are, adds none.
     """
-    return F.concat(F.unhex(F.lit(tag)), F.col(col))
+    first = pairs.groupBy("name_id").agg(F.min("wallet").alias("parent"))
+    links = pairs.join(first, "name_id").where(F.col("wallet") > F.col("parent"))
+    return links.select(F.col("wallet").alias("child"), "parent").distinct()
 
 
 def _smallest_parent(edges: DataFrame) -> DataFrame:
@@ -114,14 +111,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def wallet_clusters(events: DataFrame, max_names: int = config.BULK_SENDER_NAMES) -> DataFrame:
     """One row per non-bulk wallet: its cluster (smallest wallet bytes in it)
     and the cluster's size."""
-    pairs = wallet_name_edges(events, max_names)
-    edges = connected_components(
-        pairs.select(_node(_NAME_TAG, "name_id").alias("child"), _node(_WALLET_TAG, "wallet").alias("parent"))
-    )
-    wallets = pairs.select(_node(_WALLET_TAG, "wallet").alias("child")).distinct()
-    labels = wallets.join(edges, "child", "left").select(
-        F.substring(F.col("child"), 2, 1 << 30).alias("wallet"),
-        F.substring(F.coalesce(F.col("parent"), F.col("child")), 2, 1 << 30).alias("cluster_id"),
+    pairs = write_scratch(wallet_name_edges(events, max_names), "wallet-names")
+    edges = connected_components(wallet_links(pairs))
+    wallets = pairs.select("wallet").distinct()
+    labels = wallets.join(edges.withColumnRenamed("child", "wallet"), "wallet", "left").select(
+        "wallet", F.coalesce("parent", "wallet").alias("cluster_id")
     )
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select("wallet", "cluster_id", "cluster_size")

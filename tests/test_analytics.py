@@ -75,6 +75,16 @@ def test_wallet_clusters_small_graph(spark):
     assert b"bulk" not in got
 
 
+def test_wallet_clusters_link_only_wallets_that_share_a_name(spark, monkeypatch):
+    # Wallets and names made up for the test: two wallets share one name, all other names have one wallet.
+    pairs = [(b"w%d" % (k % 5), b"n%d" % k) for k in range(40)] + [(b"w1", b"n0")]
+    links, components = [], network.connected_components
+    monkeypatch.setattr(network, "connected_components", lambda edges: components(links.append(edges.count()) or edges))
+    got = {bytes(r.wallet): r.cluster_size for r in network.wallet_clusters(_events_from_pairs(spark, pairs)).collect()}
+    assert got == {b"w0": 2, b"w1": 2, b"w2": 1, b"w3": 1, b"w4": 1}
+    assert links == [1]
+
+
 def _union_find_clusters(pairs, max_names):
     names_of = defaultdict(set)
     for w, n in pairs:
