@@ -81,6 +81,32 @@ def test_transfers_by_others_than_the_holder(spark):
     assert [bytes(r.holder) for r in holders.holding_periods(chain).orderBy("held_from").collect()] == [b"a", b"b", b"c", b"a"]
 
 
+def test_portfolio_sizes_of_odd_terms(spark):
+    day = lambda k: dt.datetime(2020, 1, 1) + dt.timedelta(days=k)
+    held = [(b"n", b"a", day(0), day(100)), (b"m", b"a", day(50), day(100)), (b"o", None, day(0), day(100))]
+    periods = spark.createDataFrame(held, "name_id binary, holder binary, held_from timestamp, held_until timestamp")
+    rows = [
+        (b"t", 0, b"n", day(60), 1),
+        (b"t", 1, b"n", day(10), 0),
+        (b"t", 2, b"n", day(100), 0),  # just after the last holder
+        (b"t", 3, b"x", day(10), 1),  # never held
+        (b"t", 4, None, day(10), 0),
+        (b"t", 5, b"o", day(10), 1),  # held by an unnamed wallet: not counted
+        (b"t", 0, b"x", day(10), 1),  # its log has another row with a holder: not counted
+        (b"t", None, b"n", day(10), 1),  # no full log key: counted for its holder and as unknown
+    ]
+    terms = spark.createDataFrame(rows, "evt_tx_hash binary, evt_index long, name_id binary, expires_at timestamp, renewed int")
+    got = {tuple(r) for r in holders.renewal_rate_by_portfolio_size(terms, periods).collect()}
+    assert got == {("1", 2, 1, 50.0), ("2-9", 1, 1, 100.0), ("unknown", 4, 2, 50.0)}
+    assert not holders.renewal_rate_by_portfolio_size(terms.limit(0), periods).collect()
+
+
+def test_portfolio_sizes_score_terms_once(spark, tiny):
+    # All steps after the match of terms and holders read written tables, not the event log.
+    files = catalog.renewal_rate_by_portfolio_size(spark, tiny).inputFiles()
+    assert files and not [f for f in files if tiny in f]
+
+
 def _dense_ranks(pairs):
     nodes = sorted({w for w, _ in pairs} | {o for _, o in pairs})
     place, n = {x: k for k, x in enumerate(nodes)}, len(nodes)
